@@ -14,8 +14,11 @@ def report_day(ts: Column | str) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def _ntz(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast(T.TimestampNTZType())
+def ntz_literal(value: dt.date | dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so it never depends on a time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def in_day_range(ts: Column | str, start: dt.date | None, end: dt.date | None) -> Column:
@@ -27,9 +30,9 @@ def in_day_range(ts: Column | str, start: dt.date | None, end: dt.date | None) -
     c = F.col(ts) if isinstance(ts, str) else ts
     cond = c.isNotNull()
     if start is not None:
-        cond = cond & (c >= _ntz(start))
+        cond = cond & (c >= ntz_literal(start))
     if end is not None:
-        cond = cond & (c < _ntz(end + dt.timedelta(days=1)))
+        cond = cond & (c < ntz_literal(end + dt.timedelta(days=1)))
     return cond
 
 
