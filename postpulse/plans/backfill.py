@@ -75,3 +75,15 @@ def full_history_snapshot(
     """Latest reading per post and report day over every report day of ``post_stats``."""
     root = out_dir or job_dir(spark, "full_history_snapshot", tables_dir)
     return backfill_snapshot(spark, load_tables(spark, tables_dir).post_stats, root, chunk_days)
+
+
+# Reference SQL (DuckDB dialect) over a view named post_stats: the snapshot over every report day.
+FULL_HISTORY_SNAPSHOT_SQL = """
+WITH r AS (
+  SELECT *, CAST(stats_date AS DATE) AS reading_dt FROM post_stats
+  WHERE external_object_id IS NOT NULL AND stats_ts IS NOT NULL AND stats_date IS NOT NULL
+), latest AS (
+  SELECT external_object_id, reading_dt AS stats_dt, max(stats_ts) AS latest_ts FROM r GROUP BY 1, 2
+)
+SELECT l.external_object_id, r.engagement, r.saved, r.impressions, r.reach, r.video_views, l.stats_dt
+FROM latest l JOIN r ON r.external_object_id = l.external_object_id AND r.stats_ts = l.latest_ts"""

@@ -75,3 +75,16 @@ def ingest_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | None
         profiles.append(key_profile(written, name, KEY_COLUMNS[name]))
     result = profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
     return result.select("table_name", "n_rows", "n_keys", "n_repeated_keys", "n_null_keys")
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+INGEST_POST_STATS_SQL = """
+SELECT *, CAST(stats_date AS DATE) AS stats_dt FROM post_stats
+WHERE external_object_id IS NOT NULL AND stats_date IS NOT NULL AND stats_ts IS NOT NULL"""
+INGEST_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS n_rows, count(DISTINCT {key}) AS n_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))
+         AS n_repeated_keys,
+       count(*) FILTER (WHERE {key} IS NULL) AS n_null_keys FROM {table}"""
+    for table, key in KEY_COLUMNS.items()
+)

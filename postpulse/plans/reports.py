@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from postpulse.operators import catalog as cat
 from postpulse.operators import quality, reshape, series, snapshots, totals
 from postpulse.params import DEFAULT_PARAMS, ReportParams
+from postpulse.plans.accounts import ACCOUNT_DAILY_TOTALS_SQL, ACCOUNT_TREND_SERIES_SQL
+from postpulse.plans.daily import MISSING_VALUE_PROFILE_SQL, TREND_SERIES_SQL
 from postpulse.plans.storage import Ledger, child, overwrite_table
 from postpulse.session import job_dir
 from postpulse.sources import Tables, load_tables
@@ -140,3 +142,10 @@ def run_report_suite(spark: SparkSession, tables_dir: str, out_dir: str, params:
 def report_suite_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report suite for the standard parameters, written under the shared folder."""
     return run_report_suite(spark, tables_dir, _out(spark, "report_suite_run", tables_dir, out_dir), DEFAULT_PARAMS)
+
+
+# Reference SQL (DuckDB dialect) for the written reports with the standard parameters.
+DAILY_TREND_REPORT_SQL = TREND_SERIES_SQL
+ACCOUNT_TOTALS_REPORT_SQL = ACCOUNT_DAILY_TOTALS_SQL
+ACCOUNT_TREND_REPORT_SQL = ACCOUNT_TREND_SERIES_SQL
+SNAPSHOT_QUALITY_REPORT_SQL = MISSING_VALUE_PROFILE_SQL
