@@ -1,10 +1,11 @@
 """The post catalog: posts of one platform with their account name and content type name.
 
 Posts join accounts and content types with inner equi-joins, so posts with an unknown or
-null account or type drop out and repeated dimension keys multiply rows.  No join is hinted:
-the type list is tiny and Catalyst broadcasts it by its size estimate, while accounts and
-posts grow with the data and get a shuffle join when too large, with AQE splitting the
-partition of an account that owns a large share of the posts.
+null account or type drop out and repeated dimension keys multiply rows.  The type list has
+only a handful of ids, so a shuffle on it would put each type's posts into one task; it is
+broadcast after a row-count check.  Accounts are broadcast under a row bound too; beyond it
+they take a shuffle join, where AQE splits the partition of an account owning a large share
+of the posts.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import in_day_range, report_day
+from postpulse.operators.joins import ACCOUNTS_BROADCAST_ROWS, TYPES_BROADCAST_ROWS, bounded_broadcast
 
 CATALOG_COLUMNS = ("external_id", "published", "display_name", "name")
 
@@ -38,6 +40,8 @@ def post_catalog(
         F.col("id").alias("account_id"), "display_name"
     )
     t = post_types.select(F.col("id").alias("post_type_id"), "name")
+    a = bounded_broadcast(a, ACCOUNTS_BROADCAST_ROWS)
+    t = bounded_broadcast(t, TYPES_BROADCAST_ROWS)
     return p.join(a, "account_id", "inner").join(t, "post_type_id", "inner").select(
         *CATALOG_COLUMNS, *extra_columns
     )
@@ -99,7 +103,8 @@ def catalog_exclusions(posts: DataFrame, accounts: DataFrame, post_types: DataFr
         F.bool_or(F.coalesce(F.col("platform_id") == platform_id, F.lit(False))).alias("account_on_platform")
     )
     type_ids = post_types.where(F.col("id").isNotNull()).select(F.col("id").alias("post_type_id")).distinct()
-    type_ids = type_ids.withColumn("type_known", F.lit(True))
+    type_ids = bounded_broadcast(type_ids.withColumn("type_known", F.lit(True)), TYPES_BROADCAST_ROWS)
+    account_flags = bounded_broadcast(account_flags, ACCOUNTS_BROADCAST_ROWS)
     flagged = posts.join(account_flags, "account_id", "left").join(type_ids, "post_type_id", "left")
     reason = (
         F.when(F.coalesce(F.col("platform_id") != platform_id, F.lit(True)), "post_platform")
