@@ -45,13 +45,26 @@ def null_propagating_sum(c: str) -> Column:
     return F.when(F.count(F.col(c)) == F.count(F.lit(1)), F.sum(F.col(c)))
 
 
-def metric_total(c: str, skip_nulls: bool = False, alias: str | None = None) -> Column:
+def numeric(c: str, data_type: T.DataType | None = None) -> Column:
+    """A metric as a number: text metrics are parsed, and unparseable text becomes null."""
+    if isinstance(data_type, T.StringType):
+        return F.col(c).try_cast(T.DoubleType())
+    return F.col(c)
+
+
+def metric_total(
+    c: str, skip_nulls: bool = False, alias: str | None = None, data_type: T.DataType | None = None
+) -> Column:
     """A metric total as a double.
 
     Integer metrics are summed exactly as BIGINT and cast once, so the result does not depend
     on partition order.  ``skip_nulls`` sums the non-null values (null only when all are null).
     """
-    summed = F.sum(F.col(c)) if skip_nulls else null_propagating_sum(c)
+    value = numeric(c, data_type)
+    if skip_nulls:
+        summed = F.sum(value)
+    else:
+        summed = F.when(F.count(value) == F.count(F.lit(1)), F.sum(value))
     return summed.cast(T.DoubleType()).alias(alias or f"total_{c}")
 
 

@@ -21,8 +21,12 @@ TOTALS = tuple(f"total_{m}" for m in METRICS)
 def metric_totals(
     df: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRICS, skip_nulls: bool = False
 ) -> DataFrame:
-    """One row per distinct ``keys`` (null is a group), with ``total_<metric>`` doubles."""
-    return df.groupBy(*keys).agg(*[metric_total(m, skip_nulls) for m in metrics])
+    """One row per distinct ``keys`` (null is a group), with ``total_<metric>`` doubles.
+
+    Metrics stored as text are parsed; text that is not a number counts as missing.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.groupBy(*keys).agg(*[metric_total(m, skip_nulls, data_type=types.get(m)) for m in metrics])
 
 
 def daily_totals(snapshot: DataFrame, metrics: Sequence[str] = METRICS, skip_nulls: bool = False) -> DataFrame:

@@ -118,18 +118,18 @@ class SnapshotStore:
             .join(advanced, [ID, "stats_dt"], "left_anti")
         )
         touched = advanced.unionByName(tied).withColumn("ts_dt", report_day(TS))
-        touched = touched.checkpoint(eager=True)
-
+        rebuilt = touched.join(self.history().drop("batch"), [ID, TS, "ts_dt"], "inner").select(
+            *STORED_SCHEMA.fieldNames()
+        )
+        kept = stored.join(touched.select("stats_dt").distinct(), "stats_dt", "left_semi").join(
+            touched.select(ID, "stats_dt"), [ID, "stats_dt"], "left_anti"
+        )
+        # Materialise the new content of the touched days before their partitions are replaced.
+        content = kept.unionByName(rebuilt).select(*STORED_SCHEMA.fieldNames()).checkpoint(eager=True)
         # The touched days: bounded by the number of days in the range.
-        days = sorted(r.stats_dt for r in touched.select("stats_dt").distinct().collect())
+        days = sorted(r.stats_dt for r in content.select("stats_dt").distinct().collect())
         if not days:
             return []
-        rebuilt = touched.join(
-            self.history().drop("batch"), [ID, TS, "ts_dt"], "inner"
-        ).select(*STORED_SCHEMA.fieldNames())
-        kept = stored.where(F.col("stats_dt").isin(days)).join(touched.select(ID, "stats_dt"), [ID, "stats_dt"], "left_anti")
-        content = kept.unionByName(rebuilt).checkpoint(eager=True)
-
         overwrite_days(content, self.snapshot_path, days)
         return days
 

@@ -238,3 +238,21 @@ def test_top_ranked_keeps_ties(spark):
     )
     got = {r.display_name: r["rank"] for r in stats.top_ranked(df, ["week"], 5).collect()}
     assert got == {"a": 1, "b": 2, "c": 2, "d": 4, "e": 5, "f": 5}
+
+
+def test_text_metrics_are_parsed(spark):
+    # Made-up readings with metrics stored as text, one of them not a number.
+    df = spark.createDataFrame(
+        [(D(2017, 12, 5), "1", "10", "5", "1"), (D(2017, 12, 5), "2", "x", "5", "1")],
+        "stats_dt date, engagement string, impressions string, reach string, saved string",
+    )
+    got = totals.daily_totals(df).collect()[0]
+    assert (got.total_engagement, got.total_impressions, got.total_reach) == (3.0, None, 10.0)
+
+
+def test_repeated_dimension_keys_multiply_catalog_rows(spark, tables):
+    ps, posts, accounts, types = tables
+    doubled_accounts = accounts.unionByName(spark.createDataFrame([(1, "Alpha2", 1)], accounts.schema))
+    doubled_types = types.unionByName(spark.createDataFrame([(1, "Image")], types.schema))
+    got = rows(cat.post_catalog(posts, doubled_accounts, doubled_types, 1).where("external_id = 'p1'").select("display_name", "name"))
+    assert got == Counter([("Alpha", "image"), ("Alpha", "Image"), ("Alpha2", "image"), ("Alpha2", "Image")])
