@@ -73,3 +73,24 @@ def day_over_day(long: DataFrame, keys: Sequence[str] = ("display_name", "variab
         .where(F.datediff("stats_dt", "prev_dt") == 1)
     )
     return paired.select(*keys, "stats_dt", "value", "prev_dt", "prev_value")
+
+
+def daily_increments(
+    readings: DataFrame,
+    metrics: Sequence[str] = ("engagement", "impressions", "reach", "saved", "video_views"),
+    key: str = "external_object_id",
+) -> DataFrame:
+    """Change of each cumulative counter since the previous calendar day, per post.
+
+    ``readings`` holds one row per (post, day), such as the unique daily reading.  A day is
+    paired only with the day right before it; ``<metric>_change`` is null when either value is.
+    Each window partition holds one post's days, so its size is bounded by the calendar.
+    """
+    w = Window.partitionBy(key).orderBy("stats_dt")
+    lagged = readings.select(
+        key,
+        "stats_dt",
+        F.lag("stats_dt").over(w).alias("prev_dt"),
+        *[(F.col(m) - F.lag(m).over(w)).alias(f"{m}_change") for m in metrics],
+    )
+    return lagged.where(F.datediff("stats_dt", "prev_dt") == 1)

@@ -40,6 +40,15 @@ def unique_daily_reading(spark: SparkSession, tables_dir: str, params: ReportPar
     return snapshots.unique_daily_reading(load_tables(spark, tables_dir).post_stats, params.start, params.end)
 
 
+def post_daily_increments(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per post and day, the change of each counter since the previous day's latest reading.
+
+    Readings are cumulative counters, so daily totals of them are not daily amounts; these
+    changes are.  One latest reading per post and day is taken (see ``unique_daily_reading``).
+    """
+    return series.daily_increments(unique_daily_reading(spark, tables_dir, params))
+
+
 def range_dependent_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.range_dependent_snapshots(load_tables(spark, tables_dir).post_stats, FIRST_WINDOW, SECOND_WINDOW)
 
@@ -256,3 +265,21 @@ g AS (SELECT external_object_id, stats_dt, count(*) AS n_readings, count(DISTINC
              min(stats_ts) AS first_ts, max(stats_ts) AS last_ts FROM r GROUP BY 1, 2)
 SELECT g.*, (SELECT count(*) FROM r WHERE r.external_object_id = g.external_object_id
              AND r.stats_dt = g.stats_dt AND r.stats_ts = g.last_ts) AS n_at_last FROM g"""
+POST_DAILY_INCREMENTS_SQL = """
+WITH r AS (
+  SELECT *, CAST(stats_date AS DATE) AS stats_dt FROM post_stats
+  WHERE external_object_id IS NOT NULL AND stats_ts IS NOT NULL
+    AND CAST(stats_date AS DATE) BETWEEN DATE '2017-12-05' AND DATE '2017-12-18'
+), one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY external_object_id, stats_dt
+      ORDER BY stats_ts DESC, engagement DESC NULLS LAST, saved DESC NULLS LAST, impressions DESC NULLS LAST,
+               reach DESC NULLS LAST, video_views DESC NULLS LAST) AS rn
+    FROM r) WHERE rn = 1
+)
+SELECT c.external_object_id, c.stats_dt, p.stats_dt AS prev_dt,
+       c.engagement - p.engagement AS engagement_change, c.impressions - p.impressions AS impressions_change,
+       c.reach - p.reach AS reach_change, c.saved - p.saved AS saved_change,
+       c.video_views - p.video_views AS video_views_change
+FROM one c JOIN one p ON p.external_object_id = c.external_object_id AND p.stats_dt = c.stats_dt - INTERVAL 1 DAY"""
