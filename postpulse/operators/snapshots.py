@@ -88,7 +88,10 @@ def snapshot_rows(
     else:
         keyed = usable_readings(readings, key_start, key_end)
     latest = latest_reading_times(keyed)
-    return latest.join(matched.drop(*[c for c in ("stats_dt",) if c in matched.columns]), [ID, TS], "inner")
+    # An ingested table's own stats_dt would clash with the key day taken from ``latest``.
+    if "stats_dt" in matched.columns:
+        matched = matched.drop("stats_dt")
+    return latest.join(matched, [ID, TS], "inner")
 
 
 def latest_daily_snapshot(post_stats: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:

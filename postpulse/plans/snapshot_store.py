@@ -106,8 +106,13 @@ class SnapshotStore:
 
         batch_latest = fresh.groupBy(ID, F.col("reading_dt").alias("stats_dt")).agg(F.max(TS).alias("new_ts"))
         stored_latest = stored.groupBy(ID, "stats_dt").agg(F.max(TS).alias("old_ts"))
+        # Only the days the batch files readings under can advance; the semi join lets
+        # dynamic partition pruning skip the other stored days.
+        batch_days = batch_latest.select("stats_dt").distinct()
         advanced = (
-            batch_latest.join(stored_latest, [ID, "stats_dt"], "left")
+            batch_latest.join(
+                stored_latest.join(batch_days, "stats_dt", "left_semi"), [ID, "stats_dt"], "left"
+            )
             .where(F.col("old_ts").isNull() | (F.col("new_ts") >= F.col("old_ts")))
             .select(ID, "stats_dt", F.col("new_ts").alias(TS))
         )
