@@ -149,3 +149,12 @@ DAILY_TREND_REPORT_SQL = TREND_SERIES_SQL
 ACCOUNT_TOTALS_REPORT_SQL = ACCOUNT_DAILY_TOTALS_SQL
 ACCOUNT_TREND_REPORT_SQL = ACCOUNT_TREND_SERIES_SQL
 SNAPSHOT_QUALITY_REPORT_SQL = MISSING_VALUE_PROFILE_SQL
+REPORT_SUITE_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output_name, count(*) AS n_rows FROM ({sql})"
+    for name, sql in (
+        ("daily_trend_report", DAILY_TREND_REPORT_SQL),
+        ("account_totals_report", ACCOUNT_TOTALS_REPORT_SQL),
+        ("account_trend_report", ACCOUNT_TREND_REPORT_SQL),
+        ("snapshot_quality_report", SNAPSHOT_QUALITY_REPORT_SQL),
+    )
+)

@@ -19,12 +19,19 @@ SESSION_SETTINGS = {
 }
 
 
+# Settings fixed when the application starts: checkpoint files of merged batches are removed
+# once nothing references them, so a long-running stream does not accumulate them.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(app_name: str = "postpulse", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, **conf}.items():
+    for key, value in {**STARTUP_SETTINGS, **SESSION_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
