@@ -17,8 +17,8 @@ Applying a batch touches the (post, day) keys whose latest time may change:
 
 For each touched key, the rows are rebuilt from ``history`` by (post, latest time); the join
 carries ``ts_dt``, so only the history partitions of those times are read.  Only the touched
-day partitions of ``snapshot`` are rewritten, from a reliable checkpoint, so the rewrite never
-reads the files it replaces.  The result after any sequence of batches, in any order, equals
+day partitions of ``snapshot`` are rewritten, from a staging table written first, so the
+rewrite never reads the files it replaces.  The result after any sequence of batches, in any order, equals
 the snapshot computed over all readings applied so far.
 """
 
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from postpulse.functions import report_day
 from postpulse.operators import snapshots
-from postpulse.plans.storage import child, overwrite_days, read_days_table, read_table_or_empty
+from postpulse.plans.storage import child, overwrite_days, overwrite_table, read_days_table, read_table_or_empty
 from postpulse.session import shared_dir
 
 ID, TS = snapshots.ID, snapshots.TS
@@ -70,6 +70,7 @@ class SnapshotStore:
         self.end = end
         self.history_path = child(root, "history")
         self.snapshot_path = child(root, "snapshot")
+        self.staging_path = child(root, "staging")
 
     # Reading ---------------------------------------------------------------------------
     def stored(self) -> DataFrame:
@@ -129,8 +130,10 @@ class SnapshotStore:
         kept = stored.join(touched.select("stats_dt").distinct(), "stats_dt", "left_semi").join(
             touched.select(ID, "stats_dt"), [ID, "stats_dt"], "left_anti"
         )
-        # Materialise the new content of the touched days before their partitions are replaced.
-        content = kept.unionByName(rebuilt).select(*STORED_SCHEMA.fieldNames()).checkpoint(eager=True)
+        # Materialise the new content of the touched days in the store's staging table before
+        # their partitions are replaced; the rewrite then reads only the staged rows.
+        overwrite_table(kept.unionByName(rebuilt).select(*STORED_SCHEMA.fieldNames()), self.staging_path)
+        content = self.spark.read.schema(STORED_SCHEMA).parquet(self.staging_path)
         # The touched days: bounded by the number of days in the range.
         days = sorted(r.stats_dt for r in content.select("stats_dt").distinct().collect())
         if not days:
