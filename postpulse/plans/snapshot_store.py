@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.functions import report_day
+from postpulse.functions import ntz_literal, report_day
 from postpulse.operators import snapshots
 from postpulse.plans.storage import child, overwrite_days, overwrite_table, read_days_table, read_table_or_empty
 from postpulse.session import shared_dir
@@ -103,6 +103,10 @@ class SnapshotStore:
             .parquet(self.history_path)
         )
         fresh = self.history().where(F.col("batch") == batch_key)
+        # The batch's reading-time range (one small row); ties can only sit at those times.
+        bounds = fresh.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).first()
+        if bounds is None or bounds.lo is None:
+            return []
         stored = self.stored()
 
         batch_latest = fresh.groupBy(ID, F.col("reading_dt").alias("stats_dt")).agg(F.max(TS).alias("new_ts"))
@@ -117,9 +121,13 @@ class SnapshotStore:
             .where(F.col("old_ts").isNull() | (F.col("new_ts") >= F.col("old_ts")))
             .select(ID, "stats_dt", F.col("new_ts").alias(TS))
         )
+        # Every row of a stored key carries the key's latest time, so filtering rows to the
+        # batch's time range (pushed to the scan) keeps exactly the keys that can tie.
+        in_range = stored.where(F.col(TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi)))
         batch_times = fresh.select(ID, TS).distinct()
         tied = (
-            stored_latest.withColumnRenamed("old_ts", TS)
+            in_range.select(ID, "stats_dt", TS)
+            .distinct()
             .join(batch_times, [ID, TS], "left_semi")
             .join(advanced, [ID, "stats_dt"], "left_anti")
         )
@@ -138,7 +146,7 @@ class SnapshotStore:
         days = sorted(r.stats_dt for r in content.select("stats_dt").distinct().collect())
         if not days:
             return []
-        overwrite_days(content, self.snapshot_path, days)
+        overwrite_days(content.sortWithinPartitions("stats_dt", TS), self.snapshot_path, days)
         return days
 
 
