@@ -94,3 +94,8 @@ def daily_increments(
         *[(F.col(m) - F.lag(m).over(w)).alias(f"{m}_change") for m in metrics],
     )
     return lagged.where(F.datediff("stats_dt", "prev_dt") == 1)
+
+
+def account_trend_series(long: DataFrame, label_day: dt.date) -> DataFrame:
+    """Chart data for an account series in long form: one row per (name, metric, calendar day)."""
+    return trend_series(long, label_day, ["display_name", "variable"])

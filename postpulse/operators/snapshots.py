@@ -152,3 +152,26 @@ def range_dependent_snapshots(
         .where("differs")
         .select(ID, "stats_dt", "rows_a", "rows_b")
     )
+
+
+# The snapshot in Spark SQL over a ``post_stats`` view, with named parameters ``:start`` and
+# ``:end`` (dates).  Same plan as :func:`latest_daily_snapshot`: the day range is written as a
+# timestamp range so it reaches the scan.
+LATEST_DAILY_SNAPSHOT_SPARK_SQL = """
+WITH readings AS (
+  SELECT *, to_date(stats_date) AS reading_dt FROM post_stats
+  WHERE external_object_id IS NOT NULL AND stats_ts IS NOT NULL
+    AND stats_date >= CAST(:start AS TIMESTAMP_NTZ)
+    AND stats_date < CAST(date_add(:end, 1) AS TIMESTAMP_NTZ)
+), latest AS (
+  SELECT external_object_id, reading_dt AS stats_dt, max(stats_ts) AS latest_ts
+  FROM readings GROUP BY external_object_id, reading_dt
+)
+SELECT l.external_object_id, r.engagement, r.saved, r.impressions, r.reach, r.video_views, l.stats_dt
+FROM latest l JOIN readings r ON r.external_object_id = l.external_object_id AND r.stats_ts = l.latest_ts
+"""
+
+
+def latest_daily_snapshot_sql(spark, start: dt.date, end: dt.date) -> DataFrame:
+    """:func:`latest_daily_snapshot` through ``spark.sql`` over a registered ``post_stats`` view."""
+    return spark.sql(LATEST_DAILY_SNAPSHOT_SPARK_SQL, args={"start": start, "end": end})

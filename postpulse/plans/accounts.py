@@ -74,8 +74,7 @@ def account_metrics_long(spark: SparkSession, tables_dir: str, params: ReportPar
 
 
 def account_trend_series(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    long = _one_account_long(load_tables(spark, tables_dir), params)
-    return series.trend_series(long, params.label_day, ["display_name", "variable"])
+    return series.account_trend_series(_one_account_long(load_tables(spark, tables_dir), params), params.label_day)
 
 
 def day_over_day(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:

@@ -7,7 +7,7 @@ from postpulse.sources.schemas import (
     POSTS_SCHEMA,
     READINGS_SCHEMA,
 )
-from postpulse.sources.tables import Tables, load_tables, read_table
+from postpulse.sources.tables import Tables, load_tables, read_table, register_views
 
 __all__ = [
     "ACCOUNTS_SCHEMA",
@@ -18,4 +18,5 @@ __all__ = [
     "Tables",
     "load_tables",
     "read_table",
+    "register_views",
 ]

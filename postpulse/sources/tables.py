@@ -32,3 +32,11 @@ def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """The four project tables stored as ``<name>.parquet`` under ``tables_dir``."""
     frames = {name: read_table(spark, table_path(tables_dir, name), schema) for name, schema in SCHEMAS.items()}
     return Tables(**frames)
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> Tables:
+    """Register the four tables as temporary views named after them, for SQL users."""
+    tables = load_tables(spark, tables_dir)
+    for name in SCHEMAS:
+        getattr(tables, name).createOrReplaceTempView(name)
+    return tables

@@ -256,3 +256,9 @@ def test_repeated_dimension_keys_multiply_catalog_rows(spark, tables):
     doubled_types = types.unionByName(spark.createDataFrame([(1, "Image")], types.schema))
     got = rows(cat.post_catalog(posts, doubled_accounts, doubled_types, 1).where("external_id = 'p1'").select("display_name", "name"))
     assert got == Counter([("Alpha", "image"), ("Alpha", "Image"), ("Alpha2", "image"), ("Alpha2", "Image")])
+
+
+def test_sql_form_of_the_snapshot(spark, tables, snap):
+    tables[0].createOrReplaceTempView("post_stats")
+    got = snapshots.latest_daily_snapshot_sql(spark, START, END)
+    assert rows(got) == rows(snap)
