@@ -7,14 +7,13 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock days, adaptive execution for skewed keys
-# and small shuffles, and dynamic partition overwrite so jobs rewrite only the days they touch.
+# Settings the jobs rely on: UTC for any zoned value, and adaptive execution for skewed keys
+# and small shuffles.  Writes choose static or dynamic partition overwrite per write.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 

@@ -187,3 +187,18 @@ def test_ingest_stream_lands_each_row_once(spark, scratch):
     accepted, quarantined = ingest.split_readings(ps)
     assert rows(ingest.read_readings(spark, posixpath.join(out, "readings"))) == rows(accepted)
     assert rows(ingest.read_quarantine(spark, out)) == rows(quarantined)
+
+
+def test_command_line_report_suite(spark, sf001, scratch, capsys):
+    from postpulse import cli
+
+    cli.main(["report-suite", "--tables", sf001, "--out", scratch, "--account", "Lumen & Fig"])
+    out = capsys.readouterr().out
+    for name in reports.SUITE_OUTPUTS:
+        assert name in out
+    counts = rows(reports.run_report_suite(spark, sf001, scratch))
+    assert_same_rows(
+        spark.createDataFrame(list(counts.elements()), "output_name string, n_rows bigint"),
+        sf001,
+        reports.REPORT_SUITE_RUN_SQL,
+    )
