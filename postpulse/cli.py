@@ -1,7 +1,7 @@
 """Command line entry points.
 
     python -m postpulse.cli report-suite --tables DIR --out DIR [--start 2017-12-05 --end 2017-12-18
-        --platform 1 --account 'Lumen & Fig' --label-day 2017-12-15]
+        --platform 1 --account 'Lumen & Fig' --label-day 2017-12-15 --readings DIR]
     python -m postpulse.cli ingest --tables DIR --out DIR
     python -m postpulse.cli backfill --tables DIR --out DIR [--chunk-days 7]
 """
@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     suite.add_argument("--platform", type=int, default=DEFAULT_PARAMS.platform_id)
     suite.add_argument("--account", default=DEFAULT_PARAMS.account)
     suite.add_argument("--label-day", type=parse_date, default=DEFAULT_PARAMS.label_day)
+    suite.add_argument("--readings", default=None, help="ingested readings table to read instead of post_stats")
     ingest = sub.add_parser("ingest", help="load readings and dimension exports as tables")
     ingest.add_argument("--tables", required=True)
     ingest.add_argument("--out", required=True)
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         from postpulse.plans.reports import run_report_suite
 
         params = ReportParams(args.start, args.end, args.platform, args.account, args.label_day)
-        run_report_suite(spark, args.tables, args.out, params).show(truncate=False)
+        run_report_suite(spark, args.tables, args.out, params, args.readings).show(truncate=False)
     elif args.command == "ingest":
         from postpulse.plans.ingest import ingest_dimensions, ingest_post_stats
 

@@ -101,15 +101,23 @@ def params_key(params: ReportParams) -> str:
 SUITE_OUTPUTS = ("daily_trend_report", "account_totals_report", "account_trend_report", "snapshot_quality_report")
 
 
-def run_report_suite(spark: SparkSession, tables_dir: str, out_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+def run_report_suite(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    params: ReportParams = DEFAULT_PARAMS,
+    readings_path: str | None = None,
+) -> DataFrame:
     """Write the four reports for ``params`` under ``out_dir``; return ``output_name, n_rows``.
 
     Resumable: finished outputs are listed in ``out_dir/_ledger`` and skipped by a rerun.
+    ``readings_path`` names an ingested, day-partitioned readings table to read instead of
+    the raw export (see :mod:`postpulse.plans.ingest`); only the range's partitions are read.
     """
     root = child(out_dir, f"params={params_key(params)}")
     ledger = Ledger(spark, child(root, "_ledger"))
     done = ledger.done()
-    t = load_tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir, readings_path)
 
     snap_path = child(root, "snapshot")
     if "snapshot" not in done:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from postpulse.sources.schemas import SCHEMAS
+from postpulse.sources.schemas import READINGS_SCHEMA, SCHEMAS
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -28,9 +28,15 @@ class Tables:
     post_types: DataFrame
 
 
-def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
-    """The four project tables stored as ``<name>.parquet`` under ``tables_dir``."""
+def load_tables(spark: SparkSession, tables_dir: str, readings_path: str | None = None) -> Tables:
+    """The four project tables stored as ``<name>.parquet`` under ``tables_dir``.
+
+    With ``readings_path``, readings come from an ingested table partitioned by ``stats_dt``
+    instead of the raw export, so day-range filters prune whole partitions.
+    """
     frames = {name: read_table(spark, table_path(tables_dir, name), schema) for name, schema in SCHEMAS.items()}
+    if readings_path is not None:
+        frames["post_stats"] = read_table(spark, readings_path, READINGS_SCHEMA)
     return Tables(**frames)
 
 

@@ -202,3 +202,16 @@ def test_command_line_report_suite(spark, sf001, scratch, capsys):
         sf001,
         reports.REPORT_SUITE_RUN_SQL,
     )
+
+
+def test_report_suite_over_ingested_readings(spark, sf001, scratch):
+    ingest.ingest_post_stats(spark, sf001, posixpath.join(scratch, "tables"))
+    readings = posixpath.join(scratch, "tables", "readings")
+    from_raw = rows(reports.run_report_suite(spark, sf001, posixpath.join(scratch, "raw")))
+    from_ingested = reports.run_report_suite(spark, sf001, posixpath.join(scratch, "ingested"), readings_path=readings)
+    assert rows(from_ingested) == from_raw
+    key = reports.params_key(reports.DEFAULT_PARAMS)
+    for name in reports.SUITE_OUTPUTS:
+        a = spark.read.parquet(posixpath.join(scratch, "raw", f"params={key}", name))
+        b = spark.read.parquet(posixpath.join(scratch, "ingested", f"params={key}", name))
+        assert rows(a) == rows(b)
