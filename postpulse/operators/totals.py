@@ -16,6 +16,7 @@ from postpulse.functions import metric_total, null_propagating_sum
 
 METRICS = ("engagement", "impressions", "reach", "saved")
 TOTALS = tuple(f"total_{m}" for m in METRICS)
+COUNTERS = ("engagement", "impressions", "reach", "saved", "video_views")
 
 
 def metric_totals(
@@ -71,3 +72,24 @@ def weekly_totals(daily: DataFrame, keys: Sequence[str] = ("display_name",), tot
         .groupBy("week_start", *keys)
         .agg(F.count(F.lit(1)).alias("n_days"), *[null_propagating_sum(t).alias(t) for t in totals])
     )
+
+
+def account_daily_increments(increments: DataFrame, catalog: DataFrame, metrics: Sequence[str] = COUNTERS) -> DataFrame:
+    """Per (day, account display name), the summed daily counter changes of its catalogued posts.
+
+    ``increments`` holds one row per (post, day) with ``<metric>_change`` columns, as made by
+    :func:`postpulse.operators.series.daily_increments`.  Each change is attached to every
+    catalog row of its post, as the account totals do, so posts outside the catalog drop out.
+    Sums cover the changes that are known (a post missing a value on either day adds nothing
+    to that metric) and are null when none is; ``n_posts`` counts the distinct posts paired
+    with their previous day.
+
+    The increments leave their window hash-partitioned by post, so the join on post shuffles
+    only the catalog; the final aggregate is partial on the map side.
+    """
+    c = catalog.select(F.col("external_id").alias("external_object_id"), "display_name")
+    joined = increments.join(c, "external_object_id", "inner")
+    return joined.groupBy("stats_dt", "display_name").agg(
+        F.count_distinct("external_object_id").alias("n_posts"),
+        *[F.sum(f"{m}_change").alias(f"{m}_change") for m in metrics],
+    )

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators import catalog as cat
 from postpulse.operators import reshape, series, snapshots, stats, totals
 from postpulse.params import DEFAULT_PARAMS, ReportParams
-from postpulse.plans.daily import SNAPSHOT_SQL, TOTAL_NAMES, day_over_day_sql, long_sql, totals_sql, trend_sql
+from postpulse.plans.daily import (
+    POST_INCREMENTS_CTE,
+    SNAPSHOT_SQL,
+    TOTAL_NAMES,
+    day_over_day_sql,
+    long_sql,
+    totals_sql,
+    trend_sql,
+)
 from postpulse.sources import Tables, load_tables
 
 
@@ -87,6 +95,20 @@ def all_accounts_day_over_day(
     return series.day_over_day(_account_long(load_tables(spark, tables_dir), params))
 
 
+def account_daily_increments(
+    spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Per account display name and day, the summed changes of its posts' cumulative counters.
+
+    The totals sum cumulative counters as they are; these are the daily amounts an account
+    gained.  Each post contributes its change since the previous calendar day's latest reading
+    (one reading per post and day, see ``unique_daily_reading``).
+    """
+    t = load_tables(spark, tables_dir)
+    increments = series.daily_increments(snapshots.unique_daily_reading(t.post_stats, params.start, params.end))
+    return totals.account_daily_increments(increments, _catalog(t, params))
+
+
 def weekly_account_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     return totals.weekly_totals(_account_totals(load_tables(spark, tables_dir), params))
 
@@ -199,6 +221,13 @@ TOP_ACCOUNTS_WEEKLY_SQL = WEEKLY_CTE + """
          CAST(rank() OVER (PARTITION BY week_start, variable ORDER BY value DESC) AS INTEGER) AS rank
   FROM wl WHERE display_name IS NOT NULL AND value IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 5"""
+ACCOUNT_DAILY_INCREMENTS_SQL = POST_INCREMENTS_CTE + CATALOG_CTE + """
+SELECT i.stats_dt, c.display_name, count(DISTINCT i.external_object_id) AS n_posts,
+""" + ",\n".join(
+    f"       sum(i.{m}_change) AS {m}_change" for m in ("engagement", "impressions", "reach", "saved", "video_views")
+) + """
+FROM increments i JOIN catalog c ON c.external_id = i.external_object_id
+GROUP BY i.stats_dt, c.display_name"""
 UNCATALOGUED_READINGS_SQL = SNAPSHOT_SQL + CATALOG_CTE + """
 SELECT stats_dt, count(*) AS n_rows, count(DISTINCT external_object_id) AS n_posts FROM snapshot
 WHERE external_object_id NOT IN (SELECT external_id FROM catalog) GROUP BY stats_dt"""

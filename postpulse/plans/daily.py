@@ -265,7 +265,7 @@ g AS (SELECT external_object_id, stats_dt, count(*) AS n_readings, count(DISTINC
              min(stats_ts) AS first_ts, max(stats_ts) AS last_ts FROM r GROUP BY 1, 2)
 SELECT g.*, (SELECT count(*) FROM r WHERE r.external_object_id = g.external_object_id
              AND r.stats_dt = g.stats_dt AND r.stats_ts = g.last_ts) AS n_at_last FROM g"""
-POST_DAILY_INCREMENTS_SQL = """
+POST_INCREMENTS_CTE = """
 WITH r AS (
   SELECT *, CAST(stats_date AS DATE) AS stats_dt FROM post_stats
   WHERE external_object_id IS NOT NULL AND stats_ts IS NOT NULL
@@ -277,9 +277,11 @@ WITH r AS (
       ORDER BY stats_ts DESC, engagement DESC NULLS LAST, saved DESC NULLS LAST, impressions DESC NULLS LAST,
                reach DESC NULLS LAST, video_views DESC NULLS LAST) AS rn
     FROM r) WHERE rn = 1
-)
+), increments AS (
 SELECT c.external_object_id, c.stats_dt, p.stats_dt AS prev_dt,
        c.engagement - p.engagement AS engagement_change, c.impressions - p.impressions AS impressions_change,
        c.reach - p.reach AS reach_change, c.saved - p.saved AS saved_change,
        c.video_views - p.video_views AS video_views_change
-FROM one c JOIN one p ON p.external_object_id = c.external_object_id AND p.stats_dt = c.stats_dt - INTERVAL 1 DAY"""
+FROM one c JOIN one p ON p.external_object_id = c.external_object_id AND p.stats_dt = c.stats_dt - INTERVAL 1 DAY
+)"""
+POST_DAILY_INCREMENTS_SQL = POST_INCREMENTS_CTE + " SELECT * FROM increments"

@@ -262,3 +262,22 @@ def test_sql_form_of_the_snapshot(spark, tables, snap):
     tables[0].createOrReplaceTempView("post_stats")
     got = snapshots.latest_daily_snapshot_sql(spark, START, END)
     assert rows(got) == rows(snap)
+
+
+def test_account_daily_increments(tables):
+    ps, posts, accounts, types = tables
+    increments = series.daily_increments(snapshots.unique_daily_reading(ps, START, END))
+    got = totals.account_daily_increments(increments, cat.post_catalog(posts, accounts, types, 1))
+    assert got.columns == [
+        "stats_dt", "display_name", "n_posts", "engagement_change", "impressions_change",
+        "reach_change", "saved_change", "video_views_change",
+    ]
+    # p1's first day follows a gap, p2 and p9 have one day each, and p9 is not catalogued; p3's
+    # reading filed under the 16th is its own, and its missing saves on the 18th add nothing.
+    assert rows(got) == Counter(
+        [
+            (D(2017, 12, 15), "Alpha", 1, 2, 100, 30, 1, None),
+            (D(2017, 12, 17), "Beta", 1, 1, 10, 5, 0, None),
+            (D(2017, 12, 18), "Beta", 1, 1, 1999999920, 5, None, None),
+        ]
+    )
