@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Row bounds under which a dimension is broadcast.  The type list is a fixed handful of rows;
+# Bounds under which a dimension is broadcast.  The type list is a fixed handful of rows;
 # accounts grow with the data, so beyond the bound they take a shuffle join, where adaptive
-# execution splits the partition of an account owning a large share of the posts.
+# execution splits the partition of an account owning a large share of the posts.  The byte
+# bound keeps every executor's copy small whatever the length of the names.
 TYPES_BROADCAST_ROWS = 10_000
 ACCOUNTS_BROADCAST_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Estimated bytes a row costs beyond its text: a fixed header plus eight bytes per column.
+_ROW_OVERHEAD_BYTES = 16
+_FIXED_COLUMN_BYTES = 8
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` hinted for broadcast only if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large tables.  Beyond
-    the bound the table is returned unhinted and Spark plans a shuffle join.
+def _row_bytes(df: DataFrame) -> Column:
+    size = F.lit(_ROW_OVERHEAD_BYTES + _FIXED_COLUMN_BYTES * len(df.columns))
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+    return size
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` hinted for broadcast only if it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large tables; the byte
+    count is the rows' actual text length plus a fixed cost per value.  Beyond either bound the
+    table is returned unhinted and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("bytes")).first()
+    n, nbytes = size["n"], size["bytes"] or 0
+    return F.broadcast(df) if n <= max_rows and nbytes <= max_bytes else df

@@ -52,3 +52,21 @@ def test_type_list_is_broadcast(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(post_type_id" not in plan
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from postpulse.operators.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    # Made-up names, each a thousand bytes long: 1000 rows pass the row bound, not the byte bound.
+    small = spark.range(1000).selectExpr("id AS k", "repeat('x', 1000) AS name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = executed_plan(big.join(bounded_broadcast(small, 10_000, max_bytes=500_000), "k"))
+        narrow = executed_plan(big.join(bounded_broadcast(small, 10_000, max_bytes=5_000_000), "k"))
+        many = executed_plan(big.join(bounded_broadcast(small, 999, max_bytes=5_000_000), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in wide
+    assert "BroadcastHashJoin" in narrow
+    assert "BroadcastHashJoin" not in many
