@@ -61,16 +61,23 @@ def post_daily_totals(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def weekly_totals(daily: DataFrame, keys: Sequence[str] = ("display_name",), totals: Sequence[str] = TOTALS) -> DataFrame:
+def weekly_totals(
+    daily: DataFrame,
+    keys: Sequence[str] = ("display_name",),
+    totals: Sequence[str] = TOTALS,
+    skip_nulls: bool = False,
+) -> DataFrame:
     """Monday-start weekly sums of daily totals; null if any daily total of the week is null.
 
     Rows without a day are dropped.  ``n_days`` counts the days with a row in the week.
+    ``skip_nulls=True`` sums the daily values present instead (null only if none is).
     """
+    total = F.sum if skip_nulls else null_propagating_sum
     return (
         daily.where(F.col("stats_dt").isNotNull())
         .withColumn("week_start", F.trunc("stats_dt", "week"))
         .groupBy("week_start", *keys)
-        .agg(F.count(F.lit(1)).alias("n_days"), *[null_propagating_sum(t).alias(t) for t in totals])
+        .agg(F.count(F.lit(1)).alias("n_days"), *[total(t).alias(t) for t in totals])
     )
 
 

@@ -117,6 +117,21 @@ def top_accounts_weekly(spark: SparkSession, tables_dir: str, params: ReportPara
     return stats.top_accounts_weekly(weekly_account_totals(spark, tables_dir, params))
 
 
+def top_accounts_weekly_gains(
+    spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """The five display names that gained the most engagement, impressions and reach per week.
+
+    ``top_accounts_weekly`` ranks weekly sums of cumulative counters, which favour accounts
+    with many old posts; this ranks what the accounts' posts gained during the week: the
+    Monday-start weekly sums of ``account_daily_increments`` (missing changes add nothing).
+    Ties at the edge are all kept.
+    """
+    gains = ("engagement_change", "impressions_change", "reach_change")
+    weekly = totals.weekly_totals(account_daily_increments(spark, tables_dir, params), totals=gains, skip_nulls=True)
+    return stats.top_accounts_weekly(weekly, totals=gains)
+
+
 def uncatalogued_readings(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return cat.uncatalogued_readings(_snapshot(t, params), _catalog(t, params))
@@ -221,13 +236,30 @@ TOP_ACCOUNTS_WEEKLY_SQL = WEEKLY_CTE + """
          CAST(rank() OVER (PARTITION BY week_start, variable ORDER BY value DESC) AS INTEGER) AS rank
   FROM wl WHERE display_name IS NOT NULL AND value IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 5"""
-ACCOUNT_DAILY_INCREMENTS_SQL = POST_INCREMENTS_CTE + CATALOG_CTE + """
-SELECT i.stats_dt, c.display_name, count(DISTINCT i.external_object_id) AS n_posts,
+GAINS = ("engagement_change", "impressions_change", "reach_change")
+ACCOUNT_INCREMENTS_CTE = POST_INCREMENTS_CTE + CATALOG_CTE + """
+, account_increments AS (
+  SELECT i.stats_dt, c.display_name, count(DISTINCT i.external_object_id) AS n_posts,
 """ + ",\n".join(
-    f"       sum(i.{m}_change) AS {m}_change" for m in ("engagement", "impressions", "reach", "saved", "video_views")
+    f"         sum(i.{m}_change) AS {m}_change" for m in ("engagement", "impressions", "reach", "saved", "video_views")
 ) + """
-FROM increments i JOIN catalog c ON c.external_id = i.external_object_id
-GROUP BY i.stats_dt, c.display_name"""
+  FROM increments i JOIN catalog c ON c.external_id = i.external_object_id
+  GROUP BY i.stats_dt, c.display_name
+)"""
+ACCOUNT_DAILY_INCREMENTS_SQL = ACCOUNT_INCREMENTS_CTE + " SELECT * FROM account_increments"
+TOP_ACCOUNTS_WEEKLY_GAINS_SQL = ACCOUNT_INCREMENTS_CTE + """
+, weekly_gains AS (
+  SELECT CAST(date_trunc('week', stats_dt) AS DATE) AS week_start, display_name,
+""" + ",\n".join(f"         sum({g}) AS {g}" for g in GAINS) + """
+  FROM account_increments GROUP BY 1, 2
+), gains_long AS (""" + " UNION ALL ".join(
+    f"SELECT week_start, display_name, '{g}' AS variable, {g} AS value FROM weekly_gains" for g in GAINS
+) + """)
+, ranked AS (
+  SELECT week_start, variable, display_name, value,
+         CAST(rank() OVER (PARTITION BY week_start, variable ORDER BY value DESC) AS INTEGER) AS rank
+  FROM gains_long WHERE display_name IS NOT NULL AND value IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 5"""
 UNCATALOGUED_READINGS_SQL = SNAPSHOT_SQL + CATALOG_CTE + """
 SELECT stats_dt, count(*) AS n_rows, count(DISTINCT external_object_id) AS n_posts FROM snapshot
 WHERE external_object_id NOT IN (SELECT external_id FROM catalog) GROUP BY stats_dt"""

@@ -281,3 +281,26 @@ def test_account_daily_increments(tables):
             (D(2017, 12, 18), "Beta", 1, 1, 1999999920, 5, None, None),
         ]
     )
+
+
+def test_weekly_gains_ranking(tables):
+    ps, posts, accounts, types = tables
+    increments = series.daily_increments(snapshots.unique_daily_reading(ps, START, END))
+    daily = totals.account_daily_increments(increments, cat.post_catalog(posts, accounts, types, 1))
+    gains = ("engagement_change", "impressions_change", "reach_change")
+    weekly = totals.weekly_totals(daily, totals=gains, skip_nulls=True)
+    got = stats.top_accounts_weekly(weekly, totals=gains)
+    w1, w2 = D(2017, 12, 11), D(2017, 12, 18)
+    assert rows(got) == Counter(
+        [
+            (w1, "engagement_change", "Alpha", 2, 1),
+            (w1, "engagement_change", "Beta", 1, 2),
+            (w1, "impressions_change", "Alpha", 100, 1),
+            (w1, "impressions_change", "Beta", 10, 2),
+            (w1, "reach_change", "Alpha", 30, 1),
+            (w1, "reach_change", "Beta", 5, 2),
+            (w2, "engagement_change", "Beta", 1, 1),
+            (w2, "impressions_change", "Beta", 1999999920, 1),
+            (w2, "reach_change", "Beta", 5, 1),
+        ]
+    )
