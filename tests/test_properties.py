@@ -99,3 +99,58 @@ def test_guarded_lag_equals_self_join(spark, points):
         if (name, d - dt.timedelta(days=1)) in index
     )
     assert got == want
+
+
+def _order(v):
+    # Spark orders a missing struct field before any value.
+    return (0,) if v is None else (1, v)
+
+
+def brute_unique_reading(rows, lo, hi):
+    best = {}
+    for r in rows:
+        if r[0] is None or r[2] is None or not lo <= r[1].date() <= hi:
+            continue
+        key = (r[0], r[1].date())
+        rank = tuple(_order(x) for x in (r[2], r[3], r[6], r[4], r[5], r[7]))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (r[3], r[4], r[5], r[6], r[7]))
+    return {k: v[1] for k, v in best.items()}
+
+
+def brute_increments(unique):
+    out = {}
+    for (ident, day), cur in unique.items():
+        prev = unique.get((ident, day - dt.timedelta(days=1)))
+        if prev is not None:
+            out[(ident, day)] = tuple(None if a is None or b is None else a - b for a, b in zip(cur, prev))
+    return out
+
+
+# A made-up catalog: one post under two names, one name over two posts, one post missing.
+CATALOG_ROWS = [("a", "N1"), ("b", "N1"), ("b", "N2")]
+
+
+@SETTINGS
+@given(st.lists(reading, max_size=40))
+def test_increments_match_brute_force(spark, generated):
+    rows = [to_row(g) for g in generated]
+    df = spark.createDataFrame(rows, POST_STATS_SCHEMA)
+    increments = series.daily_increments(snapshots.unique_daily_reading(df, LO, HI))
+    want = brute_increments(brute_unique_reading(rows, LO, HI))
+    got = {(r[0], r[1]): tuple(r[3:]) for r in increments.collect()}
+    assert got == want
+
+    catalog = spark.createDataFrame(CATALOG_ROWS, "external_id string, display_name string")
+    by_account = {}
+    for (ident, day), changes in want.items():
+        for post, name in CATALOG_ROWS:
+            if post == ident:
+                ids, sums = by_account.setdefault((day, name), (set(), [[] for _ in changes]))
+                ids.add(ident)
+                for acc, c in zip(sums, changes):
+                    if c is not None:
+                        acc.append(c)
+    want_accounts = {k: (len(ids), *[sum(a) if a else None for a in sums]) for k, (ids, sums) in by_account.items()}
+    got_accounts = {(r[0], r[1]): tuple(r[2:]) for r in totals.account_daily_increments(increments, catalog).collect()}
+    assert got_accounts == want_accounts
