@@ -57,6 +57,15 @@ def trend_series(long: DataFrame, label_day: dt.date, keys: Sequence[str] = ("va
     )
 
 
+def chart_order(series_df: DataFrame, keys: Sequence[str] = ("variable",)) -> DataFrame:
+    """Series rows sorted by ``keys`` and then day, missing values last, as a chart draws them.
+
+    Meant for final series only, whose size is bounded by days times series; the sort is a
+    range shuffle of those few rows.
+    """
+    return series_df.orderBy(*[F.asc_nulls_last(k) for k in (*keys, "stats_dt")])
+
+
 def day_over_day(long: DataFrame, keys: Sequence[str] = ("display_name", "variable")) -> DataFrame:
     """Each series day beside the previous calendar day's value.
 

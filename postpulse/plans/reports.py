@@ -1,7 +1,8 @@
 """Written reports and the report suite.
 
 Each report reads the four tables with their declared schemas, computes its result and
-writes it as a Parquet table, then returns the written table.  Timestamps are UTC wall-clock
+writes it as a Parquet table, then returns the written table.  Chart series are written in
+chart order (series, then day).  Timestamps are UTC wall-clock
 values held as ``TIMESTAMP_NTZ``, so days never depend on the session time zone.
 
 The suite computes the latest daily snapshot once, writes it (a stored table both shares the
@@ -35,7 +36,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def daily_trend(snapshot: DataFrame, params: ReportParams) -> DataFrame:
     long = reshape.metrics_long(totals.daily_totals(snapshot), ["stats_dt"])
-    return series.trend_series(long, params.label_day)
+    return series.chart_order(series.trend_series(long, params.label_day))
 
 
 def account_totals(t: Tables, snapshot: DataFrame, params: ReportParams) -> DataFrame:
@@ -46,7 +47,8 @@ def account_totals(t: Tables, snapshot: DataFrame, params: ReportParams) -> Data
 def account_trend(account_totals_df: DataFrame, params: ReportParams) -> DataFrame:
     one = series.account_series(account_totals_df, params.account).where(F.col("stats_dt").isNotNull())
     long = reshape.metrics_long(one, ["stats_dt", "display_name"], list(totals.TOTALS))
-    return series.trend_series(long, params.label_day, ["display_name", "variable"])
+    keys = ["display_name", "variable"]
+    return series.chart_order(series.trend_series(long, params.label_day, keys), keys)
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:

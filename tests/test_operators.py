@@ -304,3 +304,10 @@ def test_weekly_gains_ranking(tables):
             (w2, "reach_change", "Beta", 5, 1),
         ]
     )
+
+
+def test_chart_order_sorts_series_then_day(snap):
+    long = reshape.metrics_long(totals.daily_totals(snap), ["stats_dt"])
+    got = [(r.variable, r.stats_dt) for r in series.chart_order(series.trend_series(long, LABEL)).collect()]
+    assert got == sorted(got)
+    assert len(got) == 4 * 14
