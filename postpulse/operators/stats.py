@@ -73,30 +73,62 @@ def range_growth(daily: DataFrame, totals: Sequence[str] = TOTALS) -> DataFrame:
     )
 
 
+# Sketches are merged in two levels: each input partition feeds one slice per group, slices are
+# merged first and then combined, so no task merges more than about (input partitions / slices)
+# plus ``SKETCH_SLICES`` sketches of one group.
+SKETCH_SLICES = 64
+
+
+def _slices(df: DataFrame, slices: int) -> DataFrame:
+    return df.withColumn("_slice", F.spark_partition_id() % slices)
+
+
 def approx_metric_quantiles_by_day(
     snapshot: DataFrame,
     metrics: Sequence[str] = ("engagement", "impressions", "reach", "saved"),
-    accuracy: int = 10000,
+    k: int = 1000,
+    slices: int = SKETCH_SLICES,
 ) -> DataFrame:
     """Approximate median and 90th percentile of each metric across the day's snapshot rows.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so the aggregate is partial on
-    the map side and the shuffle carries sketches, not rows.  With the default accuracy the
-    rank error is at most 1/10000 of the group size.
+    Each (day, metric) group builds a KLL sketch of its values: map tasks send sketches, not
+    rows, and a merged sketch stays a few tens of kilobytes whatever the group size.  With
+    ``k = 1000`` the rank error is about 0.3% of the group size at 99% confidence; groups of
+    fewer than about ``k`` values are exact.  A quantile is the smallest value whose rank
+    reaches ``ceil(q * n_values)``; it is null when the group has no value.
     """
-    long = snapshot.select("stats_dt", *metrics).unpivot(["stats_dt"], list(metrics), "variable", "value")
-    q = F.percentile_approx("value", [0.5, 0.9], accuracy)
-    return (
-        long.groupBy("stats_dt", "variable")
-        .agg(F.count("value").alias("n_values"), q.alias("q"))
-        .select("stats_dt", "variable", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    long = snapshot.select("stats_dt", *[F.col(m).cast(T.LongType()) for m in metrics]).unpivot(
+        ["stats_dt"], list(metrics), "variable", "value"
+    )
+    per_slice = (
+        _slices(long, slices)
+        .groupBy("stats_dt", "variable", "_slice")
+        .agg(F.count("value").alias("n_values"), F.kll_sketch_agg_bigint("value", k).alias("sketch"))
     )
+    merged = per_slice.groupBy("stats_dt", "variable").agg(
+        F.sum("n_values").cast(T.LongType()).alias("n_values"), F.kll_merge_agg_bigint("sketch", k).alias("sketch")
+    )
+
+    def quantile(q: float):
+        return F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)))
+
+    return merged.select("stats_dt", "variable", "n_values", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
 
 
-def approx_distinct_posts_per_day(snapshot: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct posts per day (relative standard deviation ``rsd``)."""
-    return snapshot.groupBy("stats_dt").agg(
-        F.approx_count_distinct("external_object_id", rsd).cast(T.DoubleType()).alias("n_posts_estimate")
+def approx_distinct_posts_per_day(snapshot: DataFrame, lg_config_k: int = 14, slices: int = SKETCH_SLICES) -> DataFrame:
+    """HLL estimate of distinct posts per day (relative standard error about 0.8% at ``lg_config_k = 14``).
+
+    Repeated rows do not raise the estimate.  Sketches are unioned in two levels, like the
+    quantile sketches, and each holds at most ``2 ** lg_config_k`` small registers.
+    """
+    ids = snapshot.select("stats_dt", "external_object_id")
+    per_slice = (
+        _slices(ids, slices)
+        .groupBy("stats_dt", "_slice")
+        .agg(F.hll_sketch_agg("external_object_id", lg_config_k).alias("sketch"))
+    )
+    return per_slice.groupBy("stats_dt").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast(T.DoubleType()).alias("n_posts_estimate")
     )
 
 

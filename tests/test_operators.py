@@ -311,3 +311,34 @@ def test_chart_order_sorts_series_then_day(snap):
     got = [(r.variable, r.stats_dt) for r in series.chart_order(series.trend_series(long, LABEL)).collect()]
     assert got == sorted(got)
     assert len(got) == 4 * 14
+
+
+def test_sketches_on_large_groups(spark):
+    import math
+
+    # Made-up snapshot rows spread over 40 partitions: one day with 300,000 skewed values
+    # (a tenth of them missing) over 120,000 posts, and one day whose values are all missing.
+    big = spark.range(0, 300_000, 1, 40).selectExpr(
+        "CAST(id % 120000 AS STRING) AS external_object_id",
+        "CASE WHEN id % 10 = 0 THEN NULL ELSE CAST(pmod(hash(id), 1000) * pmod(hash(id, 7), 1000) AS BIGINT) END"
+        " AS engagement",
+        "DATE'2017-12-05' AS stats_dt",
+    )
+    empty = spark.range(0, 50, 1, 5).selectExpr(
+        "CAST(id AS STRING) AS external_object_id", "CAST(NULL AS BIGINT) AS engagement", "DATE'2017-12-06' AS stats_dt"
+    )
+    snap = big.unionByName(empty)
+    got = {r.stats_dt: r for r in stats.approx_metric_quantiles_by_day(snap, ["engagement"]).collect()}
+    values = sorted(r.engagement for r in big.where("engagement IS NOT NULL").collect())
+    n = len(values)
+    day = got[D(2017, 12, 5)]
+    assert day.n_values == n
+    for q, p in ((day.p50, 0.5), (day.p90, 0.9)):
+        lo, hi = values.index(q) + 1, n - values[::-1].index(q)
+        target = math.ceil(p * n)
+        assert max(lo - target, target - hi, 0) <= 0.01 * n
+    assert got[D(2017, 12, 6)].n_values == 0 and got[D(2017, 12, 6)].p50 is None
+
+    estimates = {r.stats_dt: r.n_posts_estimate for r in stats.approx_distinct_posts_per_day(snap).collect()}
+    assert abs(estimates[D(2017, 12, 5)] - 120_000) <= 0.05 * 120_000
+    assert abs(estimates[D(2017, 12, 6)] - 50) <= 0.05 * 50
