@@ -215,3 +215,18 @@ def test_report_suite_over_ingested_readings(spark, sf001, scratch):
         a = spark.read.parquet(posixpath.join(scratch, "raw", f"params={key}", name))
         b = spark.read.parquet(posixpath.join(scratch, "ingested", f"params={key}", name))
         assert rows(a) == rows(b)
+
+
+def test_command_line_runs_one_job(spark, sf001, scratch):
+    from postpulse import cli
+    from postpulse.params import ReportParams
+    from postpulse.plans import accounts, daily
+
+    assert {"daily_totals", "account_daily_totals", "top_accounts_weekly_gains"} <= set(cli.jobs())
+    out = posixpath.join(scratch, "gains")
+    cli.main(["run", "top_accounts_weekly_gains", "--tables", sf001, "--out", out, "--start", "2017-12-10"])
+    want = accounts.top_accounts_weekly_gains(spark, sf001, ReportParams(start=D(2017, 12, 10)))
+    assert rows(spark.read.parquet(out)) == rows(want)
+    out = posixpath.join(scratch, "cadence")
+    cli.main(["run", "readings_per_post_day", "--tables", sf001, "--out", out])
+    assert rows(spark.read.parquet(out)) == rows(daily.readings_per_post_day(spark, sf001))
