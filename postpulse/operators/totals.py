@@ -81,8 +81,10 @@ def weekly_totals(
     )
 
 
-def account_daily_increments(increments: DataFrame, catalog: DataFrame, metrics: Sequence[str] = COUNTERS) -> DataFrame:
-    """Per (day, account display name), the summed daily counter changes of its catalogued posts.
+def catalog_daily_increments(
+    increments: DataFrame, catalog: DataFrame, key: str, metrics: Sequence[str] = COUNTERS
+) -> DataFrame:
+    """Per (day, catalog ``key``), the summed daily counter changes of the catalogued posts.
 
     ``increments`` holds one row per (post, day) with ``<metric>_change`` columns, as made by
     :func:`postpulse.operators.series.daily_increments`.  Each change is attached to every
@@ -94,9 +96,19 @@ def account_daily_increments(increments: DataFrame, catalog: DataFrame, metrics:
     The increments leave their window hash-partitioned by post, so the join on post shuffles
     only the catalog; the final aggregate is partial on the map side.
     """
-    c = catalog.select(F.col("external_id").alias("external_object_id"), "display_name")
+    c = catalog.select(F.col("external_id").alias("external_object_id"), key)
     joined = increments.join(c, "external_object_id", "inner")
-    return joined.groupBy("stats_dt", "display_name").agg(
+    return joined.groupBy("stats_dt", key).agg(
         F.count_distinct("external_object_id").alias("n_posts"),
         *[F.sum(f"{m}_change").alias(f"{m}_change") for m in metrics],
     )
+
+
+def account_daily_increments(increments: DataFrame, catalog: DataFrame, metrics: Sequence[str] = COUNTERS) -> DataFrame:
+    """Per (day, account display name), the summed daily counter changes of its catalogued posts."""
+    return catalog_daily_increments(increments, catalog, "display_name", metrics)
+
+
+def post_type_daily_increments(increments: DataFrame, catalog: DataFrame, metrics: Sequence[str] = COUNTERS) -> DataFrame:
+    """Per (day, content type name), the summed daily counter changes of its catalogued posts."""
+    return catalog_daily_increments(increments, catalog, "name", metrics)

@@ -42,6 +42,10 @@ def _account_long(t: Tables, params: ReportParams) -> DataFrame:
     return reshape.metrics_long(_account_totals(t, params), ["stats_dt", "display_name"])
 
 
+def _increments(t: Tables, params: ReportParams) -> DataFrame:
+    return series.daily_increments(snapshots.unique_daily_reading(t.post_stats, params.start, params.end))
+
+
 def _one_account_long(t: Tables, params: ReportParams) -> DataFrame:
     one = series.account_series(_account_totals(t, params), params.account)
     return reshape.metrics_long(one, ["stats_dt", "display_name"], list(totals.TOTALS))
@@ -105,8 +109,19 @@ def account_daily_increments(
     (one reading per post and day, see ``unique_daily_reading``).
     """
     t = load_tables(spark, tables_dir)
-    increments = series.daily_increments(snapshots.unique_daily_reading(t.post_stats, params.start, params.end))
-    return totals.account_daily_increments(increments, _catalog(t, params))
+    return totals.account_daily_increments(_increments(t, params), _catalog(t, params))
+
+
+def post_type_daily_increments(
+    spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Per content type name and day, the summed changes of its posts' cumulative counters.
+
+    The daily amounts images and videos gained, beside ``post_type_daily_totals``, which sums
+    the cumulative counters as they are.
+    """
+    t = load_tables(spark, tables_dir)
+    return totals.post_type_daily_increments(_increments(t, params), _catalog(t, params))
 
 
 def weekly_account_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
@@ -237,16 +252,25 @@ TOP_ACCOUNTS_WEEKLY_SQL = WEEKLY_CTE + """
   FROM wl WHERE display_name IS NOT NULL AND value IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 5"""
 GAINS = ("engagement_change", "impressions_change", "reach_change")
-ACCOUNT_INCREMENTS_CTE = POST_INCREMENTS_CTE + CATALOG_CTE + """
-, account_increments AS (
-  SELECT i.stats_dt, c.display_name, count(DISTINCT i.external_object_id) AS n_posts,
-""" + ",\n".join(
-    f"         sum(i.{m}_change) AS {m}_change" for m in ("engagement", "impressions", "reach", "saved", "video_views")
-) + """
+def increments_by_sql(key: str, name: str) -> str:
+    """CTE ``name``: per day and catalog ``key``, the summed counter changes of catalogued posts."""
+    sums = ",\n".join(
+        f"         sum(i.{m}_change) AS {m}_change" for m in ("engagement", "impressions", "reach", "saved", "video_views")
+    )
+    return f"""
+, {name} AS (
+  SELECT i.stats_dt, c.{key}, count(DISTINCT i.external_object_id) AS n_posts,
+{sums}
   FROM increments i JOIN catalog c ON c.external_id = i.external_object_id
-  GROUP BY i.stats_dt, c.display_name
+  GROUP BY i.stats_dt, c.{key}
 )"""
+
+
+ACCOUNT_INCREMENTS_CTE = POST_INCREMENTS_CTE + CATALOG_CTE + increments_by_sql("display_name", "account_increments")
 ACCOUNT_DAILY_INCREMENTS_SQL = ACCOUNT_INCREMENTS_CTE + " SELECT * FROM account_increments"
+POST_TYPE_DAILY_INCREMENTS_SQL = (
+    POST_INCREMENTS_CTE + CATALOG_CTE + increments_by_sql("name", "type_increments") + " SELECT * FROM type_increments"
+)
 TOP_ACCOUNTS_WEEKLY_GAINS_SQL = ACCOUNT_INCREMENTS_CTE + """
 , weekly_gains AS (
   SELECT CAST(date_trunc('week', stats_dt) AS DATE) AS week_start, display_name,

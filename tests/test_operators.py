@@ -342,3 +342,18 @@ def test_sketches_on_large_groups(spark):
     estimates = {r.stats_dt: r.n_posts_estimate for r in stats.approx_distinct_posts_per_day(snap).collect()}
     assert abs(estimates[D(2017, 12, 5)] - 120_000) <= 0.05 * 120_000
     assert abs(estimates[D(2017, 12, 6)] - 50) <= 0.05 * 50
+
+
+def test_post_type_daily_increments(tables):
+    ps, posts, accounts, types = tables
+    increments = series.daily_increments(snapshots.unique_daily_reading(ps, START, END))
+    got = totals.post_type_daily_increments(increments, cat.post_catalog(posts, accounts, types, 1))
+    assert got.columns[:3] == ["stats_dt", "name", "n_posts"]
+    # The only video post, p2, has a single day, so no video row appears.
+    assert rows(got) == Counter(
+        [
+            (D(2017, 12, 15), "image", 1, 2, 100, 30, 1, None),
+            (D(2017, 12, 17), "image", 1, 1, 10, 5, 0, None),
+            (D(2017, 12, 18), "image", 1, 1, 1999999920, 5, None, None),
+        ]
+    )
