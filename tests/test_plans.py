@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
@@ -70,3 +71,24 @@ def test_broadcast_needs_both_bounds(spark):
     assert "BroadcastHashJoin" not in wide
     assert "BroadcastHashJoin" in narrow
     assert "BroadcastHashJoin" not in many
+
+
+def test_sketches_merge_in_two_levels(spark, data_root):
+    plan = executed_plan(daily.approx_metric_quantiles_by_day(spark, os.path.join(data_root, "sf0.001")))
+    assert re.search(r"hashpartitioning\(stats_dt#\d+, variable#\d+, _slice#\d+, \d+\)", plan)
+    assert re.search(r"hashpartitioning\(stats_dt#\d+, variable#\d+, \d+\)", plan)
+    assert "kll_sketch_agg_bigint" in plan and "kll_merge_agg_bigint" in plan
+    plan = executed_plan(daily.approx_distinct_posts_per_day(spark, os.path.join(data_root, "sf0.001")))
+    assert "_slice" in plan and "hll_union_agg" in plan
+
+
+def test_increments_join_shuffles_only_the_catalog(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(accounts.account_daily_increments(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange by post feeds the per-post window and is reused by the join; the other
+    # brings the catalog to the same partitioning.
+    assert "SortMergeJoin" in plan
+    assert len(re.findall(r"hashpartitioning\(external_object_id#\d+, \d+\)", plan)) == 2
