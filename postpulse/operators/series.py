@@ -28,30 +28,30 @@ def trend_series(long: DataFrame, label_day: dt.date, keys: Sequence[str] = ("va
 
     ``value`` comes from ``long`` (null when the day is absent), ``has_row`` says whether
     ``long`` has the day, ``day_label`` is the English 'Mon dd' and ``label`` names the variable
-    on ``label_day``.  Rows of ``long`` without a day are dropped.  The calendar is built per
-    series with ``sequence`` over its own span, so its size is days times series.
+    on ``label_day``.  Rows of ``long`` without a day are dropped; null keys form their own
+    series.  ``long`` holds at most one row per series and day, as totals do.
+
+    One aggregate per series gathers its days into a map, whose size is bounded by the days of
+    the range, and the calendar is looked up in it.  Without a join back, the input (and the
+    snapshot under it) is computed once.
     """
     keys = list(keys)
-    dated = long.where(F.col("stats_dt").isNotNull())
-    calendar = (
-        dated.groupBy(*keys)
-        .agg(F.min("stats_dt").alias("first_dt"), F.max("stats_dt").alias("last_dt"))
-        .select(*keys, F.explode(F.sequence("first_dt", "last_dt")).alias("stats_dt"))
-    )
-    present = dated.select(
-        *[F.col(k).alias(f"_obs_{k}") for k in keys],
-        F.col("stats_dt").alias("_obs_dt"),
-        "value",
-        F.lit(True).alias("has_row"),
+    per_series = (
+        long.where(F.col("stats_dt").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.min("stats_dt").alias("first_dt"),
+            F.max("stats_dt").alias("last_dt"),
+            F.map_from_entries(F.collect_list(F.struct("stats_dt", "value"))).alias("by_day"),
+        )
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_obs_{k}")) for k in keys] + [F.col("stats_dt") == F.col("_obs_dt")]
-    joined = calendar.join(present, cond, "left")
-    return joined.select(
+    calendar = per_series.select(*keys, "by_day", F.explode(F.sequence("first_dt", "last_dt")).alias("stats_dt"))
+    return calendar.select(
         *[k for k in keys if k != "variable"],
         "variable",
         "stats_dt",
-        "value",
-        F.coalesce(F.col("has_row"), F.lit(False)).alias("has_row"),
+        F.try_element_at("by_day", F.col("stats_dt")).alias("value"),
+        F.map_contains_key("by_day", F.col("stats_dt")).alias("has_row"),
         day_label("stats_dt").alias("day_label"),
         F.when(F.col("stats_dt") == F.lit(label_day), F.col("variable")).alias("label"),
     )
