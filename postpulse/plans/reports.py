@@ -87,10 +87,14 @@ def account_trend_report(
 def snapshot_quality_report(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Writes the duplicate (post, day) audit and the missing-value profile; returns the profile."""
+    """Writes the duplicate (post, day) audit and the missing-value profile; returns the profile.
+
+    The snapshot is written once beside them and both audits read it back, so it is not
+    computed twice.
+    """
     t = load_tables(spark, tables_dir)
-    snap = snapshots.latest_daily_snapshot(t.post_stats, params.start, params.end)
     root = _out(spark, "snapshot_quality_report", tables_dir, out_dir)
+    snap = _write(snapshots.latest_daily_snapshot(t.post_stats, params.start, params.end), child(root, "snapshot"))
     overwrite_table(quality.duplicate_key_audit(snap), child(root, "duplicate_keys"))
     return _write(quality.missing_value_profile(snap), child(root, "missing_values"))
 

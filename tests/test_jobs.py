@@ -230,3 +230,13 @@ def test_command_line_runs_one_job(spark, sf001, scratch):
     out = posixpath.join(scratch, "cadence")
     cli.main(["run", "readings_per_post_day", "--tables", sf001, "--out", out])
     assert rows(spark.read.parquet(out)) == rows(daily.readings_per_post_day(spark, sf001))
+
+
+def test_quality_report_writes_both_audits_from_one_snapshot(spark, sf001, scratch):
+    profile = reports.snapshot_quality_report(spark, sf001, scratch)
+    snap = snapshots.latest_daily_snapshot(
+        reports.load_tables(spark, sf001).post_stats, reports.DEFAULT_PARAMS.start, reports.DEFAULT_PARAMS.end
+    )
+    assert rows(spark.read.parquet(posixpath.join(scratch, "snapshot"))) == rows(snap)
+    assert rows(spark.read.parquet(posixpath.join(scratch, "duplicate_keys"))) == rows(quality.duplicate_key_audit(snap))
+    assert rows(profile) == rows(quality.missing_value_profile(snap))
