@@ -27,13 +27,19 @@ def _row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def table_size(df: DataFrame) -> DataFrame:
+    """One row: ``n`` rows and ``bytes``, their text length plus a fixed cost per value."""
+    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).cast("bigint").alias("bytes"))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` hinted for broadcast only if it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large tables; the byte
-    count is the rows' actual text length plus a fixed cost per value.  Beyond either bound the
-    table is returned unhinted and Spark plans a shuffle join.
+    The check is one aggregate over ``df``: a row count and the rows' actual text length plus a
+    fixed cost per value.  It is partial in every task, so only one row per partition moves and
+    no task ever receives the table's rows; its cost is one scan of the columns the join reads
+    anyway.  Beyond either bound the table is returned unhinted and Spark plans a shuffle join.
     """
-    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("bytes")).first()
+    size = table_size(df).first()
     n, nbytes = size["n"], size["bytes"] or 0
     return F.broadcast(df) if n <= max_rows and nbytes <= max_bytes else df

@@ -92,3 +92,13 @@ def test_increments_join_shuffles_only_the_catalog(spark, data_root):
     # brings the catalog to the same partitioning.
     assert "SortMergeJoin" in plan
     assert len(re.findall(r"hashpartitioning\(external_object_id#\d+, \d+\)", plan)) == 2
+
+
+def test_size_check_moves_no_rows_into_one_task(spark, data_root):
+    from postpulse.operators.joins import table_size
+
+    accounts_df = spark.read.parquet(os.path.join(data_root, "sf0.001", "accounts.parquet"))
+    plan = executed_plan(table_size(accounts_df))
+    assert "Limit" not in plan
+    assert "partial_count" in plan and "partial_sum" in plan
+    assert table_size(accounts_df).first()["n"] == accounts_df.count()
