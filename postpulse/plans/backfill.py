@@ -6,8 +6,9 @@ chunk's days are recorded in a ledger.  A restart skips recorded days and redoes
 a chunk interrupted before its ledger entry is rewritten whole, so no day is duplicated.
 
 A day's latest reading time may be matched by readings filed under other days.  Per chunk,
-the range of those latest times is computed first (a small aggregate), and the readings to
-match are limited to that time range, which reaches the Parquet scan as a pushed filter.
+the range of the chunk's reading times is computed first (one global aggregate), and the
+readings to match are limited to that time range, which reaches the Parquet scan as a pushed
+filter.
 """
 
 from __future__ import annotations
@@ -45,10 +46,12 @@ def report_days(readings: DataFrame) -> list[dt.date]:
 
 def chunk_rows(readings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     keyed = snapshots.usable_readings(readings, lo, hi)
-    latest = snapshots.latest_reading_times(keyed)
-    bounds = latest.agg(F.min(snapshots.TS).alias("lo"), F.max(snapshots.TS).alias("hi")).first()
+    # Every latest time is one of the chunk's own reading times, so their range bounds the
+    # readings to match.  One global aggregate, partial in every task, with no shuffle by key.
+    bounds = keyed.agg(F.min(snapshots.TS).alias("lo"), F.max(snapshots.TS).alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return None
+    latest = snapshots.latest_reading_times(keyed)
     matched = snapshots.usable_readings(readings).where(F.col(snapshots.TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi)))
     return latest.join(matched, [snapshots.ID, snapshots.TS], "inner").select(*snapshots.SNAPSHOT_COLUMNS)
 
