@@ -52,50 +52,61 @@ def _one_account_long(t: Tables, params: ReportParams) -> DataFrame:
 
 
 def post_catalog(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Posts of the platform with their account display name and content type name."""
     return _catalog(load_tables(spark, tables_dir), params)
 
 
 def attach_accounts(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every catalogued post beside its snapshot rows, or once with nulls if it has none."""
     return _enriched(load_tables(spark, tables_dir), params)
 
 
 def account_daily_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per account display name and day, the four totals over catalogued posts' snapshot rows."""
     return _account_totals(load_tables(spark, tables_dir), params)
 
 
 def account_daily_totals_skip_nulls(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """The account daily totals, summing only the values present."""
     return _account_totals(load_tables(spark, tables_dir), params, skip_nulls=True)
 
 
 def account_totals_long(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The account daily totals as one row per day, display name and metric."""
     return _account_long(load_tables(spark, tables_dir), params)
 
 
 def post_type_daily_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per content type name and day, the four totals over catalogued posts' snapshot rows."""
     return totals.post_type_daily_totals(_enriched(load_tables(spark, tables_dir), params))
 
 
 def account_series(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """One account's daily totals with a start date (the day) and an end date (the day before)."""
     return series.account_series(_account_totals(load_tables(spark, tables_dir), params), params.account)
 
 
 def account_metrics_long(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """One account's series in long form, its two date columns included as day numbers."""
     return reshape.account_metrics_long(account_series(spark, tables_dir, params))
 
 
 def account_trend_series(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Chart data for one account: a row per metric and calendar day, labelled on one day."""
     return series.account_trend_series(_one_account_long(load_tables(spark, tables_dir), params), params.label_day)
 
 
 def day_over_day(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each day of one account's metric series beside the previous calendar day's value."""
     return series.day_over_day(_one_account_long(load_tables(spark, tables_dir), params))
 
 
 def all_accounts_day_over_day(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Each day of every account's metric series beside the previous calendar day's value."""
     return series.day_over_day(_account_long(load_tables(spark, tables_dir), params))
 
 
@@ -125,10 +136,12 @@ def post_type_daily_increments(
 
 
 def weekly_account_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Monday-start weekly totals per account display name."""
     return totals.weekly_totals(_account_totals(load_tables(spark, tables_dir), params))
 
 
 def top_accounts_weekly(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The five leading display names per week for engagement, impressions and reach totals."""
     return stats.top_accounts_weekly(weekly_account_totals(spark, tables_dir, params))
 
 
@@ -148,6 +161,7 @@ def top_accounts_weekly_gains(
 
 
 def uncatalogued_readings(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per day, snapshot rows of posts outside the catalog, which the account totals drop."""
     t = load_tables(spark, tables_dir)
     return cat.uncatalogued_readings(_snapshot(t, params), _catalog(t, params))
 
@@ -155,40 +169,48 @@ def uncatalogued_readings(spark: SparkSession, tables_dir: str, params: ReportPa
 def catalogued_posts_without_readings(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Per display name, catalogued posts without snapshot rows, the source of null-date groups."""
     t = load_tables(spark, tables_dir)
     return cat.catalogued_posts_without_readings(_snapshot(t, params), _catalog(t, params))
 
 
 def catalog_fanout_audit(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Posts with several catalog rows because of repeated post, account or type keys."""
     return cat.catalog_fanout_audit(_catalog(load_tables(spark, tables_dir), params))
 
 
 def catalog_exclusions(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Why posts rows miss the catalog, counted per reason."""
     t = load_tables(spark, tables_dir)
     return cat.catalog_exclusions(t.posts, t.accounts, t.post_types, params.platform_id)
 
 
 def shared_display_names(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Display names held by several account ids, whose totals the account reports pool."""
     return cat.shared_display_names(load_tables(spark, tables_dir).accounts, params.platform_id)
 
 
 def account_name_variants(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Display names differing only by case or surrounding spaces, which the reports keep apart."""
     return cat.account_name_variants(load_tables(spark, tables_dir).accounts, params.platform_id)
 
 
 def posts_published_by_type(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Distinct catalogued posts with a publication time per content type name."""
     return cat.posts_published_by_type(_catalog(load_tables(spark, tables_dir), params))
 
 
 def posts_by_account_and_type(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Distinct catalogued posts with a publication time per display name and type name."""
     return cat.posts_by_account_and_type(_catalog(load_tables(spark, tables_dir), params))
 
 
 def posts_published_per_day_by_type(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Distinct catalogued posts published on each day of the window, per type name."""
     return cat.posts_published_per_day_by_type(_catalog(load_tables(spark, tables_dir), params), params.start, params.end)
 
 

@@ -27,16 +27,19 @@ def _daily_long(spark: SparkSession, tables_dir: str, params: ReportParams) -> D
 
 
 def latest_daily_snapshot(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per post and report day in the window, the readings carrying the day's latest reading time."""
     return _snapshot(spark, tables_dir, params)
 
 
 def latest_daily_snapshot_second_range(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """The latest daily snapshot over the later window used by the project's later reports."""
     return _snapshot(spark, tables_dir, params.with_window(*SECOND_WINDOW))
 
 
 def unique_daily_reading(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Exactly one latest reading per post and report day, for consumers that need a unique key."""
     return snapshots.unique_daily_reading(load_tables(spark, tables_dir).post_stats, params.start, params.end)
 
 
@@ -50,70 +53,86 @@ def post_daily_increments(spark: SparkSession, tables_dir: str, params: ReportPa
 
 
 def range_dependent_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and days whose snapshot rows differ between the two standard windows."""
     return snapshots.range_dependent_snapshots(load_tables(spark, tables_dir).post_stats, FIRST_WINDOW, SECOND_WINDOW)
 
 
 def duplicate_key_audit(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """(post, day) keys holding more than one snapshot row, with their row count."""
     return quality.duplicate_key_audit(_snapshot(spark, tables_dir, params))
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Missing values per column of the latest daily snapshot."""
     return quality.missing_value_profile(_snapshot(spark, tables_dir, params))
 
 
 def late_reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report day over the whole table: readings, and those taken on a later or earlier day."""
     return quality.late_reading_profile(load_tables(spark, tables_dir).post_stats)
 
 
 def readings_per_post_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading cadence per post and report day over the whole table."""
     return quality.readings_per_post_day(load_tables(spark, tables_dir).post_stats)
 
 
 def daily_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per day, totals of the four metrics over the snapshot; one missing value makes a total missing."""
     return _daily(spark, tables_dir, params)
 
 
 def daily_totals_skip_nulls(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per day, totals of the four metrics over the snapshot, summing only the values present."""
     return _daily(spark, tables_dir, params, skip_nulls=True)
 
 
 def post_daily_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per post and day, the latest reading's metrics with tied readings summed as the totals count them."""
     return totals.post_daily_totals(_snapshot(spark, tables_dir, params))
 
 
 def daily_totals_long(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The daily totals as one row per day and metric."""
     return _daily_long(spark, tables_dir, params)
 
 
 def trend_series(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Chart data for the daily totals: a row per metric and calendar day, labelled on one day."""
     return series.trend_series(_daily_long(spark, tables_dir, params), params.label_day)
 
 
 def daily_day_over_day(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each day of the daily metric totals beside the previous calendar day's value."""
     return series.day_over_day(_daily_long(spark, tables_dir, params), ["variable"])
 
 
 def metric_correlation(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Correlation across days of the daily totals, for each pair of metrics."""
     return stats.metric_correlation(_daily(spark, tables_dir, params))
 
 
 def metric_trend_slope(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Least-squares daily trend of each metric's daily total over the window."""
     return stats.metric_trend_slope(_daily(spark, tables_dir, params), params.start)
 
 
 def range_growth(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each metric's first and last daily total in the window and their ratio."""
     return stats.range_growth(_daily(spark, tables_dir, params))
 
 
 def approx_metric_quantiles_by_day(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Sketch-based median and 90th percentile of each metric across the day's snapshot rows."""
     return stats.approx_metric_quantiles_by_day(_snapshot(spark, tables_dir, params))
 
 
 def approx_distinct_posts_per_day(
     spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Sketch-based estimate of the distinct posts with a snapshot row on each day."""
     return stats.approx_distinct_posts_per_day(_snapshot(spark, tables_dir, params))
 
 
