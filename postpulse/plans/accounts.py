@@ -21,6 +21,9 @@ from postpulse.plans.daily import (
 )
 from postpulse.sources import Tables, load_tables
 
+# The counter changes the weekly gains ranking ranks accounts by.
+GAINS = ("engagement_change", "impressions_change", "reach_change")
+
 
 def _catalog(t: Tables, params: ReportParams) -> DataFrame:
     return cat.post_catalog(t.posts, t.accounts, t.post_types, params.platform_id)
@@ -155,9 +158,8 @@ def top_accounts_weekly_gains(
     Monday-start weekly sums of ``account_daily_increments`` (missing changes add nothing).
     Ties at the edge are all kept.
     """
-    gains = ("engagement_change", "impressions_change", "reach_change")
-    weekly = totals.weekly_totals(account_daily_increments(spark, tables_dir, params), totals=gains, skip_nulls=True)
-    return stats.top_accounts_weekly(weekly, totals=gains)
+    weekly = totals.weekly_totals(account_daily_increments(spark, tables_dir, params), totals=GAINS, skip_nulls=True)
+    return stats.top_accounts_weekly(weekly, totals=GAINS)
 
 
 def uncatalogued_readings(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
@@ -273,7 +275,8 @@ TOP_ACCOUNTS_WEEKLY_SQL = WEEKLY_CTE + """
          CAST(rank() OVER (PARTITION BY week_start, variable ORDER BY value DESC) AS INTEGER) AS rank
   FROM wl WHERE display_name IS NOT NULL AND value IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 5"""
-GAINS = ("engagement_change", "impressions_change", "reach_change")
+
+
 def increments_by_sql(key: str, name: str) -> str:
     """CTE ``name``: per day and catalog ``key``, the summed counter changes of catalogued posts."""
     sums = ",\n".join(
