@@ -154,3 +154,22 @@ def test_increments_match_brute_force(spark, generated):
     want_accounts = {k: (len(ids), *[sum(a) if a else None for a in sums]) for k, (ids, sums) in by_account.items()}
     got_accounts = {(r[0], r[1]): tuple(r[2:]) for r in totals.account_daily_increments(increments, catalog).collect()}
     assert got_accounts == want_accounts
+
+
+@SETTINGS
+@given(st.dictionaries(st.tuples(st.sampled_from(["x", "y", None]), st.integers(0, 12)), st.one_of(st.none(), st.floats(-5, 5)), max_size=25))
+def test_trend_series_matches_brute_force(spark, points):
+    first = dt.date(2017, 12, 1)
+    label_day = first + dt.timedelta(days=4)
+    rows = [(k[0], "total_reach", first + dt.timedelta(days=k[1]), v) for k, v in points.items()]
+    df = spark.createDataFrame(rows, "display_name string, variable string, stats_dt date, value double")
+    got = Counter(tuple(r) for r in series.trend_series(df, label_day, ["display_name", "variable"]).collect())
+    want = Counter()
+    for name in {r[0] for r in rows}:
+        days = {r[2]: r[3] for r in rows if r[0] == name}
+        d = min(days)
+        while d <= max(days):
+            label = "total_reach" if d == label_day else None
+            want[(name, "total_reach", d, days.get(d), d in days, d.strftime("%b %d"), label)] += 1
+            d += dt.timedelta(days=1)
+    assert got == want
