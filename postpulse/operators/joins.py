@@ -32,14 +32,18 @@ def table_size(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).cast("bigint").alias("bytes"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``df`` hinted for broadcast only if it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check is one aggregate over ``df``: a row count and the rows' actual text length plus a
-    fixed cost per value.  It is partial in every task, so only one row per partition moves and
-    no task ever receives the table's rows; its cost is one scan of the columns the join reads
-    anyway.  Beyond either bound the table is returned unhinted and Spark plans a shuffle join.
+    The check is one aggregate over ``df`` (see :func:`table_size`).  It is partial in every
+    task, so only one row per partition moves and no task ever receives the table's rows; its
+    cost is one scan of the columns the join reads anyway.
     """
     size = table_size(df).first()
-    n, nbytes = size["n"], size["bytes"] or 0
-    return F.broadcast(df) if n <= max_rows and nbytes <= max_bytes else df
+    return size["n"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` hinted for broadcast if it passes :func:`fits_broadcast`; beyond either bound it is
+    returned unhinted and Spark plans a shuffle join."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df

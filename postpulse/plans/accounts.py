@@ -6,9 +6,11 @@ Jobs take ``(spark, tables_dir)`` and an optional :class:`~postpulse.params.Repo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import catalog as cat
 from postpulse.operators import reshape, series, snapshots, stats, totals
+from postpulse.operators.joins import fits_broadcast
 from postpulse.params import DEFAULT_PARAMS, ReportParams
 from postpulse.plans.daily import (
     POST_INCREMENTS_CTE,
@@ -24,6 +26,9 @@ from postpulse.sources import Tables, load_tables
 # The counter changes the weekly gains ranking ranks accounts by.
 GAINS = ("engagement_change", "impressions_change", "reach_change")
 
+# Bound on one account's catalogued posts under which its reports filter the readings first.
+ONE_ACCOUNT_BROADCAST_ROWS = 2_000_000
+
 
 def _catalog(t: Tables, params: ReportParams) -> DataFrame:
     return cat.post_catalog(t.posts, t.accounts, t.post_types, params.platform_id)
@@ -49,8 +54,25 @@ def _increments(t: Tables, params: ReportParams) -> DataFrame:
     return series.daily_increments(snapshots.unique_daily_reading(t.post_stats, params.start, params.end))
 
 
+def one_account_totals(t: Tables, params: ReportParams) -> DataFrame:
+    """The account daily totals of ``params.account`` alone.
+
+    A post's snapshot rows depend only on its own readings, so when the account's catalogued
+    post ids pass the broadcast size check, the readings are semi-joined to them (broadcast)
+    before the snapshot: the result is the same, and only that account's readings are
+    shuffled.  Beyond the bound the snapshot of all posts is joined to the account's catalog.
+    """
+    catalog = _catalog(t, params).where(F.col("display_name") == F.lit(params.account))
+    ids = catalog.select(F.col("external_id").alias("external_object_id")).distinct()
+    readings = t.post_stats
+    if fits_broadcast(ids, ONE_ACCOUNT_BROADCAST_ROWS):
+        readings = readings.join(F.broadcast(ids), "external_object_id", "left_semi")
+    snap = snapshots.latest_daily_snapshot(readings, params.start, params.end)
+    return totals.account_daily_totals(cat.attach_accounts(snap, catalog))
+
+
 def _one_account_long(t: Tables, params: ReportParams) -> DataFrame:
-    one = series.account_series(_account_totals(t, params), params.account)
+    one = series.account_series(one_account_totals(t, params), params.account)
     return reshape.metrics_long(one, ["stats_dt", "display_name"], list(totals.TOTALS))
 
 
@@ -88,7 +110,7 @@ def post_type_daily_totals(spark: SparkSession, tables_dir: str, params: ReportP
 
 def account_series(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """One account's daily totals with a start date (the day) and an end date (the day before)."""
-    return series.account_series(_account_totals(load_tables(spark, tables_dir), params), params.account)
+    return series.account_series(one_account_totals(load_tables(spark, tables_dir), params), params.account)
 
 
 def account_metrics_long(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:

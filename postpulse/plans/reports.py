@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import catalog as cat
 from postpulse.operators import quality, reshape, series, snapshots, totals
 from postpulse.params import DEFAULT_PARAMS, ReportParams
-from postpulse.plans.accounts import ACCOUNT_DAILY_TOTALS_SQL, ACCOUNT_TREND_SERIES_SQL
+from postpulse.plans.accounts import ACCOUNT_DAILY_TOTALS_SQL, ACCOUNT_TREND_SERIES_SQL, one_account_totals
 from postpulse.plans.daily import MISSING_VALUE_PROFILE_SQL, TREND_SERIES_SQL
 from postpulse.plans.storage import Ledger, child, overwrite_table
 from postpulse.session import job_dir
@@ -79,9 +79,8 @@ def account_trend_report(
 ) -> DataFrame:
     """One display name's daily totals as chart series per metric and calendar day, written."""
     t = load_tables(spark, tables_dir)
-    snap = snapshots.latest_daily_snapshot(t.post_stats, params.start, params.end)
     path = child(_out(spark, "account_trend_report", tables_dir, out_dir), "series")
-    return _write(account_trend(account_totals(t, snap, params), params), path)
+    return _write(account_trend(one_account_totals(t, params), params), path)
 
 
 def snapshot_quality_report(

@@ -102,3 +102,20 @@ def test_size_check_moves_no_rows_into_one_task(spark, data_root):
     assert "Limit" not in plan
     assert "partial_count" in plan and "partial_sum" in plan
     assert table_size(accounts_df).first()["n"] == accounts_df.count()
+
+
+def test_one_account_reports_filter_readings_first(spark, data_root, monkeypatch):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filtered = accounts.account_series(spark, tables_dir)
+        filtered_plan = executed_plan(filtered)
+        monkeypatch.setattr(accounts, "ONE_ACCOUNT_BROADCAST_ROWS", 0)
+        full = accounts.account_series(spark, tables_dir)
+        full_plan = executed_plan(full)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Under the bound the readings are semi-joined to the account's posts before the snapshot;
+    # beyond it the snapshot of all posts is used.  Both give the same rows.
+    assert "LeftSemi" in filtered_plan and "LeftSemi" not in full_plan
+    assert sorted(map(tuple, filtered.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
