@@ -240,3 +240,14 @@ def test_quality_report_writes_both_audits_from_one_snapshot(spark, sf001, scrat
     assert rows(spark.read.parquet(posixpath.join(scratch, "snapshot"))) == rows(snap)
     assert rows(spark.read.parquet(posixpath.join(scratch, "duplicate_keys"))) == rows(quality.duplicate_key_audit(snap))
     assert rows(profile) == rows(quality.missing_value_profile(snap))
+
+
+def test_unknown_account_gives_no_rows(spark, sf001):
+    from postpulse.params import ReportParams
+    from postpulse.plans import accounts
+
+    # A made-up name that no account holds.
+    params = ReportParams(account="No Such Account")
+    assert accounts.account_series(spark, sf001, params).count() == 0
+    assert accounts.account_trend_series(spark, sf001, params).count() == 0
+    assert accounts.day_over_day(spark, sf001, params).count() == 0
