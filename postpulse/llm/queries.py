@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import benchmark_search, source_mix, token_counts, token_shards, toxicity
+from postpulse.llm import benchmark_search, near_duplicates, source_mix, token_counts, token_shards, toxicity
 from postpulse.session import shared_dir
 
 
@@ -74,3 +74,17 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("passages.spans") > 0).alias("contaminated"),
     )
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of each document, on three-word shingles at a similarity of 0.85."""
+    docs = _table(spark, tables_dir, "documents")
+    members, found = near_duplicates.near_duplicates(docs, shingle=3, similarity=0.85)
+    named = members.join(found, "digest", "left")
+    component = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return named.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
+    )
