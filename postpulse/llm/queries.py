@@ -11,7 +11,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import benchmark_search, near_duplicates, source_mix, token_counts, token_shards, toxicity
+from postpulse.llm import (
+    benchmark_search,
+    fingerprints,
+    language_model,
+    near_duplicates,
+    source_mix,
+    token_counts,
+    token_shards,
+    toxicity,
+    url_filter,
+)
 from postpulse.session import shared_dir
 
 
@@ -88,3 +98,31 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
     )
+
+
+def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+#: Verdicts on hosts and paths that are known beforehand.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL, by the rules above or by a classifier trained on them."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, keep=["page_id"])
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents; a seventh of them is held out of training."""
+    held_out = F.coalesce(_remainder(F.col("doc_id"), 7) == 2, F.lit(False))
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

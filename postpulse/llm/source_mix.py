@@ -117,3 +117,21 @@ def plan_mix(
         (repeats * size).alias("taken"),
         F.try_divide(end, target).alias("finish"),
     )
+
+
+def apply_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 17) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; rows without words stay once."""
+    plan = plan_mix(docs, weights=weights, max_repeats=max_repeats, seed=seed).where("size > 0 and repeats > 0")
+    plan = plan.select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), "repeats"
+    )
+    plan = plan.dropDuplicates(["_id", "_source", "_words"]).withColumnRenamed("repeats", "_repeats")
+    sized = docs.withColumn("_size", word_count(F.col("text").cast("string")))
+    same = (
+        F.col("doc_id").eqNullSafe(F.col("_id"))
+        & F.col("source").cast("string").eqNullSafe(F.col("_source"))
+        & (F.col("_size") == F.col("_words"))
+    )
+    times = F.when(F.col("_size") == 0, 1).otherwise(F.coalesce("_repeats", F.lit(0)))
+    copies = sized.join(plan, same, "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times)))
+    return copies.select(*[F.col(f"`{c}`") for c in docs.columns])
