@@ -16,6 +16,7 @@ from postpulse.llm import (
     fingerprints,
     language_model,
     near_duplicates,
+    repeated_passages,
     source_mix,
     token_counts,
     token_shards,
@@ -126,3 +127,9 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(F.col("doc_id"), 7) == 2, F.lit(False))
     scored = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur twice in the corpus."""
+    found = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", *[f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
