@@ -32,7 +32,7 @@ from postpulse.llm.textscan import SpanHasher, slices, text_bytes
 PIECE = 32
 
 #: Bytes of text that one task refines, about, and positions that it refines at a time.
-PART_BYTES, AT_ONCE = 12 << 20, 1 << 21
+PART_BYTES, AT_ONCE = 12 << 20, 1 << 19
 
 _RUN = np.dtype([("key", "<u4"), ("size", "<u2"), ("start", "<u4"), ("row", "<u8")])
 

@@ -84,8 +84,9 @@ def plan_mix(
     targets = source_targets(sizes, weights, max_repeats).select(F.col("source").alias("_named"), "target")
     slices = slices.join(targets, F.col("_source").eqNullSafe(F.col("_named"))).drop("_named")
 
+    # Rows that agree in all of these end together.
     within = Window.partitionBy("source", "_slice").orderBy("_place", "doc_id", "size")
-    queued = rows.withColumn("_end", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    queued = rows.withColumn("_end", F.sum("size").over(within))
     queued = queued.join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_of")))
     end, total, target, size = F.col("_before") + F.col("_end"), F.col("source_size"), F.col("target"), F.col("size")
     queued = queued.withColumn("_end", end)
@@ -101,7 +102,7 @@ def plan_mix(
     running = running.where(F.col("_ended") < max_repeats)
     running = running.select(
         F.col("source").alias("_s"), F.col("_end").alias("_e"), size.alias("_size"), F.try_divide(running_end, target).alias("_at")
-    )
+    ).distinct()
     left = queued.agg(F.sum(size) - F.sum(F.col("_ended") * size)).scalar()
     by_finish = Window.orderBy("_at", F.col("_s").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     last = running.withColumn("_run", F.sum("_size").over(by_finish)).where(F.col("_run") <= left).select("_s", "_e")
@@ -133,5 +134,5 @@ def apply_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats
         & (F.col("_size") == F.col("_words"))
     )
     times = F.when(F.col("_size") == 0, 1).otherwise(F.coalesce("_repeats", F.lit(0)))
-    copies = sized.join(plan, same, "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times)))
+    copies = sized.join(plan, same, "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
     return copies.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrow import with_text_column
 from postpulse.llm.chunk_encoder import ChunkEncoder, tokenizer_path
+from postpulse.llm.frequent import most_frequent
 
 #: Entries of the broadcast table: at most a few megabytes.
 TABLE_SIZE = 1 << 15
@@ -49,8 +50,7 @@ def frequent_words(docs: DataFrame, text: str = "text", table_size: int = TABLE_
         )
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(report, "word string, n bigint")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(table_size)
-    return [row.word for row in top.collect()]
+    return [row.word for row in most_frequent(counted.groupBy("word").agg(F.sum("n").alias("n")), "n", table_size)]
 
 
 def with_token_count(

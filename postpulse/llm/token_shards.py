@@ -38,7 +38,7 @@ BLOCK_IDS = 1 << 20
 LEAST_USES = 8
 
 #: A round of replacements that shortens a block by less than this share is the last.
-LEAST_GAIN = 0.02
+LEAST_GAIN = 0.05
 
 _SCHEMA = (
     "shard bigint, shard_start bigint, doc_ids array<bigint>, n_tokens array<bigint>, n_symbols array<bigint>, "

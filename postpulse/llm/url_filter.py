@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrow import with_text_column
+from postpulse.llm.frequent import most_frequent
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -65,8 +66,7 @@ def page_words(pages: DataFrame, html: str = "html", vocabulary: int = VOCABULAR
             )
 
     counted = pages.select(F.col(html).cast("string")).mapInArrow(count, "word string, n bigint")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(vocabulary)
-    return {r.word: r.n for r in top.collect()}
+    return {r.word: r.n for r in most_frequent(counted.groupBy("word").agg(F.sum("n").alias("n")), "n", vocabulary)}
 
 
 class Segmenter:
@@ -164,7 +164,7 @@ def _fit(tokens: DataFrame, vocabulary: int = VOCABULARY) -> tuple[dict[str, flo
     counts = decided.select("verdict", F.explode("_tokens").alias("token")).groupBy("token")
     counts = counts.agg(blocked.alias("bad"), F.count("token").alias("n"))
     totals = counts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.count("n").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(vocabulary).collect()
+    top = most_frequent(counts, "n", vocabulary)
     all_bad, all_good = (totals.bad or 0) + totals.distinct, (totals.n or 0) - (totals.bad or 0) + totals.distinct
     odds = {r.token: math.log((r.bad + 1) / all_bad) - math.log((r.n - r.bad + 1) / all_good) for r in top}
     return odds, math.log((bad + 1) / (n - bad + 1))

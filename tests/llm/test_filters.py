@@ -127,3 +127,14 @@ def test_mix_meets_its_targets(spark):
 def test_mix_of_nothing(spark):
     assert mixed(spark, [(1, "a", None, 0), (2, "b", " ", 0)])[0].taken == 0
     assert source_mix.plan_mix(spark.createDataFrame([], "doc_id bigint, source string, text string")).count() == 0
+
+
+def test_mixed_rows_repeat(spark, odd_docs):
+    docs = odd_docs.unionByName(odd_docs.where("doc_id in (7, 10)"))
+    got = source_mix.apply_mix(docs, weights=(1, 1, 3))
+    assert got.columns == docs.columns
+    found = [r.doc_id for r in got.collect()]
+    repeats = {r.doc_id: r.repeats for r in source_mix.plan_mix(docs, weights=(1, 1, 3)).collect()}
+    assert found.count(2) == found.count(3) == found.count(6) == 1
+    for doc_id in (1, 4, 5, 7, 8, 9, 10):
+        assert found.count(doc_id) == repeats[doc_id] * (2 if doc_id in (7, 10) else 1)
