@@ -137,7 +137,9 @@ def train(
     place = F.pmod(F.xxhash64("_key", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     share = {k: min(1.0, rows_per_class / max(n, 1)) for k, n in ((1, toxic), (0, clean))}
     chosen = known.where(place < F.when(F.col("_label") == 1, share[1]).otherwise(share[0]))
-    texts = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("_body")).join(chosen, "_key")
+    texts = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("_body"))
+    # At most about twice rows_per_class ids, whatever the number of labels.
+    texts = texts.join(F.broadcast(chosen), "_key")
 
     def start():
         def run(part: pa.RecordBatch):
