@@ -36,15 +36,16 @@ def metric_correlation(daily: DataFrame, totals: Sequence[str] = TOTALS) -> Data
 def metric_trend_slope(daily: DataFrame, origin: dt.date, totals: Sequence[str] = TOTALS) -> DataFrame:
     """Ordinary least-squares line ``value = intercept + slope * days_since_origin`` per total.
 
-    Null slope and intercept when fewer than two distinct days have a value.
+    ``n_days`` counts the days with a value.  Null slope and intercept when fewer than two distinct
+    days have one.
     """
-    long = metrics_long(daily.select("stats_dt", *totals), ["stats_dt"]).where(F.col("value").isNotNull())
+    long = metrics_long(daily.select("stats_dt", *totals), ["stats_dt"])
     x = F.datediff("stats_dt", F.lit(origin)).cast(T.DoubleType())
     slope = F.try_divide(F.regr_sxy("value", x), F.regr_sxx("value", x))
     return (
         long.groupBy("variable")
         .agg(
-            F.count(F.lit(1)).alias("n_days"),
+            F.count("value").alias("n_days"),
             slope.alias("slope"),
             F.regr_avgy("value", x).alias("avg_y"),
             F.regr_avgx("value", x).alias("avg_x"),

@@ -87,8 +87,9 @@ def catalog_daily_increments(
     """Per (day, catalog ``key``), the summed daily counter changes of the catalogued posts.
 
     ``increments`` holds one row per (post, day) with ``<metric>_change`` columns, as made by
-    :func:`postpulse.operators.series.daily_increments`.  Each change is attached to every
-    catalog row of its post, as the account totals do, so posts outside the catalog drop out.
+    :func:`postpulse.operators.series.daily_increments`.  Each change counts once
+    per distinct ``key`` of its post, however often the catalog repeats it; posts outside the
+    catalog drop out.
     Sums cover the changes that are known (a post missing a value on either day adds nothing
     to that metric) and are null when none is; ``n_posts`` counts the distinct posts paired
     with their previous day.
@@ -96,7 +97,7 @@ def catalog_daily_increments(
     The increments leave their window hash-partitioned by post, so the join on post shuffles
     only the catalog; the final aggregate is partial on the map side.
     """
-    c = catalog.select(F.col("external_id").alias("external_object_id"), key)
+    c = catalog.select(F.col("external_id").alias("external_object_id"), key).distinct()
     joined = increments.join(c, "external_object_id", "inner")
     return joined.groupBy("stats_dt", key).agg(
         F.count_distinct("external_object_id").alias("n_posts"),

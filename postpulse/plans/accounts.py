@@ -14,6 +14,7 @@ from postpulse.operators.joins import fits_broadcast
 from postpulse.params import DEFAULT_PARAMS, ReportParams
 from postpulse.plans.daily import (
     POST_INCREMENTS_CTE,
+    increments_in_range,
     SNAPSHOT_SQL,
     TOTAL_NAMES,
     day_over_day_sql,
@@ -51,7 +52,7 @@ def _account_long(t: Tables, params: ReportParams) -> DataFrame:
 
 
 def _increments(t: Tables, params: ReportParams) -> DataFrame:
-    return series.daily_increments(snapshots.unique_daily_reading(t.post_stats, params.start, params.end))
+    return increments_in_range(t.post_stats, params)
 
 
 def one_account_totals(t: Tables, params: ReportParams) -> DataFrame:
@@ -308,7 +309,7 @@ def increments_by_sql(key: str, name: str) -> str:
 , {name} AS (
   SELECT i.stats_dt, c.{key}, count(DISTINCT i.external_object_id) AS n_posts,
 {sums}
-  FROM increments i JOIN catalog c ON c.external_id = i.external_object_id
+  FROM increments i JOIN (SELECT DISTINCT external_id, {key} FROM catalog) c ON c.external_id = i.external_object_id
   GROUP BY i.stats_dt, c.{key}
 )"""
 

@@ -4,6 +4,7 @@ Report days are processed in chunks of consecutive days.  Each chunk's rows are
 dynamic partition overwrite, which replaces exactly that chunk's day partitions, and then the
 chunk's days are recorded in a ledger.  A restart skips recorded days and redoes the rest;
 a chunk interrupted before its ledger entry is rewritten whole, so no day is duplicated.
+Ledger entries name the state of the input files, so once these change every day is redone.
 
 A day's latest reading time may be matched by readings filed under other days.  Per chunk,
 the range of the chunk's reading times is computed first (one global aggregate), and the
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from postpulse.functions import ntz_literal, report_day
 from postpulse.operators import snapshots
-from postpulse.plans.storage import Ledger, child, overwrite_days, read_days_table
+from postpulse.plans.storage import Ledger, child, input_mark, overwrite_days, read_days_table
 from postpulse.session import job_dir
 from postpulse.sources import load_tables
 
@@ -52,7 +53,9 @@ def chunk_rows(readings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     if bounds is None or bounds.lo is None:
         return None
     latest = snapshots.latest_reading_times(keyed)
-    matched = snapshots.usable_readings(readings).where(F.col(snapshots.TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi)))
+    # An ingested table's own stats_dt would clash with the day taken from ``latest``.
+    matched = snapshots.usable_readings(readings).drop("stats_dt")
+    matched = matched.where(F.col(snapshots.TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi)))
     return latest.join(matched, [snapshots.ID, snapshots.TS], "inner").select(*snapshots.SNAPSHOT_COLUMNS)
 
 
@@ -60,15 +63,20 @@ def backfill_snapshot(spark: SparkSession, readings: DataFrame, out_dir: str, ch
     """Write the full-history snapshot under ``out_dir/snapshot``, partitioned by ``stats_dt``."""
     ledger = Ledger(spark, child(out_dir, "_ledger"))
     table = child(out_dir, "snapshot")
+    mark = input_mark(readings)
     done = set(ledger.done())
-    pending = [d for d in report_days(readings) if d.isoformat() not in done]
+    days = report_days(readings)
+    pending = [d for d in days if f"{d} {mark}" not in done]
+    written = read_days_table(spark, table, SNAPSHOT_SCHEMA)
+    gone = sorted({r.stats_dt for r in written.select("stats_dt").distinct().collect()} - set(days))
+    overwrite_days(spark.createDataFrame([], SNAPSHOT_SCHEMA), table, gone)
     for i in range(0, len(pending), chunk_days):
         chunk = pending[i : i + chunk_days]
         rows = chunk_rows(readings, chunk[0], chunk[-1])
         if rows is not None:
             # Pending days may skip recorded ones; keep only the chunk's own days.
             overwrite_days(rows.where(F.col("stats_dt").isin(chunk)), table, chunk)
-        ledger.record_many([(d.isoformat(), 0) for d in chunk])
+        ledger.record_many([(f"{d} {mark}", 0) for d in chunk])
     return read_days_table(spark, table, SNAPSHOT_SCHEMA)
 
 

@@ -7,7 +7,10 @@ Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``post_stats
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import quality, reshape, series, snapshots, stats, totals
 from postpulse.params import DEFAULT_PARAMS, FIRST_WINDOW, SECOND_WINDOW, ReportParams
@@ -43,13 +46,20 @@ def unique_daily_reading(spark: SparkSession, tables_dir: str, params: ReportPar
     return snapshots.unique_daily_reading(load_tables(spark, tables_dir).post_stats, params.start, params.end)
 
 
+def increments_in_range(post_stats: DataFrame, params: ReportParams) -> DataFrame:
+    """Daily counter changes of the window's days; the day before is read too, for the first day's change."""
+    before = params.start - datetime.timedelta(days=1)
+    changes = series.daily_increments(snapshots.unique_daily_reading(post_stats, before, params.end))
+    return changes.where(F.col("stats_dt") >= F.lit(params.start))
+
+
 def post_daily_increments(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Per post and day, the change of each counter since the previous day's latest reading.
 
     Readings are cumulative counters, so daily totals of them are not daily amounts; these
     changes are.  One latest reading per post and day is taken (see ``unique_daily_reading``).
     """
-    return series.daily_increments(unique_daily_reading(spark, tables_dir, params))
+    return increments_in_range(load_tables(spark, tables_dir).post_stats, params)
 
 
 def range_dependent_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,10 +248,10 @@ FROM daily"""
     for b in TOTAL_NAMES[i + 1 :]
 )
 METRIC_TREND_SLOPE_SQL = DAILY_LONG_CTE + """
-, pts AS (SELECT variable, CAST(stats_dt - DATE '2017-12-05' AS DOUBLE) AS x, value AS y FROM daily_long WHERE value IS NOT NULL)
-SELECT variable, count(*) AS n_days,
-       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
-       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept
+, pts AS (SELECT variable, CAST(stats_dt - DATE '2017-12-05' AS DOUBLE) AS x, value AS y FROM daily_long)
+SELECT variable, count(y) AS n_days,
+       CASE WHEN regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept
 FROM pts GROUP BY variable"""
 RANGE_GROWTH_SQL = DAILY_LONG_CTE + """
 , v AS (SELECT * FROM daily_long WHERE value IS NOT NULL)
@@ -288,7 +298,7 @@ POST_INCREMENTS_CTE = """
 WITH r AS (
   SELECT *, CAST(stats_date AS DATE) AS stats_dt FROM post_stats
   WHERE external_object_id IS NOT NULL AND stats_ts IS NOT NULL
-    AND CAST(stats_date AS DATE) BETWEEN DATE '2017-12-05' AND DATE '2017-12-18'
+    AND CAST(stats_date AS DATE) BETWEEN DATE '2017-12-04' AND DATE '2017-12-18'
 ), one AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -302,5 +312,6 @@ SELECT c.external_object_id, c.stats_dt, p.stats_dt AS prev_dt,
        c.reach - p.reach AS reach_change, c.saved - p.saved AS saved_change,
        c.video_views - p.video_views AS video_views_change
 FROM one c JOIN one p ON p.external_object_id = c.external_object_id AND p.stats_dt = c.stats_dt - INTERVAL 1 DAY
+WHERE c.stats_dt >= DATE '2017-12-05'
 )"""
 POST_DAILY_INCREMENTS_SQL = POST_INCREMENTS_CTE + " SELECT * FROM increments"

@@ -56,7 +56,7 @@ def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
         F.lit(table_name).alias("table_name"),
-        F.sum("n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(key).alias("n_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("n_repeated_keys"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null_keys"),

@@ -52,10 +52,9 @@ def refresh_account_totals(store: SnapshotStore, days: list[dt.date], catalog: D
 
     Per day, catalog rows pair with that day's snapshot rows (an inner join: the day-less rows
     are kept separately).  The null-date group holds one row per display name with catalogued
-    posts that have no snapshot row on any day; its totals are null.
+    posts that have no snapshot row on any day; its totals are null.  It is written even when
+    ``days`` is empty, as before the first reading.
     """
-    if not days:
-        return
     cat = catalog.withColumnRenamed("external_id", "external_object_id")
     per_day = totals.account_daily_totals(cat.join(_days_of(store, days), "external_object_id", "inner"))
     seen = store.snapshot().select("external_object_id").distinct()

@@ -24,7 +24,7 @@ from postpulse.operators import quality, reshape, series, snapshots, totals
 from postpulse.params import DEFAULT_PARAMS, ReportParams
 from postpulse.plans.accounts import ACCOUNT_DAILY_TOTALS_SQL, ACCOUNT_TREND_SERIES_SQL, one_account_totals
 from postpulse.plans.daily import MISSING_VALUE_PROFILE_SQL, TREND_SERIES_SQL
-from postpulse.plans.storage import Ledger, child, overwrite_table
+from postpulse.plans.storage import child, input_mark, overwrite_table, Ledger
 from postpulse.session import job_dir
 from postpulse.sources import Tables, load_tables
 
@@ -115,23 +115,25 @@ def run_report_suite(
 ) -> DataFrame:
     """Write the four reports for ``params`` under ``out_dir``; return ``output_name, n_rows``.
 
-    Resumable: finished outputs are listed in ``out_dir/_ledger`` and skipped by a rerun.
+    Resumable: finished outputs are listed in ``out_dir/_ledger`` and skipped by a rerun, as long
+    as the input files stay the same; once they change, every output is written anew.
     ``readings_path`` names an ingested, day-partitioned readings table to read instead of
     the raw export (see :mod:`postpulse.plans.ingest`); only the range's partitions are read.
     """
     root = child(out_dir, f"params={params_key(params)}")
     ledger = Ledger(spark, child(root, "_ledger"))
-    done = ledger.done()
     t = load_tables(spark, tables_dir, readings_path)
+    mark = input_mark(t.post_stats, t.posts, t.accounts, t.post_types)
+    done = ledger.done()
 
     snap_path = child(root, "snapshot")
-    if "snapshot" not in done:
+    if f"snapshot {mark}" not in done:
         overwrite_table(snapshots.latest_daily_snapshot(t.post_stats, params.start, params.end), snap_path)
-        ledger.record("snapshot", spark.read.parquet(snap_path).count())
+        ledger.record(f"snapshot {mark}", spark.read.parquet(snap_path).count())
     snap = spark.read.parquet(snap_path)
 
     for name in SUITE_OUTPUTS:
-        if name in done:
+        if f"{name} {mark}" in done:
             continue
         if name == "daily_trend_report":
             result = daily_trend(snap, params)
@@ -145,10 +147,10 @@ def run_report_suite(
             result = quality.missing_value_profile(snap)
         path = child(root, name)
         overwrite_table(result, path)
-        ledger.record(name, spark.read.parquet(path).count())
+        ledger.record(f"{name} {mark}", spark.read.parquet(path).count())
     counts = ledger.done()
     return spark.createDataFrame(
-        [(name, counts[name]) for name in SUITE_OUTPUTS], "output_name string, n_rows bigint"
+        [(name, counts[f"{name} {mark}"]) for name in SUITE_OUTPUTS], "output_name string, n_rows bigint"
     )
 
 

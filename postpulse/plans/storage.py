@@ -66,6 +66,20 @@ def read_days_table(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return df.where(~F.col(PLACEHOLDER)).select(*schema.fieldNames())
 
 
+def input_mark(*tables: DataFrame) -> str:
+    """A short text that changes when a file that the tables read is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read.  Tables that read no file have no mark.
+    """
+    files = sorted({f for df in tables for f in df.inputFiles()})
+    if not files:
+        return ""
+    listed = tables[0].sparkSession.read.format("binaryFile").load(files)
+    state = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    n, mark = listed.agg(F.count("path"), F.bit_xor(state)).first()
+    return f"{n}-{mark % (1 << 64):x}"
+
+
 class Ledger:
     """Finished steps of a resumable job: one row per step with a row count."""
 
