@@ -18,8 +18,8 @@ SESSION_SETTINGS = {
 }
 
 
-# Settings fixed when the application starts: checkpoint files of merged batches are removed
-# once nothing references them, so a long-running stream does not accumulate them.
+# Settings fixed when the application starts: files of checkpointed tables are removed once nothing
+# refers to them.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
