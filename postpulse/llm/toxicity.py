@@ -84,6 +84,7 @@ def fit(
     steps: int = 150,
     rate: float = 0.1,
     decay: float = 1e-3,
+    least_z: float = 5.0,
 ) -> tuple[np.ndarray, float]:
     """Weights per bucket and the bias; ``prior`` is the share of toxic documents outside the fitted rows."""
     weights, bias = np.zeros(1 << BITS), float(np.log(prior / (1 - prior)))
@@ -95,6 +96,14 @@ def fit(
     doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     used, word = np.unique(np.concatenate(texts), return_inverse=True)
     n, y = len(rows), labels.astype(float)
+    # Only words whose share differs clearly between the classes count; the many others would add up to noise.
+    own = doc < n
+    all_uses = np.bincount(word[own], minlength=len(used)) / n
+    in_toxic = np.bincount(word[own], y[doc[own]], minlength=len(used)) / y.sum()
+    in_clean = np.bincount(word[own], 1 - y[doc[own]], minlength=len(used)) / (n - y.sum())
+    spread = np.sqrt(all_uses * (1 - all_uses) * (1 / y.sum() + 1 / (n - y.sum()))) + 1e-9
+    chosen = (np.abs(in_toxic - in_clean) > least_z * spread)[word]
+    doc, word = doc[chosen], word[chosen]
     # Both classes count the same while fitting; the bias is moved to the true share afterwards.
     balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / n
     w, b = np.zeros(len(used)), 0.0
