@@ -105,6 +105,30 @@ def daily_increments(
     return lagged.where(F.datediff("stats_dt", "prev_dt") == 1)
 
 
+def weekly_gains(
+    readings: DataFrame,
+    start: dt.date,
+    metrics: Sequence[str] = ("engagement", "impressions", "reach", "saved", "video_views"),
+    key: str = "external_object_id",
+) -> DataFrame:
+    """Rise of each cumulative counter per post and Monday-start week, also across unread days.
+
+    ``readings`` holds usable readings (see :func:`postpulse.operators.snapshots.usable_readings`).
+    ``<metric>_change`` is the last known value of the week minus the last known one before it; a post
+    first read in the week counts from its first value.  Days before ``start`` only give earlier values.
+    Each window partition holds one post's weeks.
+    """
+    week = F.when(F.col("reading_dt") >= F.lit(start), F.trunc("reading_dt", "week"))
+    known = {m: F.when(F.col(m).isNotNull(), F.struct("reading_dt", "stats_ts", m)) for m in metrics}
+    per_week = readings.groupBy(key, week.cast("date").alias("week_start")).agg(
+        *[F.max(v)[m].alias(m) for m, v in known.items()], *[F.min(v)[m].alias(f"first_{m}") for m, v in known.items()]
+    )
+    earlier = Window.partitionBy(key).orderBy(F.asc_nulls_first("week_start")).rowsBetween(Window.unboundedPreceding, -1)
+    before = {m: F.coalesce(F.last(m, ignorenulls=True).over(earlier), F.col(f"first_{m}")) for m in metrics}
+    changes = per_week.select(key, "week_start", *[(F.col(m) - v).alias(f"{m}_change") for m, v in before.items()])
+    return changes.where(F.col("week_start").isNotNull())
+
+
 def account_trend_series(long: DataFrame, label_day: dt.date) -> DataFrame:
     """Chart data for an account series in long form: one row per (name, metric, calendar day)."""
     return trend_series(long, label_day, ["display_name", "variable"])

@@ -81,13 +81,17 @@ def weekly_totals(
     )
 
 
-def catalog_daily_increments(
-    increments: DataFrame, catalog: DataFrame, key: str, metrics: Sequence[str] = COUNTERS
+def catalog_increments(
+    increments: DataFrame,
+    catalog: DataFrame,
+    key: str,
+    metrics: Sequence[str] = COUNTERS,
+    period: str = "stats_dt",
 ) -> DataFrame:
-    """Per (day, catalog ``key``), the summed daily counter changes of the catalogued posts.
+    """Per (``period``, catalog ``key``), the summed counter changes of the catalogued posts.
 
-    ``increments`` holds one row per (post, day) with ``<metric>_change`` columns, as made by
-    :func:`postpulse.operators.series.daily_increments`.  Each change counts once
+    ``increments`` holds one row per (post, period) with ``<metric>_change`` columns, as made by
+    :func:`postpulse.operators.series.daily_increments` or ``weekly_gains``.  Each change counts once
     per distinct ``key`` of its post, however often the catalog repeats it; posts outside the
     catalog drop out.
     Sums cover the changes that are known (a post missing a value on either day adds nothing
@@ -99,7 +103,7 @@ def catalog_daily_increments(
     """
     c = catalog.select(F.col("external_id").alias("external_object_id"), key).distinct()
     joined = increments.join(c, "external_object_id", "inner")
-    return joined.groupBy("stats_dt", key).agg(
+    return joined.groupBy(period, key).agg(
         F.count_distinct("external_object_id").alias("n_posts"),
         *[F.sum(f"{m}_change").alias(f"{m}_change") for m in metrics],
     )
@@ -107,9 +111,9 @@ def catalog_daily_increments(
 
 def account_daily_increments(increments: DataFrame, catalog: DataFrame, metrics: Sequence[str] = COUNTERS) -> DataFrame:
     """Per (day, account display name), the summed daily counter changes of its catalogued posts."""
-    return catalog_daily_increments(increments, catalog, "display_name", metrics)
+    return catalog_increments(increments, catalog, "display_name", metrics)
 
 
 def post_type_daily_increments(increments: DataFrame, catalog: DataFrame, metrics: Sequence[str] = COUNTERS) -> DataFrame:
     """Per (day, content type name), the summed daily counter changes of its catalogued posts."""
-    return catalog_daily_increments(increments, catalog, "name", metrics)
+    return catalog_increments(increments, catalog, "name", metrics)

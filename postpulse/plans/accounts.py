@@ -177,11 +177,15 @@ def top_accounts_weekly_gains(
     """The five display names that gained the most engagement, impressions and reach per week.
 
     ``top_accounts_weekly`` ranks weekly sums of cumulative counters, which favour accounts
-    with many old posts; this ranks what the accounts' posts gained during the week: the
-    Monday-start weekly sums of ``account_daily_increments`` (missing changes add nothing).
+    with many old posts; this ranks what the accounts' posts gained from the last reading before
+    the Monday-start week to the last one in it, so days without a reading lose nothing.  All
+    readings up to the window's end are read, because a post may not have been read for long.
     Ties at the edge are all kept.
     """
-    weekly = totals.weekly_totals(account_daily_increments(spark, tables_dir, params), totals=GAINS, skip_nulls=True)
+    t = load_tables(spark, tables_dir)
+    metrics = [g.removesuffix("_change") for g in GAINS]
+    gains = series.weekly_gains(snapshots.usable_readings(t.post_stats, None, params.end), params.start, metrics)
+    weekly = totals.catalog_increments(gains, _catalog(t, params), "display_name", metrics, period="week_start")
     return stats.top_accounts_weekly(weekly, totals=GAINS)
 
 
@@ -319,11 +323,22 @@ ACCOUNT_DAILY_INCREMENTS_SQL = ACCOUNT_INCREMENTS_CTE + " SELECT * FROM account_
 POST_TYPE_DAILY_INCREMENTS_SQL = (
     POST_INCREMENTS_CTE + CATALOG_CTE + increments_by_sql("name", "type_increments") + " SELECT * FROM type_increments"
 )
-TOP_ACCOUNTS_WEEKLY_GAINS_SQL = ACCOUNT_INCREMENTS_CTE + """
-, weekly_gains AS (
-  SELECT CAST(date_trunc('week', stats_dt) AS DATE) AS week_start, display_name,
-""" + ",\n".join(f"         sum({g}) AS {g}" for g in GAINS) + """
-  FROM account_increments GROUP BY 1, 2
+TOP_ACCOUNTS_WEEKLY_GAINS_SQL = "WITH dummy AS (SELECT 1)" + CATALOG_CTE + """
+, names AS (SELECT DISTINCT external_id, display_name FROM catalog)
+, known AS (
+  SELECT external_object_id, CAST(stats_date AS DATE) AS day, stats_ts, variable, value
+  FROM (UNPIVOT post_stats ON engagement, impressions, reach INTO NAME variable VALUE value)
+  WHERE external_object_id IS NOT NULL AND stats_ts IS NOT NULL AND stats_date < DATE '2017-12-19'
+), steps AS (
+  SELECT *, value - lag(value) OVER (
+    PARTITION BY external_object_id, variable ORDER BY day, stats_ts, value) AS change
+  FROM known
+), weekly_gains AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, display_name,
+""" + ",\n".join(
+    f"         sum(coalesce(change, 0)) FILTER (variable = '{g.removesuffix('_change')}') AS {g}" for g in GAINS
+) + """
+  FROM steps JOIN names ON external_id = external_object_id WHERE day >= DATE '2017-12-05' GROUP BY 1, 2
 ), gains_long AS (""" + " UNION ALL ".join(
     f"SELECT week_start, display_name, '{g}' AS variable, {g} AS value FROM weekly_gains" for g in GAINS
 ) + """)

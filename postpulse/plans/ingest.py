@@ -42,7 +42,8 @@ def ingest_post_stats(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write ``readings`` (partitioned by ``stats_dt``) and ``quarantine``; return the readings."""
     root = out_dir or job_dir(spark, "ingest_post_stats", tables_dir)
     accepted, quarantined = split_readings(load_tables(spark, tables_dir).post_stats)
-    overwrite_table(accepted, child(root, "readings"), partition_by=["stats_dt"])
+    # Rows of a day are brought together, so that not every task writes a file for every day.
+    overwrite_table(accepted.hint("rebalance", "stats_dt"), child(root, "readings"), partition_by=["stats_dt"])
     overwrite_table(quarantined, child(root, "quarantine"))
     return read_readings(spark, child(root, "readings"))
 

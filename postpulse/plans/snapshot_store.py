@@ -5,8 +5,8 @@ The store holds two day-partitioned tables under one folder:
 * ``history``: every usable reading of the range, partitioned by the day of its reading time
   (``ts_dt``) and by the batch that delivered it.  Rewriting a batch's partitions makes
   re-applying a batch a no-op.
-* ``snapshot``: the latest daily snapshot, partitioned by report day (``stats_dt``), with the
-  reading time of each row.
+* ``snapshot``: the latest daily snapshot, partitioned by report day (``stats_dt``) and by a hash
+  of the post (``slice``), with the reading time of each row.
 
 Applying a batch touches the (post, day) keys whose latest time may change:
 
@@ -16,10 +16,12 @@ Applying a batch touches the (post, day) keys whose latest time may change:
    (a tie that now gains a reading).
 
 For each touched key, the rows are rebuilt from ``history`` by (post, latest time); the join
-carries ``ts_dt``, so only the history partitions of those times are read.  Only the touched
-day partitions of ``snapshot`` are rewritten, from a staging table written first, so the
-rewrite never reads the files it replaces.  The result after any sequence of batches, in any order, equals
-the snapshot computed over all readings applied so far.
+carries ``ts_dt``, so only the history partitions of those times are read.  Only the slices of
+days that hold touched keys are rewritten, from a staging table written first, so the rewrite
+never reads the files it replaces.  The staged days are noted in ``pending`` until they are in
+place; a job that dies between deleting and writing a slice finishes that step when the next
+batch comes.  The result after any sequence of batches, in any order, equals the snapshot
+computed over all readings applied so far.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import types as T
 
 from postpulse.functions import ntz_literal, report_day
 from postpulse.operators import snapshots
-from postpulse.plans.storage import child, overwrite_days, overwrite_table, read_days_table, read_table_or_empty
+from postpulse.plans.storage import child, overwrite_table, read_days_table, read_table_or_empty
 from postpulse.session import shared_dir
 
 ID, TS = snapshots.ID, snapshots.TS
@@ -56,21 +58,29 @@ STORED_SCHEMA = T.StructType(
         T.StructField(TS, T.TimestampNTZType()),
         T.StructField("reading_dt", T.DateType()),
         T.StructField("stats_dt", T.DateType()),
+        T.StructField("slice", T.IntegerType()),
     ]
 )
 
+PENDING_SCHEMA = T.StructType([T.StructField("stats_dt", T.DateType())])
+
 
 class SnapshotStore:
-    """The latest daily snapshot of ``start..end``, stored under ``root``."""
+    """The latest daily snapshot of ``start..end``, stored under ``root``.
+
+    Each day is stored in ``slices`` slices; a store keeps the number it was begun with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, start: dt.date, end: dt.date):
+    def __init__(self, spark: SparkSession, root: str, start: dt.date, end: dt.date, slices: int = 8):
         self.spark = spark
         self.root = root
         self.start = start
         self.end = end
+        self.slices = slices
         self.history_path = child(root, "history")
         self.snapshot_path = child(root, "snapshot")
         self.staging_path = child(root, "staging")
+        self.pending_path = child(root, "pending")
 
     # Reading ---------------------------------------------------------------------------
     def stored(self) -> DataFrame:
@@ -85,11 +95,37 @@ class SnapshotStore:
         return read_table_or_empty(self.spark, self.history_path, HISTORY_SCHEMA)
 
     # Writing ---------------------------------------------------------------------------
+    def note_pending(self, days: list[dt.date]) -> None:
+        overwrite_table(self.spark.createDataFrame([(d,) for d in days], PENDING_SCHEMA).coalesce(1), self.pending_path)
+
+    def put_in_place(self) -> None:
+        """Replace the stored slices that the staging table holds; doing it twice changes nothing."""
+        staged = self.spark.read.schema(STORED_SCHEMA).parquet(self.staging_path)
+        (
+            staged.hint("rebalance", "stats_dt", "slice")
+            .sortWithinPartitions("stats_dt", "slice", TS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("stats_dt", "slice")
+            .parquet(self.snapshot_path)
+        )
+        self.note_pending([])
+
+    def finish_pending(self) -> list[dt.date]:
+        """Put in place what an interrupted run had staged; return its days."""
+        # At most one row for each day of the range.
+        days = [r.stats_dt for r in read_table_or_empty(self.spark, self.pending_path, PENDING_SCHEMA).collect()]
+        if days:
+            self.put_in_place()
+        return days
+
     def apply(self, batch: DataFrame, batch_key: str) -> list[dt.date]:
         """Merge one batch of raw readings; return the report days whose rows were replaced.
 
         ``batch_key`` names the batch; applying the same key again replaces its readings.
+        Days that an interrupted run had left unfinished are returned too.
         """
+        finished = self.finish_pending()
         usable = (
             snapshots.usable_readings(batch, self.start, self.end)
             .withColumn("ts_dt", report_day(TS))
@@ -106,7 +142,7 @@ class SnapshotStore:
         # The batch's reading-time range (one small row); ties can only sit at those times.
         bounds = fresh.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).first()
         if bounds is None or bounds.lo is None:
-            return []
+            return sorted(finished)
         stored = self.stored()
 
         batch_latest = fresh.groupBy(ID, F.col("reading_dt").alias("stats_dt")).agg(F.max(TS).alias("new_ts"))
@@ -131,23 +167,25 @@ class SnapshotStore:
             .join(batch_times, [ID, TS], "left_semi")
             .join(advanced, [ID, "stats_dt"], "left_anti")
         )
-        touched = advanced.unionByName(tied).withColumn("ts_dt", report_day(TS))
+        of_post = F.pmod(F.xxhash64(ID), F.lit(self.slices)).cast("int")
+        touched = advanced.unionByName(tied).withColumns({"ts_dt": report_day(TS), "slice": of_post})
         rebuilt = touched.join(self.history().drop("batch"), [ID, TS, "ts_dt"], "inner").select(
             *STORED_SCHEMA.fieldNames()
         )
-        kept = stored.join(touched.select("stats_dt").distinct(), "stats_dt", "left_semi").join(
+        touched_slices = touched.select("stats_dt", "slice").distinct()
+        kept = stored.join(touched_slices, ["stats_dt", "slice"], "left_semi").join(
             touched.select(ID, "stats_dt"), [ID, "stats_dt"], "left_anti"
         )
-        # Materialise the new content of the touched days in the store's staging table before
-        # their partitions are replaced; the rewrite then reads only the staged rows.
+        # Materialise the new content of the touched slices in the store's staging table before
+        # they are replaced; the rewrite then reads only the staged rows.
         overwrite_table(kept.unionByName(rebuilt).select(*STORED_SCHEMA.fieldNames()), self.staging_path)
         content = self.spark.read.schema(STORED_SCHEMA).parquet(self.staging_path)
         # The touched days: bounded by the number of days in the range.
         days = sorted(r.stats_dt for r in content.select("stats_dt").distinct().collect())
-        if not days:
-            return []
-        overwrite_days(content.sortWithinPartitions("stats_dt", TS), self.snapshot_path, days)
-        return days
+        if days:
+            self.note_pending(days)
+            self.put_in_place()
+        return sorted({*finished, *days})
 
 
 def store_root(spark: SparkSession, name: str) -> str:

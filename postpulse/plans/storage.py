@@ -2,9 +2,8 @@
 
 * :func:`overwrite_table` replaces a whole table (a rerun gives the same table, not a doubled one).
 * :func:`overwrite_days` replaces only the day partitions it is given.  Spark's dynamic
-  partition overwrite only replaces partitions that receive rows, so each rewritten day also
-  gets one placeholder row; :func:`read_days_table` hides those rows.  A day whose result
-  became empty is therefore really emptied.
+  partition overwrite only replaces partitions that receive rows, so the rows of each day are
+  counted during the write, and the files of a day without any are replaced by an empty one.
 * :class:`Ledger` records finished steps of a resumable job in a small Parquet table.
 """
 
@@ -15,11 +14,12 @@ import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PLACEHOLDER = "is_placeholder"
+# Folder name that Spark gives to the partition of null keys.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,30 +40,30 @@ def overwrite_days(
     df: DataFrame, path: str, days: Iterable[dt.date | None], day_column: str = "stats_dt"
 ) -> None:
     """Replace the partitions of ``days`` (null allowed) with the rows of ``df`` for those days."""
-    spark = df.sparkSession
     days = list(days)
     if not days:
         return
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-    placeholders = spark.createDataFrame(
-        [tuple(d if f.name == day_column else None for f in schema.fields) for d in days], schema
-    ).withColumn(PLACEHOLDER, F.lit(True))
-    rows = df.withColumn(PLACEHOLDER, F.lit(False))
-    placeholders = placeholders.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns], PLACEHOLDER)
+    written = Observation()
+    counts = [
+        F.count_if(F.col(day_column).eqNullSafe(F.lit(day).cast("date"))).alias(f"n{i}") for i, day in enumerate(days)
+    ]
     (
-        rows.unionByName(placeholders)
+        df.observe(written, *counts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .parquet(path)
     )
+    n_rows = written.get
+    nothing = df.drop(day_column).limit(0)
+    for i, day in enumerate(days):
+        if not n_rows[f"n{i}"]:
+            overwrite_table(nothing, child(path, f"{day_column}={day or NULL_PARTITION}"))
 
 
 def read_days_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a table written by :func:`overwrite_days`, without placeholders, in ``schema`` order."""
-    stored = T.StructType(list(schema.fields) + [T.StructField(PLACEHOLDER, T.BooleanType())])
-    df = read_table_or_empty(spark, path, stored)
-    return df.where(~F.col(PLACEHOLDER)).select(*schema.fieldNames())
+    """Rows of a table written by :func:`overwrite_days`, in ``schema`` order."""
+    return read_table_or_empty(spark, path, schema).select(*schema.fieldNames())
 
 
 def input_mark(*tables: DataFrame) -> str:

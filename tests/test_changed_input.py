@@ -5,12 +5,13 @@ All readings here are made up for the tests; the expected rows are worked out by
 
 import datetime as dt
 import posixpath
+import shutil
 
 import pytest
 
 from postpulse.operators import stats
 from postpulse.params import ReportParams
-from postpulse.plans import accounts, backfill, daily, ingest, refresh, reports
+from postpulse.plans import accounts, backfill, daily, ingest, refresh, reports, storage
 from postpulse.plans.snapshot_store import SnapshotStore
 from postpulse.sources.schemas import POST_STATS_SCHEMA
 
@@ -97,3 +98,56 @@ def test_account_totals_before_the_first_reading(spark, scratch):
     refresh.refresh_account_totals(store, days, catalog, path)
     got = sorted((r.stats_dt, r.display_name, r.total_reach) for r in refresh.read_account_totals(spark, path).collect())
     assert got == [(None, "M", None), (None, "N", None)]
+
+
+def test_weekly_gains_count_rises_across_unread_days(spark, tables):
+    # Mondays are 4 and 11 December.  Post a is not read from the 6th to the 11th; post b is new on the 12th.
+    folder = tables([reading("a", -9, 10), reading("a", 0, 13), reading("a", 7, 20), reading("b", 7, 5), reading("b", 8, 9)])
+    got = accounts.top_accounts_weekly_gains(spark, folder, PARAMS).where("variable = 'reach_change'").collect()
+    assert {(r.week_start.day, r.display_name): r.value for r in got} == {(4, "N"): 3, (11, "N"): 7 + 4}
+
+
+def stored(store):
+    return sorted((r.external_object_id, r.stats_dt.day, r.reach) for r in store.snapshot().collect())
+
+
+def test_store_finishes_a_replacement_that_a_crash_cut_off(spark, scratch, monkeypatch):
+    root = posixpath.join(scratch, "store")
+    store = SnapshotStore(spark, root, PARAMS.start, PARAMS.end, slices=1)
+    store.apply(spark.createDataFrame([reading("a", 0, 1), reading("b", 0, 2)], POST_STATS_SCHEMA), "first")
+
+    def crash(self):
+        shutil.rmtree(posixpath.join(self.snapshot_path, "stats_dt=2017-12-05"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(SnapshotStore, "put_in_place", crash)
+        with pytest.raises(RuntimeError):
+            store.apply(spark.createDataFrame([reading("c", 0, 3)], POST_STATS_SCHEMA), "second")
+    assert stored(store) == []
+    # Even if another batch comes next, the unfinished day is put in place and reported.
+    days = SnapshotStore(spark, root, PARAMS.start, PARAMS.end, slices=1).apply(
+        spark.createDataFrame([reading("a", 1, 4)], POST_STATS_SCHEMA), "third"
+    )
+    assert days == [dt.date(2017, 12, 5), dt.date(2017, 12, 6)]
+    assert stored(store) == [("a", 5, 1), ("a", 6, 4), ("b", 5, 2), ("c", 5, 3)]
+    assert spark.read.parquet(store.snapshot_path).count() == 4
+
+
+def test_a_late_reading_rewrites_only_its_slice(spark, scratch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end)
+    store.apply(spark.createDataFrame([reading(f"p{i}", 0, i) for i in range(40)], POST_STATS_SCHEMA), "first")
+    before = set(store.stored().inputFiles())
+    late = ("p7", DAY, DAY + dt.timedelta(days=3), 70, 70, 70, 70, None)
+    store.apply(spark.createDataFrame([late], POST_STATS_SCHEMA), "late")
+    assert len(before - set(store.stored().inputFiles())) == 1
+    assert stored(store) == sorted((f"p{i}", 5, 70 if i == 7 else i) for i in range(40))
+
+
+def test_an_emptied_day_leaves_no_rows(spark, scratch):
+    path = posixpath.join(scratch, "days")
+    days = [dt.date(2017, 12, 5), dt.date(2017, 12, 6), None]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "n int, stats_dt date")
+    storage.overwrite_days(df, path, days)
+    storage.overwrite_days(df.where("n = 1"), path, days)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, days[1])]
