@@ -96,7 +96,8 @@ class SnapshotStore:
 
     # Writing ---------------------------------------------------------------------------
     def note_pending(self, days: list[dt.date]) -> None:
-        overwrite_table(self.spark.createDataFrame([(d,) for d in days], PENDING_SCHEMA).coalesce(1), self.pending_path)
+        noted = F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("stats_dt")
+        overwrite_table(self.spark.range(0, 1, 1, 1).select(noted), self.pending_path)
 
     def put_in_place(self) -> None:
         """Replace the stored slices that the staging table holds; doing it twice changes nothing."""

@@ -40,6 +40,15 @@ POST_TYPES_SCHEMA = T.StructType(
     ]
 )
 
+ACCOUNT_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("stats_date", T.TimestampNTZType()),
+        T.StructField("stats_ts", T.TimestampNTZType()),
+        T.StructField("followers", T.LongType()),
+    ]
+)
+
 # The ingested readings table: the raw reading columns plus the report day it is partitioned by.
 READINGS_SCHEMA = T.StructType(POST_STATS_SCHEMA.fields + [T.StructField("stats_dt", T.DateType())])
 
