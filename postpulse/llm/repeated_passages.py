@@ -12,6 +12,12 @@ Positions are put into buckets by their first bytes.  The buckets are then refin
 position as many bytes further on, which doubles the number of bytes that agree; the refined buckets are
 used for the next step.  Positions alone in their bucket are left out from then on.
 
+A passage that a great many documents share would send all strings around it to one task.  A small
+sample of the documents therefore finds common pieces first.  Strings are sent by the least hash among
+their other pieces.  Those made of common pieces alone are known to be repeated if the sample holds them
+often, and go by their own hash if not.  The sample only decides where strings are compared; the result is
+the same whatever it holds.
+
 Null and empty texts, and texts shorter than ``length``, lose nothing.  Repeated long texts lose
 everything.  The rows of ``docs`` must come in the same order when read twice, as they do from files.
 """
@@ -34,6 +40,14 @@ PIECE = 32
 #: Bytes of text that one task refines, about, and positions that it refines at a time.
 PART_BYTES, AT_ONCE = 12 << 20, 1 << 19
 
+#: Pieces that occur more often than ``COMMON`` times, by a sample of one in ``SAMPLED`` documents, are common.
+#: In very large corpora the bound rises so that at most 2 ** 24 pieces are.
+COMMON, SAMPLED = 1 << 15, 1 << 10
+
+_NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
+_NONE = np.zeros(0, np.uint64)
+
+_SPAN = np.dtype([("row", "<u8"), ("first", "<u4"), ("last", "<u4")])
 _RUN = np.dtype([("key", "<u4"), ("size", "<u2"), ("start", "<u4"), ("row", "<u8")])
 
 RESULT = "struct<n_bytes:bigint, n_removed:bigint, n_spans:bigint, kept_sha256:string, kept:binary>"
@@ -55,30 +69,96 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def string_runs(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fitting(at: np.ndarray, n: int, length: int) -> np.ndarray:
+    """For each of ``n`` positions, whether a string of ``length`` bytes from there stays in its text."""
+    change = np.zeros(n + 1, dtype=np.int64)
+    long = np.diff(at) >= length
+    np.add.at(change, at[:-1][long], 1)
+    np.add.at(change, (at[1:] - length + 1)[long], -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Indexes of the values that are among ``chosen``, which is sorted."""
+    if not len(chosen):
+        return np.zeros(0, np.int64)
+    # The upper bits rule out nearly all values before the search.
+    possible = np.zeros(1 << 16, dtype=bool)
+    possible[chosen >> np.uint64(48)] = True
+    where = np.flatnonzero(possible[values >> np.uint64(48)])
+    place = np.minimum(np.searchsorted(chosen, values[where]), len(chosen) - 1)
+    return where[chosen[place] == values[where]]
+
+
+def common_strings(docs: DataFrame, text: str, length: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the pieces, and of the strings of ``length`` bytes, that are common in a sample."""
+    sizes = (min(PIECE, length), length)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "_text", SLICE_BYTES):
+            data, at = text_bytes(part.column(0))
+            hasher = SpanHasher(data)
+            for whole, size in enumerate(sizes):
+                starts = np.flatnonzero(_fitting(at, len(data), size))
+                found, n = np.unique(hasher.spans(starts, starts + size), return_counts=True)
+                columns = [pa.array(np.full(len(n), whole, np.int32)), pa.array(found.view(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["whole", "string", "n"])
+
+    # Two occurrences in the sample already prove that a string is repeated.
+    least = max(2, max(COMMON, total >> 24) // SAMPLED)
+    sample = docs.select(F.col(text).alias("_text")).sample(1 / SAMPLED, seed=1)
+    counted = sample.mapInArrow(count, "whole int, string bigint, n bigint").groupBy("whole", "string").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= least).select("whole", "string").toArrow()
+    whole, string = found["whole"].to_numpy(), found["string"].to_numpy().astype(np.int64).view(np.uint64)
+    return np.sort(string[whole == 0]), np.sort(string[whole == 1])
+
+
+def string_runs(
+    data: np.ndarray, at: np.ndarray, length: int, common: np.ndarray = _NONE, known: np.ndarray = _NONE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First and last start of each run of neighbouring strings that share their key, and the keys.
 
-    ``at`` holds the bounds of the texts in ``data``.
+    ``at`` holds the bounds of the texts in ``data``.  ``common`` pieces make no key.  The last array holds
+    the starts of ``known`` strings, which are in no run.
     """
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none.astype(np.uint64)
+        return none, none, none.astype(np.uint64), none
     piece = min(PIECE, length)
     starts = np.arange(len(data) - piece + 1)
-    least = _sliding_least(SpanHasher(data).spans(starts, starts + piece), length - piece + 1)
-    valid = np.zeros(len(least) + 1, dtype=np.int64)
-    sizes = np.diff(at)
-    long = sizes >= length
-    np.add.at(valid, at[:-1][long], 1)
-    np.add.at(valid, (at[1:] - length + 1)[long], -1)
-    inside = np.cumsum(valid)[:-1] > 0
+    hasher = SpanHasher(data)
+    pieces = hasher.spans(starts, starts + piece)
+    pieces[_among(pieces, common)] = _NEVER
+    least = _sliding_least(pieces, length - piece + 1)
+    inside = _fitting(at, len(data), length)[: len(least)]
+    keyless = np.flatnonzero(inside & (least == _NEVER))
+    least[keyless] = hasher.spans(keyless, keyless + length)
+    repeated = keyless[_among(least[keyless], known)]
+    inside[repeated] = False
     new = inside.copy()
     new[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
-    new[at[:-1][long]] = True
+    begins = at[:-1][np.diff(at) >= length]
+    new[begins] = inside[begins]
     last = inside.copy()
     last[:-1] &= new[1:] | ~inside[1:]
     first = np.flatnonzero(new)
-    return first, np.flatnonzero(last), least[first]
+    return first, np.flatnonzero(last), least[first], repeated
+
+
+def _may_repeat_itself(data: np.ndarray, start: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
+    """Whether a run may hold one string twice; never false for one that does."""
+    more = size - length
+    out = more > 0
+    if length < 3 * PIECE:
+        return out
+    # Strings that start less than a piece apart and are equal make the bytes that all strings share periodic.
+    near = np.flatnonzero(out & (more < PIECE))
+    shared = data[(start[near] + more[near])[:, None] + np.arange(PIECE + 8)]
+    periodic = np.zeros(len(near), dtype=bool)
+    for period in range(1, PIECE):
+        periodic |= (shared[:, :8] == shared[:, period : period + 8]).all(axis=1)
+    out[near] = periodic
+    return out
 
 
 def repeated_starts(text: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -117,12 +197,25 @@ def repeated_spans(docs: DataFrame, text: str, row: str, length: int) -> DataFra
     """``row, first, last``: bytes of each row's text that repeated strings cover; spans may touch or overlap."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES + 1)
+    common, known = common_strings(docs, text, length, total)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
         for part in slices(batches, "_text", SLICE_BYTES):
             data, at = text_bytes(part.column(1))
-            first, last, keys = string_runs(data, at, length)
+            rows = part.column(0).to_numpy()
+            first, last, keys, repeated = string_runs(data, at, length, common, known)
+            if len(repeated):
+                doc = np.searchsorted(at, repeated, side="right") - 1
+                begin = np.flatnonzero((np.diff(repeated, prepend=-2) != 1) | (np.diff(doc, prepend=-1) != 0))
+                end = np.append(begin[1:], len(repeated)) - 1
+                spans = np.zeros(len(begin), dtype=_SPAN)
+                spans["row"], spans["first"] = rows[doc[begin]], repeated[begin] - at[doc[begin]]
+                spans["last"] = repeated[end] - at[doc[begin]] + length
+                # A payload of no runs holds finished spans, for any task to pass on.
+                payload = np.array([0, spans.nbytes], "<u8").tobytes() + codec.compress(spans.tobytes(), asbytes=True)
+                to = pa.array([int(spans["row"][0]) % parts], pa.int32())
+                yield pa.RecordBatch.from_arrays([to, pa.array([payload], pa.binary())], ["part", "payload"])
             if not len(first):
                 continue
             to = (keys % np.uint64(parts)).astype(np.int64)
@@ -131,7 +224,7 @@ def repeated_spans(docs: DataFrame, text: str, row: str, length: int) -> DataFra
             doc = np.searchsorted(at, first, side="right") - 1
             runs = np.zeros(len(first), dtype=_RUN)
             runs["key"], runs["size"] = keys >> np.uint64(32), last - first + length
-            runs["start"], runs["row"] = first - at[doc], part.column(0).to_numpy()[doc]
+            runs["start"], runs["row"] = first - at[doc], rows[doc]
             cuts = np.flatnonzero(np.diff(to, prepend=-1, append=-1))
             payload = []
             for a, b in zip(cuts, cuts[1:]):
@@ -151,6 +244,12 @@ def repeated_spans(docs: DataFrame, text: str, row: str, length: int) -> DataFra
                 raw = memoryview(value.as_buffer())
                 n, size = np.frombuffer(raw[:16], "<u8").tolist()
                 plain = codec.decompress(raw[16:], size, asbytes=True)
+                if not n:
+                    spans = np.frombuffer(plain, _SPAN)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(spans[c].astype(np.int64)) for c in ("row", "first", "last")], ["row", "first", "last"]
+                    )
+                    continue
                 runs.append(np.frombuffer(plain, _RUN, n))
                 texts.append(np.frombuffer(plain, np.uint8, offset=n * _RUN.itemsize))
         if not runs:
@@ -163,7 +262,8 @@ def repeated_spans(docs: DataFrame, text: str, row: str, length: int) -> DataFra
         key = run["key"][order]
         cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
         # A run whose key no other run has holds no repeated string, unless it repeats one itself.
-        alone = np.repeat(np.diff(cuts) == 1, np.diff(cuts)) & (size[order] < length + PIECE)
+        alone = np.repeat(np.diff(cuts) == 1, np.diff(cuts))
+        alone[alone] = ~_may_repeat_itself(data, start[order[alone]], size[order[alone]], length)
         order, key = order[~alone], key[~alone]
         new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
         # Whole keys are refined together, as many as make up AT_ONCE positions.

@@ -22,9 +22,14 @@ def brute_force(texts, length):
     return out
 
 
-@pytest.mark.parametrize(("length", "at_once"), [(40, 1 << 21), (200, 4000), (33, 500)])
-def test_repeats_match_brute_force(spark, odd_docs, monkeypatch, length, at_once):
+@pytest.mark.parametrize(
+    ("length", "at_once", "common"), [(40, 1 << 21, 1 << 15), (200, 4000, 1 << 15), (33, 500, 1 << 15), (200, 4000, 4), (40, 500, 9)]
+)
+def test_repeats_match_brute_force(spark, odd_docs, monkeypatch, length, at_once, common):
     monkeypatch.setattr(rp, "AT_ONCE", at_once)
+    if common < 1 << 15:
+        monkeypatch.setattr(rp, "COMMON", common)
+        monkeypatch.setattr(rp, "SAMPLED", 1)
     rng = random.Random(length)
     base = "".join(rng.choices("abcd é", k=6000))
     texts = []
@@ -35,6 +40,8 @@ def test_repeats_match_brute_force(spark, odd_docs, monkeypatch, length, at_once
             parts += [base[a : a + rng.randint(0, 500)], "".join(rng.choices("abcdé", k=rng.randint(0, 60)))]
         texts.append("".join(parts))
     texts += [texts[0], "x" * (length + 60), "y" * length, "y" * (length - 1), "ab" * length]
+    # Texts that repeat only themselves, a few bytes on.
+    texts += ["z" * (length + 5), "pqrstuv" * (length // 7 + 3)]
     docs = odd_docs.select("doc_id", "text", "lang").union(
         spark.createDataFrame([(100 + i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
     )
