@@ -48,7 +48,7 @@ _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 _NONE = np.zeros(0, np.uint64)
 
 _SPAN = np.dtype([("row", "<u8"), ("first", "<u4"), ("last", "<u4")])
-_RUN = np.dtype([("key", "<u4"), ("size", "<u2"), ("start", "<u4"), ("row", "<u8")])
+_RUN = np.dtype([("key", "<u4"), ("size", "<u4"), ("start", "<u4"), ("row", "<u8")])
 
 RESULT = "struct<n_bytes:bigint, n_removed:bigint, n_spans:bigint, kept_sha256:string, kept:binary>"
 
@@ -125,9 +125,8 @@ def string_runs(
     if len(data) < length:
         return none, none, none.astype(np.uint64), none
     piece = min(PIECE, length)
-    starts = np.arange(len(data) - piece + 1)
     hasher = SpanHasher(data)
-    pieces = hasher.spans(starts, starts + piece)
+    pieces = hasher.windows(piece)
     pieces[_among(pieces, common)] = _NEVER
     least = _sliding_least(pieces, length - piece + 1)
     inside = _fitting(at, len(data), length)[: len(least)]

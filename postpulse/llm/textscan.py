@@ -65,6 +65,13 @@ class SpanHasher:
         raw = (self.sums[ends] - self.sums[starts]) * self._down[starts]
         return mix(raw + (ends - starts).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """The hashes of the spans of ``size`` bytes from every position, without arrays of their bounds."""
+        raw = self.sums[size:] - self.sums[: len(self.sums) - size]
+        raw *= self._down[: len(raw)]
+        raw += np.uint64(size)
+        return mix(raw)
+
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a column as one byte array, and the offsets between them; null counts as empty."""

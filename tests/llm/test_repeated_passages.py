@@ -53,5 +53,12 @@ def test_repeats_match_brute_force(spark, odd_docs, monkeypatch, length, at_once
         assert (found.n_bytes, found.n_removed, found.n_spans, found.kept_sha256) == expected[doc], doc
 
 
+def test_long_periodic_texts_go_as_a_whole(spark):
+    texts = ["x" * 70_000, "A line over and over.\n" * 4_000, "".join(map(str, range(20_000)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.repeats.n_bytes, r.repeats.n_removed) for r in rp.remove_repeats(docs).collect()}
+    assert got == {0: (70_000, 70_000), 1: (88_000, 88_000), 2: (len(texts[2]), 0)}
+
+
 def test_no_documents(odd_docs):
     assert rp.remove_repeats(odd_docs.limit(0)).count() == 0
