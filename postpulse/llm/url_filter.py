@@ -12,9 +12,11 @@ Repeated pages get equal verdicts.  Without any URL that a rule decides, the ver
 from __future__ import annotations
 
 import math
+import posixpath
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import uuid
+from collections import ChainMap, Counter
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrow import with_text_column
 from postpulse.llm.frequent import most_frequent
+from postpulse.session import shared_dir
 
 ALLOW, BLOCK = "allow", "block"
 
-#: Words that the segmenter knows, and tokens that the classifier knows, at most: the most frequent ones.
+#: Words, and tokens, that are broadcast at most: the most frequent ones.  All others are joined.
 VOCABULARY = 50_000
 
 LONGEST_WORD = 20
@@ -50,8 +53,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def page_words(pages: DataFrame, html: str = "html", vocabulary: int = VOCABULARY) -> dict[str, int]:
-    """The most frequent words of all pages' texts, without markup, and their counts."""
+def page_words(pages: DataFrame, html: str = "html") -> DataFrame:
+    """``word, n``: the words of all pages' texts, without markup, and their counts."""
     markup = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>").sub
     word = re.compile(f"[a-z]{{1,{LONGEST_WORD}}}").fullmatch
 
@@ -66,31 +69,37 @@ def page_words(pages: DataFrame, html: str = "html", vocabulary: int = VOCABULAR
             )
 
     counted = pages.select(F.col(html).cast("string")).mapInArrow(count, "word string, n bigint")
-    return {r.word: r.n for r in most_frequent(counted.groupBy("word").agg(F.sum("n").alias("n")), "n", vocabulary)}
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Segmenter:
-    """Splits run-together words: the split whose words are likeliest, each taken on its own."""
+    """Splits run-together words: the split whose words are likeliest, each taken on its own.
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
-        self.cost = {w: math.log(total / n) for w, n in counts.items()}
-        self.unknown = math.log(total)
+    ``total`` is the count of all words, if ``counts`` does not hold them all.  The others that a text
+    holds are then given with it.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        self.total = (sum(counts.values()) if total is None else total) + 1
+        self.cost = {w: math.log(self.total / n) for w, n in counts.items()}
+        self.unknown = math.log(self.total)
         self.seen: dict[str, list[str]] = {}
 
-    def split(self, text: str) -> list[str]:
+    def split(self, text: str, others: dict[str, int] | None = None) -> list[str]:
         if text not in self.seen:
             if len(self.seen) > 100_000:
                 self.seen.clear()
-            self.seen[text] = self._split(text)
+            rare = {w: math.log(self.total / n) for w, n in (others or {}).items()}
+            self.seen[text] = self._split(text, rare)
         return self.seen[text]
 
-    def _split(self, text: str) -> list[str]:
+    def _split(self, text: str, rare: dict[str, float]) -> list[str]:
         best, back = [0.0], [0]
+        cost_of = ChainMap(self.cost, rare).get if rare else self.cost.get
         for end in range(1, len(text) + 1):
             # An unknown word costs more with every letter, so known words are preferred.
             choices = (
-                (best[start] + self.cost.get(text[start:end], self.unknown + 3.0 * (end - start)), start)
+                (best[start] + cost_of(text[start:end], self.unknown + 3.0 * (end - start)), start)
                 for start in range(max(0, end - LONGEST_WORD), end)
             )
             cost, start = min(choices)
@@ -102,10 +111,53 @@ class Segmenter:
         return words[::-1]
 
 
-def url_tokens(host: str, path: str, segmenter: Segmenter) -> list[str]:
-    """Words of the host's labels and of the path; numbers are one token."""
-    words = [w for label in re.split(r"[^a-z0-9]+", host) if label for w in segmenter.split(label)]
-    return [f"host:{w}" for w in words] + ["#" if p.isdigit() else p for p in re.split(r"\W+", path.lower()) if p]
+def host_labels(host: str) -> list[str]:
+    return [label for label in re.split(r"[^a-z0-9]+", host) if label]
+
+
+def path_tokens(path: str) -> list[str]:
+    """Words of the path; numbers are one token."""
+    return ["#" if p.isdigit() else p for p in re.split(r"\W+", path.lower()) if p]
+
+
+def host_tokens(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``host, words``: the words that each host's labels run together, marked as a host's.
+
+    Frequent words are looked up in a broadcast table, and the others by a join on the hosts' substrings.
+    """
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    table = hosts.sparkSession.sparkContext.broadcast({r.word: r.n for r in most_frequent(counts, "n", VOCABULARY)})
+
+    def find():
+        frequent, word = table.value, re.compile("[a-z]+").fullmatch
+
+        def others(host: str) -> list[str]:
+            found = {
+                label[start:end]
+                for label in host_labels(host)
+                for start in range(len(label))
+                for end in range(start + 1, min(start + LONGEST_WORD, len(label)) + 1)
+            }
+            return [w for w in found if w not in frequent and word(w)]
+
+        return lambda part: [others(v.as_py()) for v in part.column(part.num_columns - 1)]
+
+    def split():
+        segmenter = Segmenter(table.value, total)
+
+        def run(part: pa.RecordBatch) -> list[list[str]]:
+            out = []
+            for rare, host in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                others = {r["word"]: r["n"] for r in rare or ()}
+                out.append([f"host:{w}" for label in host_labels(host) for w in segmenter.split(label, others)])
+            return out
+
+        return run
+
+    held = with_text_column(hosts, "host", "word", "array<string>", find).select("host", F.explode("word").alias("word"))
+    rare = held.join(counts, "word").groupBy("host").agg(F.collect_list(F.struct("word", "n")).alias("rare"))
+    known = hosts.join(rare, "host", "left").select("host", "rare")
+    return with_text_column(known, "host", "words", "array<string>", split).select("host", "words")
 
 
 def judge_urls(
@@ -116,55 +168,78 @@ def judge_urls(
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``; columns of these names are replaced."""
-    words = pages.sparkSession.sparkContext.broadcast(page_words(pages, html))
+    spark = pages.sparkSession
+    root = posixpath.join(shared_dir(spark), "postpulse", "url_filter", uuid.uuid4().hex)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(posixpath.join(root, name))
+        return spark.read.schema(df.schema).parquet(posixpath.join(root, name))
+
     names = pages.columns if keep is None else keep
     split = pages.select(*[F.col(f"`{c}`") for c in names], F.col(f"`{url}`").alias("_url"))
     host, path = host_and_path(F.col("_url").cast("string"))
     split = split.withColumns({"host": host, "path": path}).drop("_url")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    split = split.withColumns({"rule": rule, "verdict": verdict, "_both": F.concat("host", F.lit("/"), "path")})
+    split = split.withColumns({"rule": rule, "verdict": verdict})
 
-    def start():
-        segmenter = Segmenter(words.value)
+    # Each URL is scored once, however many pages have it.
+    urls = stored(split.groupBy("host", "path", "verdict").agg(F.count("host").alias("pages")), "urls")
+    counts = stored(page_words(pages, html), "words")
+    hosts = stored(host_tokens(urls.select("host").distinct(), counts), "hosts")
 
-        def run(part: pa.RecordBatch) -> list[list[str]]:
-            pairs = (v.as_py().partition("/") for v in part.column(part.num_columns - 1))
-            return [url_tokens(h, p, segmenter) for h, _, p in pairs]
+    def cut():
+        return lambda part: [path_tokens(v.as_py()) for v in part.column(part.num_columns - 1)]
 
-        return run
+    tokens = with_text_column(urls, "path", "_tokens", "array<string>", cut).join(hosts, "host")
+    tokens = tokens.withColumn("_tokens", F.concat("words", "_tokens")).drop("words")
+    tokens = stored(tokens.withColumn("_id", F.monotonically_increasing_id()), "tokens")
+    judged = _judged(tokens, *_fit(tokens, stored))
+
+    columns = [F.col(f"`{c}`") for c in split.columns]
+    open_pages = split.where("verdict is null").drop("verdict").join(judged, ["host", "path"], "left")
+    return split.where("verdict is not null").union(open_pages.select(*columns))
+
+
+def _fit(tokens: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, float]:
+    """``token, n, odds``: log odds of each token for blocking, and those of the classes, from the URLs that rules decide."""
+    decided = tokens.where("verdict is not null")
+    blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("pages")).otherwise(0))
+    n, bad = decided.agg(F.sum("pages"), blocked).first()
+    counts = decided.select("verdict", "pages", F.explode("_tokens").alias("token")).groupBy("token")
+    counts = stored(counts.agg(blocked.alias("bad"), F.sum("pages").alias("n")), "counts")
+    totals = counts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.count("n").alias("distinct")).first()
+    # At least one, for a table without tokens.
+    all_bad = max(1, (totals.bad or 0) + totals.distinct)
+    all_good = max(1, (totals.n or 0) - (totals.bad or 0) + totals.distinct)
+    odds = F.log((F.col("bad") + 1) / F.lit(all_bad)) - F.log((F.col("n") - F.col("bad") + 1) / F.lit(all_good))
+    return counts.select("token", "n", odds.alias("odds")), math.log((bad + 1) / (n - bad + 1)) if n else -1.0
+
+
+def _judged(tokens: DataFrame, odds: DataFrame, classes: float) -> DataFrame:
+    """``host, path, verdict`` of the URLs that no rule decides.
 
-    kept = [c for c in split.columns if c != "_both"]
-    tokens = with_text_column(split, "_both", "_tokens", "array<string>", start, keep=kept)
-    model = pages.sparkSession.sparkContext.broadcast(_fit(tokens))
+    The odds of frequent tokens are broadcast; the others are joined.
+    """
+    table = {r.token: r.odds for r in most_frequent(odds, "n", VOCABULARY)}
+    known = tokens.sparkSession.sparkContext.broadcast(table)
 
     def score():
-        known, classes = model.value
+        frequent = known.value
 
-        def run(part: pa.RecordBatch) -> list[str]:
+        def run(part: pa.RecordBatch) -> list[dict]:
             out = []
             for value in part.column(part.num_columns - 1):
-                odds = classes + sum(known.get(t, 0.0) for t in value.as_py().split(" "))
-                out.append(BLOCK if odds > 0 else ALLOW)
+                words = value.as_py().split(" ") if value.as_py() else []
+                rare = [w for w in words if w not in frequent]
+                out.append({"odds": sum(frequent[w] for w in words if w in frequent), "rare": rare})
             return out
 
         return run
 
-    joined = tokens.withColumn("_joined", F.array_join("_tokens", " ")).drop("_tokens")
-    judged = with_text_column(joined, "_joined", "_judged", "string", score, keep=kept)
-    return judged.withColumn("verdict", F.coalesce("verdict", "_judged")).drop("_judged")
-
-
-def _fit(tokens: DataFrame, vocabulary: int = VOCABULARY) -> tuple[dict[str, float], float]:
-    """Log odds of each token for blocking, and of the classes, from the URLs that rules decide."""
-    decided = tokens.where("verdict is not null")
-    blocked = F.count_if(F.col("verdict") == BLOCK)
-    n, bad = decided.agg(F.count("verdict"), blocked).first()
-    if not n:
-        return {}, -1.0
-    counts = decided.select("verdict", F.explode("_tokens").alias("token")).groupBy("token")
-    counts = counts.agg(blocked.alias("bad"), F.count("token").alias("n"))
-    totals = counts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.count("n").alias("distinct")).first()
-    top = most_frequent(counts, "n", vocabulary)
-    all_bad, all_good = (totals.bad or 0) + totals.distinct, (totals.n or 0) - (totals.bad or 0) + totals.distinct
-    odds = {r.token: math.log((r.bad + 1) / all_bad) - math.log((r.n - r.bad + 1) / all_good) for r in top}
-    return odds, math.log((bad + 1) / (n - bad + 1))
+    undecided = tokens.where("verdict is null").withColumn("_joined", F.array_join("_tokens", " "))
+    kind = "struct<odds:double, rare:array<string>>"
+    scored = with_text_column(undecided, "_joined", "sums", kind, score, keep=["_id", "host", "path"])
+    rare = scored.select("_id", F.explode("sums.rare").alias("token")).join(odds, "token")
+    rare = rare.groupBy("_id").agg(F.sum("odds").alias("more"))
+    total = F.col("sums.odds") + F.coalesce("more", F.lit(0.0)) + F.lit(classes)
+    return scored.join(rare, "_id", "left").select("host", "path", F.when(total > 0, BLOCK).otherwise(ALLOW).alias("verdict"))

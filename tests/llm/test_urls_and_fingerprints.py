@@ -1,9 +1,11 @@
 """URL verdicts and fingerprints on small rows."""
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
+import pytest
 
 from postpulse.llm import fingerprints, url_filter
 from postpulse.llm.url_filter import Segmenter
@@ -39,6 +41,20 @@ def test_urls(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
+@pytest.mark.parametrize("vocabulary", [2, 50_000])
+def test_rare_words_and_tokens_count(spark, monkeypatch, vocabulary):
+    monkeypatch.setattr(url_filter, "VOCABULARY", vocabulary)
+    # Made-up words, each seen once, more than are broadcast.
+    words = ["".join(w) for w in itertools.islice(itertools.product("bcdfghjkmn", repeat=5), 60_000)]
+    urls = [f"https://quokka{w}.com/de/{i}" for i, w in enumerate(("shop", "farm", "news"))]
+    urls += [f"https://good{i}.org/en/{i}" for i in range(4)] + ["https://myquokka.net/q", "https://my.net/q"]
+    rows = [(i, u, " ".join([*words, "quokka", "shop", "farm", "news", "my"]) if not i else "") for i, u in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    judged = url_filter.judge_urls(pages, [("allow", "org/"), ("block", "com/de/")], keep=["page_id"])
+    got = {r.page_id: r.verdict for r in judged.collect()}
+    assert got == dict(enumerate(["block"] * 3 + ["allow"] * 4 + ["block", "allow"]))
+
+
 def test_likeness_is_the_share_of_common_paragraphs():
     rng = random.Random(2)
     lines = [f"line {i}\n" for i in range(3000)]
