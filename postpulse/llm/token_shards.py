@@ -37,9 +37,6 @@ BLOCK_IDS = 1 << 20
 #: Uses from which a pair gets a rule: a rule takes three numbers and saves one per use.
 LEAST_USES = 8
 
-#: A round of replacements that shortens a block by less than this share is the last.
-LEAST_GAIN = 0.05
-
 _SCHEMA = (
     "shard bigint, shard_start bigint, doc_ids array<bigint>, n_tokens array<bigint>, n_symbols array<bigint>, "
     "first_rule bigint, rules binary, symbols binary"
@@ -58,54 +55,72 @@ _ARROW = pa.schema(
 )
 
 
+def _every_other(follows: np.ndarray) -> np.ndarray:
+    """Whether each item is the first, third, ... of its run; ``follows`` tells which ones go on with a run."""
+    place = np.arange(len(follows))
+    return (place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Rules, symbols, symbols per document and the first rule's symbol.
 
-    ``ends`` holds the position after each document's last id.
+    ``ends`` holds the position after each document's last id.  A pair that is too rare stays so until one
+    of its symbols is replaced, so each round looks only at pairs that are new or still frequent.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     seq = ids.astype(np.uint32)
-    lengths = np.ones(first, dtype=np.uint32)
+    lengths = [np.ones(first, dtype=np.uint32)]
+    known = first
     closing = np.zeros(len(seq), dtype=bool)
     closing[ends - 1] = True
+    kept = np.ones(len(seq), dtype=bool)
+    following, before = np.arange(1, len(seq) + 1), np.arange(-1, len(seq))
     rules: list[np.ndarray] = []
-    while len(seq) > LEAST_USES:
-        pairs = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
-        pairs[closing[:-1]] = np.uint64(2**64 - 1)
-        ordered = np.sort(pairs)
-        at = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
-        uses = np.diff(at, append=len(ordered))
-        frequent = ordered[at[(uses >= LEAST_USES) & (ordered[at] != np.uint64(2**64 - 1))]]
+    at = np.flatnonzero(~closing)
+    while len(at) >= LEAST_USES:
+        pairs = (seq[at].astype(np.uint64) << np.uint64(32)) | seq[following[at]]
+        follows = np.zeros(len(at), dtype=bool)
+        follows[1:] = following[at[:-1]] == at[1:]
+        # In a row of one id, every other pair overlaps the one before and is no use of its own.
+        same = follows.copy()
+        same[1:] &= pairs[1:] == pairs[:-1]
+        ordered = np.sort(pairs[_every_other(same)])
+        starts = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+        uses = np.diff(starts, append=len(ordered))
+        frequent, most = ordered[starts[uses >= LEAST_USES]], uses[uses >= LEAST_USES]
         if not len(frequent):
             break
-        rule = np.searchsorted(frequent, pairs)
-        rule[rule == len(frequent)] = 0
+        rule = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
         found = frequent[rule] == pairs
+        follows[1:] &= found[:-1]
+        at, rule, follows, same = at[found], rule[found], follows[found], same[found]
         # Of frequent pairs that overlap in a row, every other one is replaced.
-        where = np.flatnonzero(found)
-        begins = np.concatenate([[True], np.diff(where) > 1])
-        run = np.flatnonzero(begins)[np.cumsum(begins) - 1]
-        where = where[(np.arange(len(where)) - run) % 2 == 0]
+        chosen = _every_other(follows)
         # Pairs that lost most of their uses to overlaps wait for another round.
-        uses = np.bincount(rule[where], minlength=len(frequent))
-        paid = uses >= LEAST_USES
-        where = where[paid[rule[where]]]
-        if len(where) < LEAST_GAIN * len(seq):
-            break
-        symbol = len(lengths) + np.cumsum(paid) - 1
+        paid = np.bincount(rule[chosen], minlength=len(frequent)) >= LEAST_USES
+        if not paid.any():
+            # All stand in each other's way, so the most frequent one goes first.
+            paid[np.argmax(most)] = True
+            chosen = _every_other(same)
+        chosen &= paid[rule]
+        where, symbol = at[chosen], known + np.cumsum(paid) - 1
         frequent = frequent[paid]
         left, right = (frequent >> np.uint64(32)).astype(np.uint32), frequent.astype(np.uint32)
-        total = lengths[left] + lengths[right]
+        sizes = np.concatenate(lengths) if len(lengths) > 1 else lengths[0]
+        total = sizes[left] + sizes[right]
         rules.append(np.stack([left, right, total], axis=1))
-        lengths = np.concatenate([lengths, total])
-        seq[where] = symbol[rule[where]].astype(np.uint32)
-        closing[where] = closing[where + 1]
-        keep = np.ones(len(seq), dtype=bool)
-        keep[where + 1] = False
-        seq, closing = seq[keep], closing[keep]
+        lengths, known = [sizes, total], known + len(total)
+        gone = following[where]
+        seq[where] = symbol[rule[chosen]].astype(np.uint32)
+        closing[where] = closing[gone]
+        kept[gone] = False
+        following[where] = following[gone]
+        before[following[where]] = where
+        at = np.unique(np.concatenate([at, before[where]]))
+        at = at[kept[at] & ~closing[at]]
     table = np.concatenate(rules) if rules else np.zeros((0, 3), np.uint32)
-    per_doc = np.diff(np.flatnonzero(closing) + 1, prepend=0)
-    return table, seq, per_doc, first
+    per_doc = np.diff(np.flatnonzero(closing[kept]) + 1, prepend=0)
+    return table, seq[kept], per_doc, first
 
 
 class Grammar:

@@ -1,6 +1,7 @@
 """Token shards and token counts against the tokenizer itself."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,18 @@ def test_grammar_is_smaller_and_decodes_parts():
         assert (grammar.part(own, len(doc) // 3, len(doc)) == doc[len(doc) // 3 :]).all()
 
 
+def test_no_pair_that_pays_is_left():
+    rng = np.random.default_rng(4)
+    # Few repeats among ids that are all different, and pairs that overlap each other.
+    rare = np.concatenate([np.append(np.arange(i * 1000, i * 1000 + 998), [90_001, 90_002]) for i in range(20)])
+    for ids in (rare, rng.integers(0, 9, 500), np.tile([1, 2, 3], 9), np.full(17, 5)):
+        rules, symbols, per_doc, first = token_shards.compress(ids, np.array([len(ids)]))
+        assert len(rules) and per_doc.tolist() == [len(symbols)]
+        assert (token_shards.Grammar(rules.astype("<u4"), first).expand(symbols) == ids).all()
+        pairs = Counter(p for p in zip(symbols.tolist(), symbols[1:].tolist()) if p[0] != p[1])
+        assert max(pairs.values(), default=0) < token_shards.LEAST_USES
+
+
 def test_token_counts(odd_docs, tokenizer):
     got = token_counts.with_token_count(odd_docs, table_size=4)
     assert got.columns == ["doc_id", "text", "lang", "source", "score", "n_tokens"]
