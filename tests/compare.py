@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("post_stats", "posts", "accounts", "post_types")
+TABLES = ("post_stats", "posts", "accounts", "post_types", "account_stats")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
