@@ -16,6 +16,7 @@ from postpulse.llm import (
     fingerprints,
     language_model,
     near_duplicates,
+    packing,
     repeated_passages,
     source_mix,
     token_counts,
@@ -133,3 +134,12 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur twice in the corpus."""
     found = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"), keep=["doc_id"])
     return found.select("doc_id", *[f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def pack_into_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes, with equal texts in one shard."""
+    docs = _table(spark, tables_dir, "documents")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    packed = packing.assign_shards(docs.select("doc_id", "text", checksum), shards=24, keep=["doc_id", "text_crc32"])
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return packed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
