@@ -18,11 +18,11 @@ from postpulse.session import build_session
 
 
 def jobs() -> dict[str, Callable]:
-    """The daily and account jobs by name: every public ``job(spark, tables_dir, ...)``."""
-    from postpulse.plans import accounts, daily
+    """The jobs that return a table, by name: every public ``job(spark, tables_dir, ...)``."""
+    from postpulse.plans import accounts, comparisons, counters, daily, followers
 
     found = {}
-    for mod in (daily, accounts):
+    for mod in (daily, accounts, counters, followers, comparisons):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--tables", required=True)
     backfill.add_argument("--out", required=True)
     backfill.add_argument("--chunk-days", type=int, default=7)
-    run = sub.add_parser("run", help="run one daily or account job and write its result as Parquet")
+    run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job", choices=sorted(jobs()))
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True, help="folder the result table is written to (replaced)")

@@ -47,6 +47,16 @@ def post_catalog(
     )
 
 
+def catalogued_posts(posts: DataFrame, accounts: DataFrame, post_types: DataFrame, platform_id: int) -> DataFrame:
+    """``external_id, account_id, published`` of the posts in the catalog, each once."""
+    p = posts.where(F.col("platform_id") == platform_id)
+    a = accounts.where(F.col("platform_id") == platform_id).select(F.col("id").alias("account_id")).distinct()
+    t = post_types.select(F.col("id").alias("post_type_id")).distinct()
+    p = p.join(bounded_broadcast(a, ACCOUNTS_BROADCAST_ROWS), "account_id", "left_semi")
+    p = p.join(bounded_broadcast(t, TYPES_BROADCAST_ROWS), "post_type_id", "left_semi")
+    return p.select("external_id", "account_id", "published").distinct()
+
+
 def attach_accounts(snapshot: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog row beside each snapshot row of the same post, or once with nulls if none.
 

@@ -46,6 +46,19 @@ def growth_curve(
     return aged.groupBy("name", "age_days").agg(F.count(F.lit(1)).alias("n_posts"), *means)
 
 
+def counters_at_age(readings: DataFrame, posts: DataFrame, age_days: int) -> DataFrame:
+    """``posts`` (``external_id``, ``published`` and names) with their counters ``age_days`` after publication.
+
+    A post is published on the earliest day given for it.  Its latest reading of the day counts; posts without
+    one are left out, and posts with several names have a row for each.
+    """
+    names = [c for c in posts.columns if c != "published"]
+    born = F.min(F.to_date("published")).over(Window.partitionBy("external_id"))
+    due = posts.withColumn("reading_dt", F.date_add(born, age_days)).select(*names, "reading_dt").distinct()
+    daily = latest_counters(readings, [ID, "reading_dt"]).withColumnRenamed(ID, "external_id")
+    return due.join(daily, ["external_id", "reading_dt"]).select(*names, *METRICS)
+
+
 def counter_drops(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per metric and day, the steps between a post's successive known values, and those that fall.
 
@@ -111,6 +124,12 @@ def top_posts(readings: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("display_name", "external_id", "rank", *METRICS)
 
 
+def followers_by_day(account_readings: DataFrame) -> DataFrame:
+    """``account_id, stats_dt, followers``: what an account's latest reading of each day says, null if nothing."""
+    usable = account_readings.where("account_id IS NOT NULL AND stats_date IS NOT NULL AND stats_ts IS NOT NULL")
+    return latest_counters(usable.withColumn("stats_dt", F.to_date("stats_date")), ["account_id", "stats_dt"], ["followers"])
+
+
 def followers_by_name(account_readings: DataFrame, accounts: DataFrame, platform_id: int) -> DataFrame:
     """Followers per display name and report day: the sum over the name's accounts read on that day.
 
@@ -118,8 +137,7 @@ def followers_by_name(account_readings: DataFrame, accounts: DataFrame, platform
     a total over part of the accounts would look like a loss of followers; ``n_accounts`` tells how many
     were read.
     """
-    usable = account_readings.where("account_id IS NOT NULL AND stats_date IS NOT NULL AND stats_ts IS NOT NULL")
-    per_day = latest_counters(usable.withColumn("stats_dt", F.to_date("stats_date")), ["account_id", "stats_dt"], ["followers"])
+    per_day = followers_by_day(account_readings)
     names = accounts.where(F.col("platform_id") == platform_id).select(F.col("id").alias("account_id"), "display_name")
     whole = F.count("followers") == F.count(F.lit(1))
     return (

@@ -133,6 +133,42 @@ def approx_distinct_posts_per_day(snapshot: DataFrame, lg_config_k: int = 14, sl
     )
 
 
+def daily_post_sketches(readings: DataFrame, lg_entries: int = 15, slices: int = SKETCH_SLICES) -> DataFrame:
+    """``stats_dt, posts``: a theta sketch of the posts read on each report day.
+
+    A sketch takes at most 8 * ``2 ** lg_entries`` bytes, 256 KiB here, however many posts there are, and unlike an HLL
+    sketch it can be compared with others: what two have in common, and what only one has.
+    """
+    read = readings.where("external_object_id IS NOT NULL AND stats_date IS NOT NULL")
+    days = _slices(read.select(F.to_date("stats_date").alias("stats_dt"), "external_object_id"), slices)
+    per_slice = days.groupBy("stats_dt", "_slice").agg(F.theta_sketch_agg("external_object_id", lg_entries).alias("posts"))
+    return per_slice.groupBy("stats_dt").agg(F.theta_union_agg("posts", lg_entries).alias("posts"))
+
+
+def weekly_turnover(days: DataFrame, lg_entries: int = 15) -> DataFrame:
+    """Posts read per Monday-start week, those not read the week before, and those read only then, all estimated.
+
+    ``days`` is a table of :func:`daily_post_sketches`, a row per day.  Errors are about half a percent of the posts
+    of both weeks.
+    """
+    weeks = days.groupBy(F.trunc("stats_dt", "week").alias("week_start")).agg(
+        F.theta_union_agg("posts", lg_entries).alias("posts")
+    )
+    before = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("posts").alias("earlier"))
+    both = weeks.join(before, "week_start", "left")
+
+    def only(a: str, b: str):
+        return F.theta_sketch_estimate(F.theta_difference(a, b)).cast("double")
+
+    read = F.theta_sketch_estimate("posts").cast("double")
+    return both.select(
+        "week_start",
+        read.alias("n_read"),
+        F.when(F.col("earlier").isNull(), read).otherwise(only("posts", "earlier")).alias("n_new"),
+        F.when(F.col("earlier").isNull(), 0.0).otherwise(only("earlier", "posts")).alias("n_lapsed"),
+    )
+
+
 def top_ranked(
     long: DataFrame, partition: Sequence[str], k: int, entity: str = "display_name"
 ) -> DataFrame:

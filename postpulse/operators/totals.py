@@ -49,6 +49,28 @@ def post_type_daily_totals(enriched: DataFrame, metrics: Sequence[str] = METRICS
     return metric_totals(enriched, ["stats_dt", "name"], metrics)
 
 
+def totals_with_subtotals(enriched: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Per day, the totals by account name and type, with those of each name, each type and the day.
+
+    ``all_names`` and ``all_types`` mark the subtotals, whose name is null; stored null names are groups of their
+    own.  ``n_posts`` counts distinct posts.  Readings are first summed by post, so that the four groupings
+    multiply one row per post, name and type.
+    """
+    keys = ["stats_dt", "display_name", "name"]
+    sums = [s for m in metrics for s in (F.sum(m).alias(m), F.count(m).alias(f"known_{m}"))]
+    posts = enriched.groupBy(*keys, "external_object_id").agg(F.count(F.lit(1)).alias("n_rows"), *sums)
+    sets = [keys, keys[:2], [keys[0], keys[2]], keys[:1]]
+    totals = [
+        F.when(F.sum(f"known_{m}") == F.sum("n_rows"), F.sum(m)).cast("double").alias(f"total_{m}") for m in metrics
+    ]
+    return posts.groupingSets(sets, *keys).agg(
+        (F.grouping("display_name") == 1).alias("all_names"),
+        (F.grouping("name") == 1).alias("all_types"),
+        F.count_distinct("external_object_id").alias("n_posts"),
+        *totals,
+    )
+
+
 def post_daily_totals(snapshot: DataFrame) -> DataFrame:
     """Per (post, day) of the snapshot: its row count and null-propagating BIGINT sums.
 
@@ -95,8 +117,8 @@ def catalog_increments(
     per distinct ``key`` of its post, however often the catalog repeats it; posts outside the
     catalog drop out.
     Sums cover the changes that are known (a post missing a value on either day adds nothing
-    to that metric) and are null when none is; ``n_posts`` counts the distinct posts paired
-    with their previous day.
+    to that metric) and are null when none is; ``n_posts`` counts the posts paired with their
+    previous day, which have one row each.
 
     The increments leave their window hash-partitioned by post, so the join on post shuffles
     only the catalog; the final aggregate is partial on the map side.
@@ -104,7 +126,7 @@ def catalog_increments(
     c = catalog.select(F.col("external_id").alias("external_object_id"), key).distinct()
     joined = increments.join(c, "external_object_id", "inner")
     return joined.groupBy(period, key).agg(
-        F.count_distinct("external_object_id").alias("n_posts"),
+        F.count(F.lit(1)).alias("n_posts"),
         *[F.sum(f"{m}_change").alias(f"{m}_change") for m in metrics],
     )
 

@@ -8,12 +8,12 @@ import os
 import duckdb
 import pytest
 
-from postpulse.plans import accounts, counters, daily
+from postpulse.plans import accounts, comparisons, counters, daily, followers
 from tests.compare import assert_same_rows
 
 CASES = [
     (mod, name[: -len("_SQL")].lower(), name)
-    for mod in (daily, accounts, counters)
+    for mod in (daily, accounts, counters, followers, comparisons)
     for name in sorted(vars(mod))
     if name.endswith("_SQL") and name != "SNAPSHOT_SQL"
 ]
