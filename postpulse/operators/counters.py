@@ -46,7 +46,9 @@ def growth_curve(
     return aged.groupBy("name", "age_days").agg(F.count(F.lit(1)).alias("n_posts"), *means)
 
 
-def counters_at_age(readings: DataFrame, posts: DataFrame, age_days: int) -> DataFrame:
+def counters_at_age(
+    readings: DataFrame, posts: DataFrame, age_days: int, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """``posts`` (``external_id``, ``published`` and names) with their counters ``age_days`` after publication.
 
     A post is published on the earliest day given for it.  Its latest reading of the day counts; posts without
@@ -55,8 +57,12 @@ def counters_at_age(readings: DataFrame, posts: DataFrame, age_days: int) -> Dat
     names = [c for c in posts.columns if c != "published"]
     born = F.min(F.to_date("published")).over(Window.partitionBy("external_id"))
     due = posts.withColumn("reading_dt", F.date_add(born, age_days)).select(*names, "reading_dt").distinct()
-    daily = latest_counters(readings, [ID, "reading_dt"]).withColumnRenamed(ID, "external_id")
-    return due.join(daily, ["external_id", "reading_dt"]).select(*names, *METRICS)
+    # Readings of other days drop out before they are aggregated.
+    read = readings.withColumnRenamed(ID, "external_id").join(
+        due.select("external_id", "reading_dt").distinct(), ["external_id", "reading_dt"], "left_semi"
+    )
+    reached = latest_counters(read, ["external_id", "reading_dt"], metrics)
+    return due.join(reached, ["external_id", "reading_dt"]).select(*names, *metrics)
 
 
 def counter_drops(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

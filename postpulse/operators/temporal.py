@@ -38,9 +38,12 @@ def as_of_join(
     )
     events = events.withColumn("day", F.to_date(time))
     until_now = Window.partitionBy(*by, "day").orderBy(direction(time)).rangeBetween(Window.unboundedPreceding, 0)
-    earlier_days = Window.partitionBy(*by).orderBy(direction("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy(*by, "day").agg(best("value").alias("value"))
-    carried = days.select(*by, "day", best("value").over(earlier_days).alias("carried"))
+    # The days with rows, each beside the values that the days before it end with.
+    asked = df.select(*by, F.to_date(time).alias("day")).distinct().withColumn("value", F.lit(None).cast(changes.schema["value"].dataType))
+    days = changes.groupBy(*by, F.to_date(time).alias("day")).agg(best("value").alias("value"))
+    number = F.unix_date("day") * (-1 if forward else 1)
+    earlier_days = Window.partitionBy(*by).orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+    carried = asked.unionByName(days).withColumn("carried", best("value").over(earlier_days)).where("value IS NULL").drop("value")
     found = events.withColumn("value", best("value").over(until_now)).where("row IS NOT NULL")
     joined = found.join(carried, [*by, "day"], "left")
     return joined.select("row.*", F.coalesce("value", "carried").alias(into))

@@ -20,7 +20,7 @@ from postpulse.params import DEFAULT_PARAMS, ReportParams
 from postpulse.plans.accounts import CATALOG_CTE
 from postpulse.plans.daily import SNAPSHOT_SQL, snapshot_sql
 from postpulse.plans.storage import child, overwrite_table
-from postpulse.session import job_dir
+from postpulse.session import job_dir, shared_dir
 from postpulse.sources import Tables, load_tables
 
 
@@ -51,9 +51,11 @@ def post_versus_type_median(
     """Each post's counters on its seventh day beside the exact median of its content type."""
     t = load_tables(spark, tables_dir)
     posts = _catalog(t, params).select("name", "external_id", "published")
-    values = counters.counters_at_age(snapshots.usable_readings(t.post_stats), posts, age_days)
-    long = values.unpivot(["name", "external_id"], ["engagement", "impressions", "reach"], "variable", "value")
-    long = long.where("value IS NOT NULL")
+    metrics = ["engagement", "impressions", "reach"]
+    values = counters.counters_at_age(snapshots.usable_readings(t.post_stats), posts, age_days, metrics)
+    shared_dir(spark)
+    # Used for the medians and beside them.
+    long = values.unpivot(["name", "external_id"], metrics, "variable", "value").where("value IS NOT NULL").checkpoint()
     medians = exact_medians(long, ["name", "variable"], "value").select(
         F.struct("name", "variable").alias("group"), "median_value"
     )
@@ -80,7 +82,8 @@ def repaired_daily_totals(spark: SparkSession, tables_dir: str, params: ReportPa
     latest = snapshots.latest_reading_times(snapshots.usable_readings(readings, params.start, params.end))
     read = readings.dropna(subset=[ID, "stats_date", TS]).groupBy(ID, TS).agg(*[F.max(m).alias(m) for m in metrics])
     long = latest.join(read, [ID, TS]).unpivot([ID, TS, "stats_dt"], list(metrics), "variable", "value")
-    long = long.withColumn("value", F.col("value").cast("double"))
+    shared_dir(spark)
+    long = long.withColumn("value", F.col("value").cast("double")).checkpoint()
 
     gaps = long.where("value IS NULL").drop("value")
     with_gaps = read.join(gaps.select(ID).distinct(), ID, "left_semi")
