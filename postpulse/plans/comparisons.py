@@ -1,4 +1,4 @@
-"""Jobs that compare: subtotals, late changes, posts with their type, weeks, and totals across outages.
+"""Jobs that compare: subtotals, late changes, posts with their type, weeks, totals across outages, and what is to come.
 
 Jobs take ``(spark, tables_dir)`` and an optional :class:`~postpulse.params.ReportParams`.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import ntz_literal, report_day
-from postpulse.operators import catalog, counters, snapshots, stats, temporal, totals
+from postpulse.operators import catalog, counters, forecast, snapshots, stats, temporal, totals
 from postpulse.operators.joins import bounded_broadcast
 from postpulse.operators.quantiles import GROUPS_BROADCAST_ROWS, exact_medians
 from postpulse.operators.revisions import revised_rows
@@ -101,6 +101,13 @@ def repaired_daily_totals(spark: SparkSession, tables_dir: str, params: ReportPa
     return sums
 
 
+def forecast_post_engagement(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The engagement that each post of the window's last week will have seven days after publication."""
+    t = load_tables(spark, tables_dir)
+    found = forecast.forecast_counters(t.post_stats, _catalog(t, params), params.end)
+    return found.withColumnRenamed("forecast", "forecast_engagement")
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables, stating what the jobs above return for
 # the default parameters.  Tests compare the jobs with it.
 
