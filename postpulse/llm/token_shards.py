@@ -34,8 +34,11 @@ from postpulse.llm.textscan import slices
 #: Token ids of a block; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
 
-#: Uses from which a pair gets a rule: a rule takes three numbers and saves one per use.
-LEAST_USES = 8
+#: Uses from which a pair pays for its rule, which takes three numbers and saves one per use.
+LEAST_USES = 4
+
+#: Binary digits of the hash by which many pairs are looked up at once.
+BUCKET_BITS = 22
 
 _SCHEMA = (
     "shard bigint, shard_start bigint, doc_ids array<bigint>, n_tokens array<bigint>, n_symbols array<bigint>, "
@@ -57,20 +60,50 @@ _ARROW = pa.schema(
 
 def _every_other(follows: np.ndarray) -> np.ndarray:
     """Whether each item is the first, third, ... of its run; ``follows`` tells which ones go on with a run."""
-    place = np.arange(len(follows))
-    return (place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0
+    out = np.ones(len(follows), dtype=bool)
+    later = np.flatnonzero(follows)
+    second = np.diff(later, prepend=-2) > 1
+    place = np.arange(len(later))
+    out[later] = (place - np.maximum.accumulate(np.where(second, place, 0))) % 2 == 1
+    return out
+
+
+def _places(frequent: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The place of each pair in the sorted ``frequent``, -1 if it is not there."""
+    if len(pairs) < 1 << 16:
+        place = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
+        return np.where(frequent[place] == pairs, place, -1)
+
+    def bucket(pairs: np.ndarray) -> np.ndarray:
+        return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+    own, buckets = bucket(frequent), bucket(pairs)
+    slots = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
+    slots[own] = np.arange(len(frequent), dtype=np.int32)
+    place = slots[buckets]
+    place[frequent[place] != pairs] = -1
+    # Frequent pairs whose bucket went to another one are few, and looked up by themselves.
+    lost = np.flatnonzero(slots[own] != np.arange(len(frequent)))
+    if len(lost):
+        slots.fill(0)
+        slots[own[lost]] = 1
+        rest = np.flatnonzero((place < 0) & (slots[buckets] == 1))
+        found = np.minimum(np.searchsorted(frequent[lost], pairs[rest]), len(lost) - 1)
+        hit = frequent[lost][found] == pairs[rest]
+        place[rest[hit]] = lost[found[hit]]
+    return place
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Rules, symbols, symbols per document and the first rule's symbol.
 
-    ``ends`` holds the position after each document's last id.  A pair that is too rare stays so until one
-    of its symbols is replaced, so each round looks only at pairs that are new or still frequent.
+    ``ends`` holds the position after each document's last id.  Each round replaces all pairs that are frequent;
+    where two overlap, the one with more uses wins, so the most frequent pair always gets its rule.  A pair that is too
+    rare stays so until one of its symbols is replaced, so a round looks only at pairs that are new or still frequent.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     seq = ids.astype(np.uint32)
-    lengths = [np.ones(first, dtype=np.uint32)]
-    known = first
+    sizes, known = np.ones(2 * first + 1, dtype=np.uint32), first
     closing = np.zeros(len(seq), dtype=bool)
     closing[ends - 1] = True
     kept = np.ones(len(seq), dtype=bool)
@@ -84,40 +117,51 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         # In a row of one id, every other pair overlaps the one before and is no use of its own.
         same = follows.copy()
         same[1:] &= pairs[1:] == pairs[:-1]
-        ordered = np.sort(pairs[_every_other(same)])
+        use = _every_other(same)
+        ordered = np.sort(pairs[use])
         starts = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
         uses = np.diff(starts, append=len(ordered))
-        frequent, most = ordered[starts[uses >= LEAST_USES]], uses[uses >= LEAST_USES]
+        frequent, uses = ordered[starts[uses >= LEAST_USES]], uses[uses >= LEAST_USES]
         if not len(frequent):
             break
-        rule = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
-        found = frequent[rule] == pairs
+        rule = _places(frequent, pairs)
+        found = rule >= 0
         follows[1:] &= found[:-1]
-        at, rule, follows, same = at[found], rule[found], follows[found], same[found]
-        # Of frequent pairs that overlap in a row, every other one is replaced.
-        chosen = _every_other(follows)
+        at, rule, follows, use = at[found], rule[found], follows[found], use[found]
+        rank = np.empty(len(frequent) + 1, dtype=np.int32)
+        rank[np.argsort(-uses, kind="stable")] = np.arange(len(frequent))
+        rank = np.where(use, rank[rule], len(frequent))
+        chosen = use
+        behind = rank[1:] > rank[:-1]
+        chosen[1:] &= ~(follows[1:] & behind)
+        chosen[:-1] &= ~follows[1:] | behind | (rank[1:] == rank[:-1])
         # Pairs that lost most of their uses to overlaps wait for another round.
         paid = np.bincount(rule[chosen], minlength=len(frequent)) >= LEAST_USES
-        if not paid.any():
-            # All stand in each other's way, so the most frequent one goes first.
-            paid[np.argmax(most)] = True
-            chosen = _every_other(same)
         chosen &= paid[rule]
         where, symbol = at[chosen], known + np.cumsum(paid) - 1
         frequent = frequent[paid]
         left, right = (frequent >> np.uint64(32)).astype(np.uint32), frequent.astype(np.uint32)
-        sizes = np.concatenate(lengths) if len(lengths) > 1 else lengths[0]
         total = sizes[left] + sizes[right]
+        if known + len(total) > len(sizes):
+            sizes = np.concatenate([sizes, np.ones(len(sizes) + len(total), np.uint32)])
+        sizes[known : known + len(total)] = total
         rules.append(np.stack([left, right, total], axis=1))
-        lengths, known = [sizes, total], known + len(total)
+        known += len(total)
         gone = following[where]
         seq[where] = symbol[rule[chosen]].astype(np.uint32)
         closing[where] = closing[gone]
         kept[gone] = False
         following[where] = following[gone]
         before[following[where]] = where
-        at = np.unique(np.concatenate([at, before[where]]))
-        at = at[kept[at] & ~closing[at]]
+        ahead = before[where]
+        if len(at) > len(seq) >> 4:
+            new = np.zeros(len(seq), dtype=bool)
+            new[at] = True
+            new[ahead[ahead >= 0]] = True
+            at = np.flatnonzero(new & kept & ~closing)
+        else:
+            at = np.sort(np.concatenate([at, ahead[ahead >= 0]]), kind="stable")
+            at = at[(np.diff(at, prepend=-1) > 0) & kept[at] & ~closing[at]]
     table = np.concatenate(rules) if rules else np.zeros((0, 3), np.uint32)
     per_doc = np.diff(np.flatnonzero(closing[kept]) + 1, prepend=0)
     return table, seq[kept], per_doc, first
