@@ -12,7 +12,7 @@ linked when their sets' Jaccard similarity reaches ``similarity``.
    copies costs one link each, not one per pair.
 3. The connected groups are candidates.  The same search, now on the full sets, confirms the links.
 
-Lists and groups above ``GROUP_ROWS`` members are dealt into blocks, and each pair of blocks is a task
+Lists and groups above ``GROUP_ROWS`` members, or ``GROUP_SHINGLES`` shingles, are dealt into blocks, and each pair of blocks is a task
 of its own.  No pair is left out.
 
 Texts without words are linked with nothing.  Documents with equal sets are always in one component.
@@ -38,8 +38,12 @@ from postpulse.session import shared_dir
 
 COORDINATES = 32
 
-#: Members of a list or group that one task compares.
+#: Members of a list or group that one task compares, and shingles that these have together.
 GROUP_ROWS = 8192
+GROUP_SHINGLES = 1 << 21
+
+#: Most bits of the bitmap that tells which texts are needed: 16 MiB.
+BITMAP_BITS = 1 << 27
 
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -93,20 +97,39 @@ def _signed(docs: DataFrame, text: str, shingle: int, keep: list[str]) -> DataFr
     return with_text_column(docs, text, "_set", SET, start, keep=keep)
 
 
-def _dealt(rows: DataFrame, group: Column, member: Column, limit: int) -> DataFrame:
-    """``rows`` with ``_group``; a group above ``limit`` rows becomes one group per pair of its blocks."""
+def _dealt(rows: DataFrame, group: Column, member: Column, large: DataFrame) -> DataFrame:
+    """``rows`` with ``_group``; a group that ``large`` gives ``_blocks`` becomes one group per pair of these."""
     rows = rows.withColumn("_of", group)
-    large = rows.groupBy("_of").count().where(F.col("count") > limit)
     if large.isEmpty():
         return rows.withColumn("_group", F.xxhash64("_of")).drop("_of")
-    blocks = large.select("_of", F.ceil(F.col("count") / limit).cast("int").alias("_blocks"))
-    rows = rows.join(blocks, "_of", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    rows = rows.join(large, "_of", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     own = F.pmod(F.xxhash64(member, F.lit(3)), F.col("_blocks"))
     rows = rows.withColumn("_own", own).withColumn("_other", F.explode(F.expr("sequence(0, _blocks - 1)")))
     pair = F.xxhash64("_of", F.least("_own", "_other"), F.greatest("_own", "_other"))
     return rows.withColumn("_group", pair).drop("_of", "_blocks", "_own", "_other")
 
 
+def _large(members: DataFrame, group: Column, *loads: Column) -> DataFrame:
+    """``_of, _blocks`` of the groups that are too large for one task; ``loads`` tell how many tasks' share they are."""
+    blocks = F.greatest(*[F.ceil(x) for x in loads], F.lit(1)).cast("int").alias("_blocks")
+    return members.groupBy(group.alias("_of")).agg(blocks).where("_blocks > 1")
+
+
+def _possibly_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``ids``; none of the others is lost.
+
+    The ids set bits of a bitmap by their hash.  It has 16 or more bits for each id, but no more than
+    ``BITMAP_BITS``, so it is small enough to broadcast whatever the number of ids.
+    """
+    size = min(1 << max(ids.count() * 16, 1 << 15).bit_length(), BITMAP_BITS)
+    bit = F.pmod(F.xxhash64(column), F.lit(size))
+    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bitmap = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    marked = rows.withColumns({"_bucket": bucket, "_place": place}).join(F.broadcast(bitmap), "_bucket")
+    byte = F.conv(F.hex(F.substring("_bits", F.expr("int(_place div 8) + 1"), F.lit(1))), 16, 10).cast("int")
+    return marked.where(F.getbit(byte, F.expr("int(_place % 8)")) == 1).select(*rows.columns)
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of two or more rows that agree in the first column, from batches in its order."""
     held: list[pa.RecordBatch] = []
@@ -236,21 +259,25 @@ def near_duplicates(
     # A posting carries one byte of each coordinate to count matches with.
     least = least_matches(similarity)
     distinct = sets.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("coordinates").alias("coordinates")
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("coordinates").alias("coordinates")
     )
     short = F.unhex(F.array_join(F.transform("coordinates", lambda c: F.lpad(F.hex(c.bitwiseAND(255)), 2, "0")), ""))
     prefix = F.slice("coordinates", 1, COORDINATES - least + 1)
     posted = distinct.select("digest", short.alias("_signature"), F.posexplode(prefix).alias("_place", "_value"))
-    posted = _dealt(posted, F.xxhash64("_place", "_value"), F.col("digest"), GROUP_ROWS)
+    entry = F.xxhash64("_place", "_value")
+    posted = _dealt(posted, entry, F.col("digest"), _large(posted, entry, F.count("digest") / GROUP_ROWS))
     candidates = components(_links(posted.select("_group", "digest", "_signature"), _same_coordinates(least)))
 
     # One text of each distinct set in a candidate group comes to that group's task.
-    wanted = candidates.join(distinct.select(F.col("digest").alias("node"), "doc_id"), "node")
-    wanted = wanted.select(F.col("node").alias("digest"), "root", F.col("doc_id").alias("_least"))
-    texts = _signed(rows, "_body", shingle, ["doc_id", "_body"]).select("doc_id", "_body", "_set.digest")
-    same = (texts.digest == wanted.digest) & texts.doc_id.eqNullSafe(wanted["_least"])
-    texts = texts.join(wanted, same).select(wanted.digest, "root", "_body")
-    texts = _dealt(texts, F.col("root"), F.col("digest"), GROUP_ROWS)
+    wanted = candidates.join(distinct.select(F.col("digest").alias("node"), "doc_id", "size"), "node")
+    wanted.withColumnRenamed("node", "digest").write.parquet(posixpath.join(root, "wanted"))
+    wanted = spark.read.parquet(posixpath.join(root, "wanted"))
+    large = _large(wanted, F.col("root"), F.count("digest") / GROUP_ROWS, F.sum("size") / GROUP_SHINGLES)
+    texts = _signed(_possibly_among(rows, wanted, "doc_id"), "_body", shingle, ["doc_id", "_body"])
+    texts = texts.select(F.col("doc_id").alias("_id"), "_body", F.col("_set.digest").alias("_digest"))
+    same = (F.col("_digest") == F.col("digest")) & F.col("_id").eqNullSafe(F.col("doc_id"))
+    texts = texts.join(wanted, same).select("digest", "root", "_body")
+    texts = _dealt(texts, F.col("root"), F.col("digest"), large)
     confirmed = components(_links(texts.select("_group", "digest", "_body"), _same_shingles(shingle, similarity)))
 
     rooted = distinct.join(confirmed.withColumnRenamed("node", "digest"), "digest", "left")

@@ -44,9 +44,10 @@ def made_up_copies():
     return list(enumerate(rows, 5))
 
 
-@pytest.mark.parametrize(("k", "percent", "limit"), [(3, 85, 8192), (5, 80, 4)])
-def test_components_match_all_pairs(spark, monkeypatch, k, percent, limit):
+@pytest.mark.parametrize(("k", "percent", "limit", "shingles"), [(3, 85, 8192, 1 << 21), (5, 80, 4, 1 << 21), (3, 85, 8192, 300)])
+def test_components_match_all_pairs(spark, monkeypatch, k, percent, limit, shingles):
     monkeypatch.setattr(nd, "GROUP_ROWS", limit)
+    monkeypatch.setattr(nd, "GROUP_SHINGLES", shingles)
     rows = made_up_copies()
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     members, found = nd.near_duplicates(docs, shingle=k, similarity=percent / 100)
@@ -55,6 +56,14 @@ def test_components_match_all_pairs(spark, monkeypatch, k, percent, limit):
     assert got == all_pairs(rows, k, percent)
 
 
+def test_bitmap_keeps_the_ids_asked_for(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 5, null, id) AS doc_id", "id AS text")
+    ids = rows.where("text % 50 = 5")
+    kept = nd._possibly_among(rows, ids, "doc_id")
+    assert kept.columns == rows.columns
+    assert kept.intersectAll(ids).count() == 400 and kept.count() < 400 + 2000
+
+
 def test_one_document_of_each_component_stays(spark, odd_docs):
     nameless = odd_docs.where("doc_id = 8").selectExpr("null", "text", "lang", "source", "n_tokens", "score")
     docs = odd_docs.union(odd_docs.where("doc_id = 7")).union(nameless)
