@@ -12,8 +12,8 @@ linked when their sets' Jaccard similarity reaches ``similarity``.
    copies costs one link each, not one per pair.
 3. The connected groups are candidates.  The same search, now on the full sets, confirms the links.
 
-Lists and groups above ``GROUP_ROWS`` members, or ``GROUP_SHINGLES`` shingles, are dealt into blocks, and each pair of blocks is a task
-of its own.  No pair is left out.
+Lists and groups above ``GROUP_ROWS`` members, or ``GROUP_SHINGLES`` shingles, are dealt into blocks, and
+each pair of blocks is a task of its own.  No pair is left out.
 
 Texts without words are linked with nothing.  Documents with equal sets are always in one component.
 A component is named by its least document id, null if no member has one.
@@ -296,10 +296,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each component, the one with the least id, and every text without words."""
     _, found = near_duplicates(docs, text, doc_id, shingle, similarity)
-    first = found.where("first").select(F.col("digest").alias("_first"), F.col("component_id").alias("_component"))
-    signed = _signed(docs.withColumn("_body", F.col(f"`{text}`").cast("string")), "_body", shingle, docs.columns)
-    signed = signed.withColumn("_digest", F.col("_set.digest")).drop("_set")
-    unlinked = signed.where("_digest is null").drop("_digest")
-    same = (F.col("_digest") == F.col("_first")) & F.col(doc_id).eqNullSafe(F.col("_component"))
-    kept = signed.where("_digest is not null").join(first, same).drop("_first", "_component")
-    return kept.dropDuplicates(["_digest"]).drop("_digest").union(unlinked)
+    first = found.where("first").select(F.col("digest").alias("first_digest"), "component_id")
+    # The columns travel in one struct, so that their names clash with none used here.
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(f"`{doc_id}`").alias("id"),
+        F.col(f"`{text}`").cast("string").alias("body"),
+    )
+    signed = _signed(rows, "body", shingle, ["row", "id"]).select("row", "id", "_set.digest")
+    same = (F.col("digest") == F.col("first_digest")) & F.col("id").eqNullSafe(F.col("component_id"))
+    kept = signed.where("digest is not null").join(first, same).dropDuplicates(["digest"])
+    return kept.select("row.*").union(signed.where("digest is null").select("row.*"))

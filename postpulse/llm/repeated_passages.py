@@ -297,10 +297,16 @@ def remove_repeats(
     docs: DataFrame, text: str = "text", length: int = 200, into: str = "repeats", keep: list[str] | None = None
 ) -> DataFrame:
     """``docs`` with a column ``into``: sizes, the number of removed spans, and the bytes that are left."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_body", F.col(f"`{text}`").cast("string"))
-    spans = repeated_spans(numbered, "_body", "_row", length)
-    spans = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
-    joined = numbered.join(spans, F.col("_row") == F.col("row"), "left")
+    names = [c for c in (docs.columns if keep is None else keep) if c != into]
+    # The columns travel in one struct, so that their names clash with none used here.
+    numbered = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("kept"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col(f"`{text}`").cast("string").alias("body"),
+    )
+    spans = repeated_spans(numbered, "body", "id", length)
+    spans = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    joined = numbered.join(spans, F.col("id") == F.col("row"), "left").select("kept", "spans", "body")
 
     def start():
         def run(part: pa.RecordBatch) -> list[dict]:
@@ -321,6 +327,5 @@ def remove_repeats(
 
         return run
 
-    names = [c for c in (docs.columns if keep is None else keep) if c != into]
-    found = with_text_column(joined.select(*[F.col(f"`{c}`") for c in names], "_spans", "_body"), "_body", into, RESULT, start, keep=[*names, "_spans"])
-    return found.drop("_spans")
+    found = with_text_column(joined, "body", "made", RESULT, start, keep=["kept", "spans"])
+    return found.select("kept.*", F.col("made").alias(into))

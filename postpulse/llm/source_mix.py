@@ -3,28 +3,37 @@
 Each source queues its documents in a shuffled order.  A document's virtual finish time is the
 source's size up to and with that document, divided by the source's target, so at any time every
 source has given the same share of its target.  A source whose target is larger than itself starts
-its queue again.  Sorted by finish time over all sources and cut at the total budget, the documents
-make the mix.
+its queue again.  Sorted by finish time over all sources, the copies make one queue, and the mix is what
+this queue holds up to the total budget.
 
 The budget is the size of the whole corpus.  Sources share it by weight, up to ``max_repeats`` times
 their own size; what is above that goes to the others by weight.
 
 All of it is built-in DataFrame work.  A source of any size is spread over many slices of its
-shuffled order.  Null texts have size 0; documents of size 0 are never needed and are taken 0 times.
+shuffled order, and the common queue over ranges of time; only the range in which the budget ends is sorted to
+find the cut.  Null texts have size 0; documents of size 0 are never needed and are taken 0 times.
 Documents without a source form a source of their own, the last.  Rows that agree in id, source and
-size are taken equally often.
+size end together and are taken equally often.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.session import shared_dir
+
 #: Slices of each source's shuffled order; sums of sizes are taken per slice first.
 SLICES = 4096
 
+#: Ranges of the common queue in one unit of time, in which every source gives its target, and the last time told apart.
+RANGES = 1 << 16
+LAST_TIME = 4
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -92,47 +101,63 @@ def plan_mix(
     queued = queued.withColumn("_end", end)
     end = F.col("_end")
 
-    # Copy number e of a document ends at (e * source size + end) / target.  All copies that end by
-    # time 1 fit the budget, which is the sum of the targets.
-    ended = F.when((size > 0) & (target >= end), F.floor(F.try_divide(target - end, total)) + 1).otherwise(0)
-    queued = queued.withColumn("_ended", F.least(ended, F.lit(max_repeats)).cast("bigint"))
-    # One copy per source runs when time 1 comes: these few take what is left, in order of finish.
-    running_end = F.col("_ended") * total + end
-    running = queued.where((size > 0) & (running_end - size < target) & (running_end > target))
-    running = running.where(F.col("_ended") < max_repeats)
-    running = running.select(
-        F.col("source").alias("_s"), F.col("_end").alias("_e"), size.alias("_size"), F.try_divide(running_end, target).alias("_at")
-    ).distinct()
-    left = queued.agg(F.sum(size) - F.sum(F.col("_ended") * size)).scalar()
-    by_finish = Window.orderBy("_at", F.col("_s").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    last = running.withColumn("_run", F.sum("_size").over(by_finish)).where(F.col("_run") <= left).select("_s", "_e")
-    taken = queued.join(last, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_end") == F.col("_e")) & (size > 0), "left")
-    repeats = F.col("_ended") + F.when(F.col("_e").isNotNull(), 1).otherwise(0)
-    return taken.select(
-        "doc_id",
-        "source",
-        "size",
-        "source_size",
-        F.coalesce("target", F.lit(0.0)).alias("target"),
-        repeats.alias("repeats"),
-        (repeats * size).alias("taken"),
-        F.try_divide(end, target).alias("finish"),
+    queued = queued.select("doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "_end")
+    path = posixpath.join(shared_dir(docs.sparkSession), "postpulse", "source_mix", uuid.uuid4().hex)
+    queued.write.parquet(path)
+    queued = docs.sparkSession.read.parquet(path)
+
+    # The common queue: copy number e of a document ends at (e * source size + end) / target.
+    copies = F.transform(
+        F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda e: (e * F.col("source_size") + F.col("_end")) / F.col("target")
     )
+    queued = queued.withColumn("_ends", F.when((F.col("size") > 0) & (F.col("target") > 0), copies))
+
+    def time_range(end: Column) -> Column:
+        return F.floor(F.least(end, F.lit(float(LAST_TIME))) * RANGES)
+
+    queue = queued.select("size", "source", F.explode("_ends").alias("_at")).withColumn("_range", time_range(F.col("_at")))
+    in_order = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = queue.groupBy("_range").agg(F.sum("size").alias("_held")).withColumn("_until", F.sum("_held").over(in_order))
+    budget = queued.agg(F.sum("size")).first()[0] or 0
+    # The range in which the budget ends, and what the queue holds before it.
+    cut = ranges.where(F.col("_until") > budget).orderBy("_range").first()
+    last, before = (cut["_range"], cut["_until"] - cut["_held"]) if cut else (LAST_TIME * RANGES + 1, 0)
+    place = F.struct("_at", F.col("source").isNull().alias("_none"), F.coalesce("source", F.lit("")).alias("_name"))
+    running = before + F.sum("size").over(Window.orderBy("_place"))
+    within = queue.where(F.col("_range") == last).select("size", place.alias("_place")).withColumn("_until", running)
+    stop = within.where(F.col("_until") <= budget).agg(F.max("_place").alias("stop")).first().stop
+
+    def fits(end: Column) -> Column:
+        if stop is None:  # not even the first copy of the last range
+            return F.lit(False)
+        at, none, name = map(F.lit, stop)
+        own = F.struct(F.col("source").isNull(), F.coalesce("source", F.lit("")))
+        return (end < at) | (end == at) & (own <= F.struct(none, name))
+
+    taken = F.filter("_ends", lambda end: (time_range(end) < last) | (time_range(end) == last) & fits(end))
+    repeats = F.coalesce(F.size(taken), F.lit(0)).cast("bigint")
+    repeats = F.when(F.col("_ends").isNull(), F.lit(0).cast("bigint")).otherwise(repeats)
+    planned = queued.withColumn("repeats", repeats).withColumn("taken", F.col("repeats") * F.col("size"))
+    finish = F.try_divide("_end", "target").alias("finish")
+    return planned.select("doc_id", "source", "size", "source_size", "target", "repeats", "taken", finish)
 
 
 def apply_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 17) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; rows without words stay once."""
+    """The mix in order of the common queue: ``docs`` with each row as often as it is taken.
+
+    Rows without words stay once, before the others.
+    """
     plan = plan_mix(docs, weights=weights, max_repeats=max_repeats, seed=seed).where("size > 0 and repeats > 0")
-    plan = plan.select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), "repeats"
-    )
-    plan = plan.dropDuplicates(["_id", "_source", "_words"]).withColumnRenamed("repeats", "_repeats")
-    sized = docs.withColumn("_size", word_count(F.col("text").cast("string")))
-    same = (
-        F.col("doc_id").eqNullSafe(F.col("_id"))
-        & F.col("source").cast("string").eqNullSafe(F.col("_source"))
-        & (F.col("_size") == F.col("_words"))
+    # Equal rows have equal plans.
+    plan = plan.dropDuplicates(["doc_id", "source", "size"])
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col("doc_id").alias("_id"),
+        F.col("source").cast("string").alias("_source"),
+        word_count(F.col("text").cast("string")).alias("_size"),
     )
-    times = F.when(F.col("_size") == 0, 1).otherwise(F.coalesce("_repeats", F.lit(0)))
-    copies = sized.join(plan, same, "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-    return copies.select(*[F.col(f"`{c}`") for c in docs.columns])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    times = F.when(F.col("_size") == 0, 1).otherwise(F.coalesce("repeats", F.lit(0))).cast("int")
+    copies = rows.join(plan, same, "left").where(times > 0)
+    copies = copies.select("row", "finish", F.try_divide("source_size", "target").alias("round"), F.explode(F.sequence(F.lit(0), times - 1)).alias("copy"))
+    return copies.orderBy(F.col("finish") + F.col("copy") * F.col("round")).select("row.*")

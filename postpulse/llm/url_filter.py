@@ -31,7 +31,8 @@ ALLOW, BLOCK = "allow", "block"
 #: Words, and tokens, that are broadcast at most: the most frequent ones.  All others are joined.
 VOCABULARY = 50_000
 
-LONGEST_WORD = 20
+#: Characters of the longest word looked for: a label of a host has no more.
+LONGEST_WORD = 63
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -175,10 +176,10 @@ def judge_urls(
         df.write.parquet(posixpath.join(root, name))
         return spark.read.schema(df.schema).parquet(posixpath.join(root, name))
 
-    names = pages.columns if keep is None else keep
-    split = pages.select(*[F.col(f"`{c}`") for c in names], F.col(f"`{url}`").alias("_url"))
-    host, path = host_and_path(F.col("_url").cast("string"))
-    split = split.withColumns({"host": host, "path": path}).drop("_url")
+    made = ("host", "path", "rule", "verdict")
+    names = [c for c in (pages.columns if keep is None else keep) if c not in made]
+    host, path = host_and_path(F.col(f"`{url}`").cast("string"))
+    split = pages.select(*[F.col(f"`{c}`") for c in names], host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     split = split.withColumns({"rule": rule, "verdict": verdict})
 

@@ -124,6 +124,24 @@ def test_mix_meets_its_targets(spark):
     assert sorted(got, key=str) == sorted(mixed(spark, rows), key=str)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_mix_equals_one_sorted_queue(spark, seed):
+    rng = random.Random(seed)
+    rows = [(i, rng.choice("aab") if i % 7 else None, "w " * rng.choice([0, 1, 5, 300]), 0) for i in range(150)]
+    got = mixed(spark, rows)
+    queue = [
+        (e * r.source_size / r.target + r.finish, r.source is None, r.source or "", r.doc_id, r.size)
+        for r in got if r.size for e in range(3)
+    ]
+    left, taken = sum(r.size for r in got), dict.fromkeys((r.doc_id for r in got), 0)
+    for *_, doc_id, size in sorted(queue):
+        left -= size
+        if left < 0:
+            break
+        taken[doc_id] += size
+    assert {r.doc_id: r.taken for r in got} == taken
+
+
 def test_mix_of_nothing(spark):
     assert mixed(spark, [(1, "a", None, 0), (2, "b", " ", 0)])[0].taken == 0
     assert source_mix.plan_mix(spark.createDataFrame([], "doc_id bigint, source string, text string")).count() == 0
@@ -134,6 +152,7 @@ def test_mixed_rows_repeat(spark, odd_docs):
     got = source_mix.apply_mix(docs, weights=(1, 1, 3))
     assert got.columns == docs.columns
     found = [r.doc_id for r in got.collect()]
+    assert {*found[:3]} == {2, 3, 6}  # without words
     repeats = {r.doc_id: r.repeats for r in source_mix.plan_mix(docs, weights=(1, 1, 3)).collect()}
     assert found.count(2) == found.count(3) == found.count(6) == 1
     for doc_id in (1, 4, 5, 7, 8, 9, 10):

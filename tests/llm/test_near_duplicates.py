@@ -70,6 +70,8 @@ def test_one_document_of_each_component_stays(spark, odd_docs):
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 9, 10]  # 4 repeats the text of 7 and 8
+    clashing = docs.withColumnsRenamed({"lang": "digest", "score": "row", "source": "_first"})
+    assert nd.drop_near_duplicates(clashing).columns == clashing.columns
     nameless = odd_docs.where("doc_id in (7, 8)").selectExpr("cast(null as bigint) doc_id", "text")
     assert nd.drop_near_duplicates(nameless).count() == 1
     assert nd.drop_near_duplicates(odd_docs.limit(0)).count() == 0
