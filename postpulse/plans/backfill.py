@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.functions import ntz_literal, report_day
+from postpulse.functions import ntz_literal
 from postpulse.operators import snapshots
 from postpulse.plans.storage import Ledger, child, input_mark, overwrite_days, read_days_table
 from postpulse.session import job_dir
@@ -39,23 +39,24 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 
 
-def report_days(readings: DataFrame) -> list[dt.date]:
-    """Distinct report days present (one small row per calendar day)."""
-    days = readings.where(F.col("stats_date").isNotNull()).select(report_day("stats_date").alias("d")).distinct()
-    return sorted(r.d for r in days.collect())
+def reading_spans(readings: DataFrame) -> dict[dt.date, tuple[dt.datetime, dt.datetime]]:
+    """The first and last reading time of each report day present (one small row per calendar day)."""
+    usable = snapshots.usable_readings(readings).groupBy("reading_dt")
+    rows = usable.agg(F.min(snapshots.TS).alias("first"), F.max(snapshots.TS).alias("last")).collect()
+    return {r["reading_dt"]: (r["first"], r["last"]) for r in sorted(rows)}
 
 
-def chunk_rows(readings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    keyed = snapshots.usable_readings(readings, lo, hi)
-    # Every latest time is one of the chunk's own reading times, so their range bounds the
-    # readings to match.  One global aggregate, partial in every task, with no shuffle by key.
-    bounds = keyed.agg(F.min(snapshots.TS).alias("lo"), F.max(snapshots.TS).alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        return None
-    latest = snapshots.latest_reading_times(keyed)
+def chunk_rows(readings: DataFrame, chunk: list[dt.date], spans: dict[dt.date, tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """Snapshot rows of the days of ``chunk``, matched to readings of every day that has some at the same times.
+
+    Every latest time is one of the chunk's own reading times, so only days whose times overlap these are read.
+    """
+    first, last = min(spans[d][0] for d in chunk), max(spans[d][1] for d in chunk)
+    days = [d for d, (lo, hi) in spans.items() if lo <= last and hi >= first]
+    latest = snapshots.latest_reading_times(snapshots.usable_readings(readings, chunk[0], chunk[-1]))
     # An ingested table's own stats_dt would clash with the day taken from ``latest``.
-    matched = snapshots.usable_readings(readings).drop("stats_dt")
-    matched = matched.where(F.col(snapshots.TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi)))
+    matched = snapshots.usable_readings(readings, days[0], days[-1]).drop("stats_dt")
+    matched = matched.where(F.col(snapshots.TS).between(ntz_literal(first), ntz_literal(last)))
     return latest.join(matched, [snapshots.ID, snapshots.TS], "inner").select(*snapshots.SNAPSHOT_COLUMNS)
 
 
@@ -65,17 +66,16 @@ def backfill_snapshot(spark: SparkSession, readings: DataFrame, out_dir: str, ch
     table = child(out_dir, "snapshot")
     mark = input_mark(readings)
     done = set(ledger.done())
-    days = report_days(readings)
+    spans = reading_spans(readings)
+    days = list(spans)
     pending = [d for d in days if f"{d} {mark}" not in done]
     written = read_days_table(spark, table, SNAPSHOT_SCHEMA)
     gone = sorted({r.stats_dt for r in written.select("stats_dt").distinct().collect()} - set(days))
     overwrite_days(spark.createDataFrame([], SNAPSHOT_SCHEMA), table, gone)
     for i in range(0, len(pending), chunk_days):
         chunk = pending[i : i + chunk_days]
-        rows = chunk_rows(readings, chunk[0], chunk[-1])
-        if rows is not None:
-            # Pending days may skip recorded ones; keep only the chunk's own days.
-            overwrite_days(rows.where(F.col("stats_dt").isin(chunk)), table, chunk)
+        # Pending days may skip recorded ones; keep only the chunk's own days.
+        overwrite_days(chunk_rows(readings, chunk, spans).where(F.col("stats_dt").isin(chunk)), table, chunk)
         ledger.record_many([(f"{d} {mark}", 0) for d in chunk])
     return read_days_table(spark, table, SNAPSHOT_SCHEMA)
 

@@ -123,7 +123,7 @@ class SnapshotStore:
     def apply(self, batch: DataFrame, batch_key: str) -> list[dt.date]:
         """Merge one batch of raw readings; return the report days whose rows were replaced.
 
-        ``batch_key`` names the batch; applying the same key again replaces its readings.
+        ``batch_key`` names the batch; applying the same batch again under its key changes nothing.
         Days that an interrupted run had left unfinished are returned too.
         """
         finished = self.finish_pending()
