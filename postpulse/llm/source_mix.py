@@ -77,9 +77,15 @@ def plan_mix(
     """
     size = word_count(F.col("text").cast("string")) if size is None else size
     shuffled = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size")).select(
-        "*", shuffled.alias("_place"), F.pmod(shuffled, F.lit(SLICES)).alias("_slice")
-    )
+    spark, path = docs.sparkSession, posixpath.join(shared_dir(docs.sparkSession), "postpulse", "source_mix", uuid.uuid4().hex)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(posixpath.join(path, name))
+        return spark.read.parquet(posixpath.join(path, name))
+
+    # Words are counted once.
+    rows = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size")), "sizes")
+    rows = rows.select("*", shuffled.alias("_place"), F.pmod(shuffled, F.lit(SLICES)).alias("_slice"))
     slices = rows.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"))
     order = Window.partitionBy("source").orderBy("_slice")
     whole = Window.partitionBy("source")
@@ -102,9 +108,7 @@ def plan_mix(
     end = F.col("_end")
 
     queued = queued.select("doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "_end")
-    path = posixpath.join(shared_dir(docs.sparkSession), "postpulse", "source_mix", uuid.uuid4().hex)
-    queued.write.parquet(path)
-    queued = docs.sparkSession.read.parquet(path)
+    queued = stored(queued, "queued")
 
     # The common queue: copy number e of a document ends at (e * source size + end) / target.
     copies = F.transform(
