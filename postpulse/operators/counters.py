@@ -140,8 +140,7 @@ def followers_by_name(account_readings: DataFrame, accounts: DataFrame, platform
     """Followers per display name and report day: the sum over the name's accounts read on that day.
 
     An account counts with its latest reading of the day.  The sum is null if one of these has no count, as
-    a total over part of the accounts would look like a loss of followers; ``n_accounts`` tells how many
-    were read.
+    a total over part of the accounts would look like a loss of followers.
     """
     per_day = followers_by_day(account_readings)
     names = accounts.where(F.col("platform_id") == platform_id).select(F.col("id").alias("account_id"), "display_name")
@@ -149,7 +148,7 @@ def followers_by_name(account_readings: DataFrame, accounts: DataFrame, platform
     return (
         per_day.join(names.distinct(), "account_id")
         .groupBy("display_name", "stats_dt")
-        .agg(F.count(F.lit(1)).alias("n_accounts"), F.when(whole, F.sum("followers")).alias("followers"))
+        .agg(F.when(whole, F.sum("followers")).alias("followers"))
     )
 
 

@@ -93,7 +93,7 @@ FOLLOWERS_CTE = """
     FROM account_stats WHERE account_id IS NOT NULL AND stats_date IS NOT NULL)
   WHERE stats_ts = latest GROUP BY account_id, day
 ), follower_counts AS (
-  SELECT n.display_name, d.day AS stats_dt, count(*) AS n_accounts,
+  SELECT n.display_name, d.day AS stats_dt,
          CASE WHEN count(d.followers) = count(*) THEN CAST(sum(d.followers) AS BIGINT) END AS followers
   FROM account_days d JOIN (SELECT DISTINCT id, display_name FROM accounts WHERE platform_id = 1) n ON n.id = d.account_id
   GROUP BY n.display_name, d.day

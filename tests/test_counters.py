@@ -51,7 +51,7 @@ def test_scorecard(spark):
     day, early, late = ts("2017-12-18 00:00:00"), ts("2017-12-18 08:00:00"), ts("2017-12-18 20:00:00")
     read = spark.createDataFrame([(1, day, early, 9), (1, day, late, 4), (4, day, late, 2), (2, day, late, 0)], kind)
     followers = counters.followers_by_name(read, tables[1], 1)
-    assert {tuple(r) for r in followers.collect()} == {("Alpha", D(2017, 12, 18), 2, 6), ("Beta", D(2017, 12, 18), 1, 0)}
+    assert {tuple(r) for r in followers.collect()} == {("Alpha", D(2017, 12, 18), 6), ("Beta", D(2017, 12, 18), 0)}
     cards = {r.display_name: r for r in counters.scorecard(usable_readings(readings, START, END), posts, followers).collect()}
     assert (cards["Alpha"].n_posts, cards["Alpha"].total_engagement, cards["Alpha"].engagement_per_follower) == (3, 18.0, 3.0)
     assert (cards["Beta"].n_posts, cards["Beta"].total_saved, cards["Beta"].engagement_per_follower) == (1, None, None)
