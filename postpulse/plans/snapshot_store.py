@@ -1,32 +1,36 @@
 """A stored latest-daily-snapshot table kept current from batches of new readings.
 
-The store holds two day-partitioned tables under one folder:
+The store holds two tables under one folder, each partitioned by a day and a small number:
 
-* ``history``: every usable reading of the range, partitioned by the day of its reading time
-  (``ts_dt``) and by the batch that delivered it.  Rewriting a batch's partitions makes
-  re-applying a batch a no-op.
-* ``snapshot``: the latest daily snapshot, partitioned by report day (``stats_dt``) and by a hash
-  of the post (``slice``), with the reading time of each row.
+* ``history``: every usable reading of the range, by the day of its reading time (``ts_dt``) and
+  by a hash of the batch that delivered it (``slice``).  Batches share slices, so the number of
+  folders does not grow with the number of batches.
+* ``snapshot``: the latest daily snapshot, by report day (``stats_dt``) and by a hash of the post
+  (``slice``), with the reading time of each row.
 
 Applying a batch touches the (post, day) keys whose latest time may change:
 
 1. keys that receive a reading at or after their stored latest time (their new latest time
-   is the batch's), and
+   is the batch's),
 2. stored keys whose latest time equals the time of a batch reading filed under another day
-   (a tie that now gains a reading).
+   (a tie that now gains a reading), and
+3. if the batch had been applied before with other readings: keys whose latest time is that of
+   a reading which it no longer holds.
 
 For each touched key, the rows are rebuilt from ``history`` by (post, latest time); the join
-carries ``ts_dt``, so only the history partitions of those times are read.  Only the slices of
-days that hold touched keys are rewritten, from a staging table written first, so the rewrite
-never reads the files it replaces.  The staged days are noted in ``pending`` until they are in
-place; a job that dies between deleting and writing a slice finishes that step when the next
+carries ``ts_dt``, so only the history partitions of those times are read.  Only partitions with
+changes are rewritten.  Their new content, of both tables, is first written to ``staging``, so the
+rewrite never reads the files it replaces.  What is staged is noted in ``pending`` until it is in
+place; a job that dies between deleting and writing a partition finishes that step when the next
 batch comes.  The result after any sequence of batches, in any order, equals the snapshot
-computed over all readings applied so far.
+computed over the readings that each batch held when last applied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import zlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +52,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("reading_dt", T.DateType()),
         T.StructField("ts_dt", T.DateType()),
         T.StructField("batch", T.StringType()),
+        T.StructField("slice", T.IntegerType()),
     ]
 )
 
@@ -62,13 +67,24 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 
-PENDING_SCHEMA = T.StructType([T.StructField("stats_dt", T.DateType())])
+# Without a slice: a day of the snapshot with staged rows.  With one: a partition left without rows.
+PENDING_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("slice", T.IntegerType()),
+    ]
+)
+# The stored tables with their day columns.
+DAY_COLUMNS = {"history": "ts_dt", "snapshot": "stats_dt"}
+SCHEMAS = {"history": HISTORY_SCHEMA, "snapshot": STORED_SCHEMA}
+READING = [c for c in HISTORY_SCHEMA.fieldNames() if c not in ("batch", "slice")]
 
 
 class SnapshotStore:
     """The latest daily snapshot of ``start..end``, stored under ``root``.
 
-    Each day is stored in ``slices`` slices; a store keeps the number it was begun with.
+    Each day of both tables is stored in ``slices`` slices; a store keeps the number it was begun with.
     """
 
     def __init__(self, spark: SparkSession, root: str, start: dt.date, end: dt.date, slices: int = 8):
@@ -95,56 +111,72 @@ class SnapshotStore:
         return read_table_or_empty(self.spark, self.history_path, HISTORY_SCHEMA)
 
     # Writing ---------------------------------------------------------------------------
-    def note_pending(self, days: list[dt.date]) -> None:
-        noted = F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("stats_dt")
+    def staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(child(self.staging_path, name))
+
+    def note_pending(self, steps: Iterable[tuple[str, dt.date, int | None]]) -> None:
+        rows = F.array(*[F.struct(*map(F.lit, step)) for step in steps])
+        noted = F.inline(rows.cast(T.ArrayType(PENDING_SCHEMA)))
         overwrite_table(self.spark.range(0, 1, 1, 1).select(noted), self.pending_path)
 
+    def pending(self) -> list[tuple[str, dt.date, int | None]]:
+        # At most one row for each partition of the two tables.
+        return [tuple(r) for r in read_table_or_empty(self.spark, self.pending_path, PENDING_SCHEMA).collect()]
+
     def put_in_place(self) -> None:
-        """Replace the stored slices that the staging table holds; doing it twice changes nothing."""
-        staged = self.spark.read.schema(STORED_SCHEMA).parquet(self.staging_path)
-        (
-            staged.hint("rebalance", "stats_dt", "slice")
-            .sortWithinPartitions("stats_dt", "slice", TS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("stats_dt", "slice")
-            .parquet(self.snapshot_path)
-        )
+        """Replace the partitions that are staged or noted as empty; doing it twice changes nothing."""
+        for name, day in DAY_COLUMNS.items():
+            (
+                self.staged(name)
+                .hint("rebalance", day, "slice")
+                .sortWithinPartitions(day, "slice", *["batch"] * (name == "history"), TS)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(day, "slice")
+                .parquet(child(self.root, name))
+            )
+        for name, date, number in self.pending():
+            if number is not None:
+                nothing = self.staged(name).drop(DAY_COLUMNS[name], "slice").limit(0)
+                overwrite_table(nothing, child(self.root, name, f"{DAY_COLUMNS[name]}={date}", f"slice={number}"))
         self.note_pending([])
 
-    def finish_pending(self) -> list[dt.date]:
-        """Put in place what an interrupted run had staged; return its days."""
-        # At most one row for each day of the range.
-        days = [r.stats_dt for r in read_table_or_empty(self.spark, self.pending_path, PENDING_SCHEMA).collect()]
-        if days:
+    def finish_pending(self) -> set[dt.date]:
+        """Put in place what an interrupted run had staged; return the report days it changes."""
+        steps = self.pending()
+        if steps:
             self.put_in_place()
-        return days
+        return {day for name, day, _ in steps if name == "snapshot"}
 
     def apply(self, batch: DataFrame, batch_key: str) -> list[dt.date]:
         """Merge one batch of raw readings; return the report days whose rows were replaced.
 
-        ``batch_key`` names the batch; applying the same batch again under its key changes nothing.
-        Days that an interrupted run had left unfinished are returned too.
+        ``batch_key`` names the batch.  Applying a batch again under its key replaces the readings it
+        had delivered before; the same readings again change nothing.  Days that an interrupted run
+        had left unfinished are returned too.
         """
         finished = self.finish_pending()
+        number = zlib.crc32(batch_key.encode()) % self.slices
+        of_slice = self.history().where(F.col("slice") == number)
+        before = of_slice.where(F.col("batch") == batch_key)
+        replaces = not before.isEmpty()
         usable = (
             snapshots.usable_readings(batch, self.start, self.end)
-            .withColumn("ts_dt", report_day(TS))
-            .withColumn("batch", F.lit(batch_key))
+            .withColumns({"ts_dt": report_day(TS), "batch": F.lit(batch_key), "slice": F.lit(number)})
             .select(*HISTORY_SCHEMA.fieldNames())
         )
-        (
-            usable.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ts_dt", "batch")
-            .parquet(self.history_path)
-        )
-        fresh = self.history().where(F.col("batch") == batch_key)
+        days = usable.select("ts_dt")
+        if replaces:
+            days = days.unionByName(before.select("ts_dt"))
+        others = of_slice.where(F.col("batch") != batch_key).join(days.distinct(), "ts_dt", "left_semi")
+        overwrite_table(usable.unionByName(others), child(self.staging_path, "history"))
+        fresh = self.staged("history").where(F.col("batch") == batch_key)
         # The batch's reading-time range (one small row); ties can only sit at those times.
         bounds = fresh.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).first()
-        if bounds is None or bounds.lo is None:
+        if bounds.lo is None and not replaces:
             return sorted(finished)
         stored = self.stored()
+        readings = self.history().where(F.col("batch") != batch_key).unionByName(fresh).select(*READING)
 
         batch_latest = fresh.groupBy(ID, F.col("reading_dt").alias("stats_dt")).agg(F.max(TS).alias("new_ts"))
         stored_latest = stored.groupBy(ID, "stats_dt").agg(F.max(TS).alias("old_ts"))
@@ -160,33 +192,41 @@ class SnapshotStore:
         )
         # Every row of a stored key carries the key's latest time, so filtering rows to the
         # batch's time range (pushed to the scan) keeps exactly the keys that can tie.
-        in_range = stored.where(F.col(TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi)))
-        batch_times = fresh.select(ID, TS).distinct()
+        in_range = F.lit(False) if bounds.lo is None else F.col(TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi))
         tied = (
-            in_range.select(ID, "stats_dt", TS)
+            stored.where(in_range)
+            .select(ID, "stats_dt", TS)
             .distinct()
-            .join(batch_times, [ID, TS], "left_semi")
+            .join(fresh.select(ID, TS).distinct(), [ID, TS], "left_semi")
             .join(advanced, [ID, "stats_dt"], "left_anti")
         )
-        of_post = F.pmod(F.xxhash64(ID), F.lit(self.slices)).cast("int")
-        touched = advanced.unionByName(tied).withColumns({"ts_dt": report_day(TS), "slice": of_post})
-        rebuilt = touched.join(self.history().drop("batch"), [ID, TS, "ts_dt"], "inner").select(
-            *STORED_SCHEMA.fieldNames()
-        )
-        touched_slices = touched.select("stats_dt", "slice").distinct()
-        kept = stored.join(touched_slices, ["stats_dt", "slice"], "left_semi").join(
-            touched.select(ID, "stats_dt"), [ID, "stats_dt"], "left_anti"
-        )
-        # Materialise the new content of the touched slices in the store's staging table before
-        # they are replaced; the rewrite then reads only the staged rows.
-        overwrite_table(kept.unionByName(rebuilt).select(*STORED_SCHEMA.fieldNames()), self.staging_path)
-        content = self.spark.read.schema(STORED_SCHEMA).parquet(self.staging_path)
-        # The touched days: bounded by the number of days in the range.
-        days = sorted(r.stats_dt for r in content.select("stats_dt").distinct().collect())
-        if days:
-            self.note_pending(days)
-            self.put_in_place()
-        return sorted({*finished, *days})
+        latest = advanced.unionByName(tied)
+        keys = latest.select(ID, "stats_dt")
+        if replaces:
+            withdrawn = before.select(*READING).exceptAll(fresh.select(*READING)).select(ID, TS).distinct()
+            shaken = stored.join(withdrawn, [ID, TS], "left_semi").select(ID, "stats_dt").distinct()
+            left = readings.withColumnRenamed("reading_dt", "stats_dt").join(shaken, [ID, "stats_dt"], "left_semi")
+            latest = latest.join(shaken, [ID, "stats_dt"], "left_anti").unionByName(
+                left.groupBy(ID, "stats_dt").agg(F.max(TS).alias(TS))
+            )
+            keys = keys.unionByName(shaken).distinct()
+        of_post = F.pmod(F.xxhash64(ID), F.lit(self.slices)).cast("int").alias("slice")
+        rebuilt = latest.select("*", report_day(TS).alias("ts_dt"), of_post).join(readings, [ID, TS, "ts_dt"])
+        touched = keys.select("stats_dt", of_post).distinct()
+        kept = stored.join(touched, ["stats_dt", "slice"], "left_semi").join(keys, [ID, "stats_dt"], "left_anti")
+        rows = kept.unionByName(rebuilt.select(*STORED_SCHEMA.fieldNames()))
+        overwrite_table(rows, child(self.staging_path, "snapshot"))
+
+        # Days and partitions: bounded by the number of days in the range.
+        steps = [("snapshot", r.stats_dt, None) for r in self.staged("snapshot").select("stats_dt").distinct().collect()]
+        if replaces:
+            for name, changed in (("history", before.select("ts_dt", "slice")), ("snapshot", touched)):
+                by = [DAY_COLUMNS[name], "slice"]
+                emptied = changed.distinct().join(self.staged(name), by, "left_anti")
+                steps += [(name, *r) for r in emptied.select(*by).collect()]
+        self.note_pending(steps or [("history", self.start, None)])
+        self.put_in_place()
+        return sorted(finished | {day for name, day, _ in steps if name == "snapshot"})
 
 
 def store_root(spark: SparkSession, name: str) -> str:

@@ -151,3 +151,32 @@ def test_an_emptied_day_leaves_no_rows(spark, scratch):
     storage.overwrite_days(df, path, days)
     storage.overwrite_days(df.where("n = 1"), path, days)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, days[1])]
+
+
+def test_a_batch_applied_again_replaces_its_readings(spark, scratch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end, slices=2)
+
+    def put(key, *readings):
+        return [d.day for d in store.apply(spark.createDataFrame(list(readings), POST_STATS_SCHEMA), key)]
+
+    late = ("a", DAY, DAY + dt.timedelta(days=2), 9, 9, 9, 9, None)
+    put("first", reading("a", 0, 1), reading("b", 0, 2))
+    put("second", late, reading("b", 1, 5), reading("c", 2, 6))
+    assert stored(store) == [("a", 5, 9), ("b", 5, 2), ("b", 6, 5), ("c", 7, 6)]
+    assert put("second", late, reading("b", 1, 5), reading("c", 2, 6)) == [5, 6, 7]
+    assert stored(store) == [("a", 5, 9), ("b", 5, 2), ("b", 6, 5), ("c", 7, 6)]
+    # Without the late reading the first batch's is the latest again; a day without readings is cleared.
+    assert put("second", reading("c", 2, 7)) == [5, 6, 7]
+    assert stored(store) == [("a", 5, 1), ("b", 5, 2), ("c", 7, 7)]
+    assert put("second") == [7]
+    assert stored(store) == [("a", 5, 1), ("b", 5, 2)]
+    assert store.history().count() == 2
+
+
+def test_history_folders_do_not_grow_with_the_batches(spark, scratch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end, slices=2)
+    for i in range(6):
+        store.apply(spark.createDataFrame([reading(f"p{i}", 0, i)], POST_STATS_SCHEMA), f"batch {i}")
+    folders = {posixpath.dirname(f) for f in store.history().inputFiles()}
+    assert len(folders) <= 2 and len(store.history().inputFiles()) <= 2
+    assert stored(store) == [(f"p{i}", 5, i) for i in range(6)]
