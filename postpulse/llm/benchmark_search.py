@@ -24,6 +24,11 @@ from postpulse.llm.textscan import NOT_ALPHANUMERIC
 _LOWER = bytes(range(256)).lower().translate(bytes(32 if b in NOT_ALPHANUMERIC else b for b in range(256)))
 _BLOCK = 2
 
+#: One or more of the bytes between words, for Spark's ``split``.
+_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Windows that travel in one row while the benchmark is dealt into blocks.
+_PASSAGE = 1000
+
 RESULT = "struct<n_words:bigint, spans:array<struct<first:bigint, last:bigint>>, items:array<string>>"
 
 
@@ -77,21 +82,42 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def pattern_blocks(benchmark: DataFrame, item: str, text: str, size: int, limit: int) -> Iterator[list[PatternTable]]:
-    """The benchmark's patterns in blocks of about ``limit``, so that no block outgrows a worker."""
+def in_blocks(benchmark: DataFrame, item: str, text: str, size: int, limit: int) -> tuple[DataFrame, int]:
+    """The benchmark's texts, cut into passages and dealt into blocks of about ``limit`` windows.
+
+    Returns a table (item, passage, block) and the number of blocks.  Passages of one text overlap, so
+    that each of its windows lies in exactly one of them; an item may have passages in several blocks.
+    """
+    words = F.filter(F.split(F.col(f"`{text}`").cast("string"), _GAP), lambda w: w != "")
+    items = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), words.alias("words"))
+    n_windows = F.greatest(F.size("words") - (size - 1), F.lit(1))
+    items = items.where(F.size("words") > 0).withColumn("n_windows", n_windows)
+    total = items.agg(F.sum("n_windows")).first()[0] or 0
+    n_blocks = max(1, -(-total // limit))
+    step = min(_PASSAGE, limit)
+    starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), "n_windows", F.lit(step))))
+    passage = F.array_join(F.slice("words", F.col("start"), F.lit(step + size - 1)), " ")
+    block = F.pmod(F.xxhash64("item", "start", "passage"), F.lit(n_blocks))
+    return starts.withColumn("passage", passage).select("item", "passage", block.alias("block")), n_blocks
+
+
+def pattern_tables(passages: DataFrame, size: int) -> list[PatternTable]:
+    """The search tables of one block, whose size is bounded."""
     patterns: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    held = 0
-    for row in benchmark.select(F.col(item).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        for window in windows(split_words(row[1]), size):
+    for row in passages.select("item", "passage").toLocalIterator():
+        for window in windows(split_words(row.passage), size):
             items = patterns.setdefault(len(window), {}).setdefault(window, set())
-            held += 1
-            if row[0] is not None:
-                items.add(row[0])
-        if held >= limit:
-            yield [PatternTable(n, p) for n, p in patterns.items()]
-            patterns, held = {}, 0
-    if patterns:
-        yield [PatternTable(n, p) for n, p in patterns.items()]
+            if row.item is not None:
+                items.add(row.item)
+    return [PatternTable(n, p) for n, p in patterns.items()]
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def find_passages(
@@ -108,7 +134,9 @@ def find_passages(
     """``docs`` with a column ``into``: word count, hit spans in words, and ids of the items found.
 
     A benchmark of more than ``patterns_at_once`` windows is searched for in several blocks, one
-    pass over the documents each, so every pattern counts whatever the benchmark's size.
+    pass over the documents each, so every pattern counts whatever the benchmark's size.  Each pass
+    is stored in the checkpoint folder before the next block is loaded: the driver and the workers
+    hold one block at a time.
     """
 
     def searcher(tables: list[PatternTable]):
@@ -128,18 +156,18 @@ def find_passages(
         return start
 
     kept = [c for c in (docs.columns if keep is None else keep) if c != into]
-    blocks = list(pattern_blocks(benchmark, item, item_text, window, patterns_at_once)) or [[]]
-    out = docs.select(*{c: F.col(f"`{c}`") for c in [*kept, text]}.values())
-    for i, tables in enumerate(blocks):
-        last = i == len(blocks) - 1
-        now = kept if last else list(dict.fromkeys([*kept, text]))
-        previous = f"{into}_before"
+    passages, n_blocks = in_blocks(benchmark, item, item_text, window, patterns_at_once)
+    out = docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])])
+    before = unused(out, f"{into}_before")
+    for i in range(n_blocks):
         if i:
-            out = out.withColumnRenamed(into, previous)
-        out = with_text_column(out, text, into, RESULT, searcher(tables), keep=[*now, *[previous] * bool(i)])
+            out = out.checkpoint().withColumnRenamed(into, before)
+        tables = pattern_tables(passages.where(F.col("block") == i), window)
+        now = kept if i == n_blocks - 1 else list(dict.fromkeys([*kept, text]))
+        out = with_text_column(out, text, into, RESULT, searcher(tables), keep=[*now, *[before] * bool(i)])
         if i:
-            out = out.withColumn(into, _merged(F.col(previous), F.col(into))).drop(previous)
-    return out.select(*[F.col(f"`{c}`") for c in kept], F.col(into))
+            out = out.withColumn(into, _merged(F.col(before), F.col(into))).drop(before)
+    return out
 
 
 def _merged(a, b):
@@ -172,5 +200,6 @@ def n_hit(passages):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark window, with their columns unchanged."""
-    found = find_passages(docs, benchmark, into="_passages", **options)
-    return found.where(F.size(F.col("_passages.spans")) == 0).drop("_passages")
+    into = unused(docs, "_passages")
+    found = find_passages(docs, benchmark, into=into, **options)
+    return found.where(F.size(F.col(into)["spans"]) == 0).drop(into)

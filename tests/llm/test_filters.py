@@ -47,6 +47,20 @@ def test_benchmark_passages_match_brute_force(spark, odd_docs, at_once):
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in got if not r.hit}
 
 
+def test_long_benchmark_texts_keep_every_window_across_blocks(spark):
+    body = [f"w{i}" for i in range(2500)]
+    benchmark = spark.createDataFrame([("long", " ".join(body))], "item_id string, text string")
+    docs = spark.createDataFrame(
+        [(i, " ".join(["x", *body[i : i + 10], "y"]), "mine") for i in range(0, 2491, 3)],
+        "doc_id int, text string, _passages string",
+    )
+    got = benchmark_search.find_passages(docs, benchmark, patterns_at_once=1200)
+    assert {(r.passages.n_words, r.passages.spans[0].first, r.passages.spans[0].last) for r in got.collect()} == {(12, 1, 10)}
+    assert benchmark_search.drop_contaminated(docs, benchmark).count() == 0
+    clean = benchmark_search.drop_contaminated(docs.selectExpr("doc_id", "'x' AS text", "_passages"), benchmark)
+    assert {r._passages for r in clean.collect()} == {"mine"}
+
+
 def test_benchmark_search_of_empty_tables(odd_docs):
     none = odd_docs.selectExpr("doc_id item_id", "text").limit(0)
     assert benchmark_search.drop_contaminated(odd_docs, none).count() == 10
