@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,17 +68,28 @@ def read_days_table(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def input_mark(*tables: DataFrame) -> str:
-    """A short text that changes when a file that the tables read is added, removed or rewritten.
+    """A short text that changes when a file with rows of the tables is added, removed or rewritten.
 
-    Only the files' names, sizes and times are read.  Tables that read no file have no mark.
+    Each row of a table read straight from files, perhaps filtered, carries its file's name, size and
+    time; the tasks reduce these to one number, so no list of files is passed around.  Other tables,
+    such as unions, are known by the list of their files, and have no mark if they read none.
     """
-    files = sorted({f for df in tables for f in df.inputFiles()})
-    if not files:
+    states = []
+    for i, df in enumerate(tables):
+        try:
+            files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            state = F.xxhash64(F.lit(i), "file_path", "file_size", F.unix_micros("file_modification_time"))
+            states.append(files.select(state.alias("state")))
+        except AnalysisException:
+            names = sorted(set(df.inputFiles()))
+            if names:
+                listed = df.sparkSession.read.format("binaryFile").load(names)
+                state = F.xxhash64(F.lit(i), "path", "length", F.unix_micros("modificationTime"))
+                states.append(listed.select(state.alias("state")))
+    if not states:
         return ""
-    listed = tables[0].sparkSession.read.format("binaryFile").load(files)
-    state = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
-    n, mark = listed.agg(F.count("path"), F.bit_xor(state)).first()
-    return f"{n}-{mark % (1 << 64):x}"
+    n, mark = reduce(DataFrame.unionByName, states).agg(F.count("state"), F.bit_xor("state")).first()
+    return f"{n}-{(mark or 0) % (1 << 64):x}"
 
 
 class Ledger:

@@ -180,3 +180,18 @@ def test_history_folders_do_not_grow_with_the_batches(spark, scratch):
     folders = {posixpath.dirname(f) for f in store.history().inputFiles()}
     assert len(folders) <= 2 and len(store.history().inputFiles()) <= 2
     assert stored(store) == [(f"p{i}", 5, i) for i in range(6)]
+
+
+def test_mark_follows_the_files_of_a_table(spark, scratch):
+    path = posixpath.join(scratch, "numbers")
+    spark.range(0, 10, 1, 2).write.parquet(path)
+
+    def marks():
+        table = spark.read.parquet(path)
+        return [storage.input_mark(df) for df in (table, table.where("id % 5 > 1"), table.union(table))]
+
+    first = marks()
+    assert first == marks() and all(m.startswith("2-") for m in first)
+    spark.range(4).coalesce(1).write.mode("append").parquet(path)
+    assert all(m.startswith("3-") for m in marks())
+    assert storage.input_mark(spark.createDataFrame([(1,)], "n int")) == ""
