@@ -69,39 +69,51 @@ def counter_drops(readings: DataFrame, metrics: Sequence[str] = METRICS) -> Data
     """Per metric and day, the steps between a post's successive known values, and those that fall.
 
     A post may hold a large share of all readings, so its steps are taken hour by hour.  One row an hour
-    then carries the first and last value, from which the steps between hours follow.
+    then carries the first and last values, from which the steps between hours follow.  The metrics stay side
+    by side until they are counted, so each reading is shuffled once, not once for each metric.
     """
+    hour = [ID, "read_dt", "hour"]
     known = (
         readings.where(F.col(ID).isNotNull() & F.col(TS).isNotNull())
-        .groupBy(ID, TS)
+        .select(ID, TS, *metrics, F.to_date(TS).alias("read_dt"), F.hour(TS).alias("hour"))
+        .repartition(*hour)
+        .groupBy(*hour, TS)
         .agg(*[F.max(m).alias(m) for m in metrics])
-        .unpivot([ID, TS], list(metrics), "variable", "value")
-        .where("value IS NOT NULL")
-        .withColumns({"read_dt": F.to_date(TS), "hour": F.hour(TS)})
     )
-    series = [ID, "variable", "read_dt", "hour"]
-    fall = F.lag("value").over(Window.partitionBy(*series).orderBy(TS)) - F.col("value")
-    hours = (
-        known.withColumn("fall", fall)
-        .groupBy(*series)
-        .agg(
-            F.count("fall").alias("steps"),
-            F.count_if(F.col("fall") > 0).alias("drops"),
-            F.max("fall").alias("most"),
-            F.min_by("value", TS).alias("first"),
-            F.max_by("value", TS).alias("last"),
+    earlier = Window.partitionBy(*hour).orderBy(TS).rowsBetween(Window.unboundedPreceding, -1)
+    falls = {f"{m}_fall": F.last(m, ignorenulls=True).over(earlier) - F.col(m) for m in metrics}
+    within = []
+    for m in metrics:
+        fall, at = F.col(f"{m}_fall"), F.when(F.col(m).isNotNull(), F.col(TS))
+        steps = F.struct(F.count(fall).alias("steps"), F.count_if(fall > 0).alias("drops"), F.max(fall).alias("most"))
+        within += [
+            F.when(F.count(fall) > 0, steps).alias(f"{m}_within"),
+            F.min_by(m, at).alias(f"{m}_first"),
+            F.max_by(m, at).alias(f"{m}_last"),
+        ]
+    hours = known.withColumns(falls).groupBy(*hour).agg(*within)
+    before = Window.partitionBy(ID).orderBy("read_dt", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    between = {
+        f"{m}_between": F.last(f"{m}_last", ignorenulls=True).over(before) - F.col(f"{m}_first") for m in metrics
+    }
+    counted = []
+    for m in metrics:
+        fall, inner = F.col(f"{m}_between"), F.col(f"{m}_within")
+        most = F.greatest(inner["most"], fall)
+        counted.append(
+            F.struct(
+                F.lit(m).alias("variable"),
+                (F.count(fall) + F.coalesce(F.sum(inner["steps"]), F.lit(0))).alias("n_steps"),
+                (F.count_if(fall > 0) + F.coalesce(F.sum(inner["drops"]), F.lit(0))).alias("n_drops"),
+                F.max(F.when(most > 0, most)).alias("max_drop"),
+            )
         )
-    )
-    between = F.lag("last").over(Window.partitionBy(ID, "variable").orderBy("read_dt", "hour")) - F.col("first")
-    most = F.greatest("most", "between")
     return (
-        hours.withColumn("between", between)
-        .groupBy("variable", "read_dt")
-        .agg(
-            F.sum(F.col("steps") + F.col("between").isNotNull().cast("int")).alias("n_steps"),
-            F.sum(F.col("drops") + F.coalesce(F.col("between") > 0, F.lit(False)).cast("int")).alias("n_drops"),
-            F.max(F.when(most > 0, most)).alias("max_drop"),
-        )
+        hours.withColumns(between)
+        .groupBy("read_dt")
+        .agg(F.array(*counted).alias("counted"))
+        .select("read_dt", F.inline("counted"))
+        .select("variable", "read_dt", "n_steps", "n_drops", "max_drop")
         .where("n_steps > 0")
     )
 

@@ -30,6 +30,12 @@ def test_falls_are_counted_within_and_between_hours(spark):
     }
 
 
+def test_falls_shuffle_a_reading_once_for_all_metrics(spark):
+    readings = spark.createDataFrame([("a", ts("2017-12-05 08:00:00"), 10, 5)], READING)
+    plan = counters.counter_drops(readings, ["engagement", "reach"])._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_unread_days(spark):
     got = {tuple(r) for r in counters.reading_gaps(usable_readings(frames(spark)[0])).collect()}
     assert got == {("p1", D(2017, 12, 6), D(2017, 12, 13), 8), ("p1", D(2017, 12, 16), D(2017, 12, 18), 3)}
