@@ -17,13 +17,14 @@ Applying a batch touches the (post, day) keys whose latest time may change:
 3. if the batch had been applied before with other readings: keys whose latest time is that of
    a reading which it no longer holds.
 
-For each touched key, the rows are rebuilt from ``history`` by (post, latest time); the join
-carries ``ts_dt``, so only the history partitions of those times are read.  Only partitions with
-changes are rewritten.  Their new content, of both tables, is first written to ``staging``, so the
-rewrite never reads the files it replaces.  What is staged is noted in ``pending`` until it is in
-place; a job that dies between deleting and writing a partition finishes that step when the next
-batch comes.  The result after any sequence of batches, in any order, equals the snapshot
-computed over the readings that each batch held when last applied.
+The touched keys are found first and written down.  The rows of each are then rebuilt from ``history``
+by (post, latest time).  Unless the batch replaces readings, these times lie within the batch's own, so
+only that stretch of ``history`` is read.  Only partitions with changes are rewritten.  Their new
+content, of both tables, is first written to ``staging``, so the rewrite never reads the files it
+replaces.  What is staged is noted in ``pending`` until it is in place; a job that dies between
+deleting and writing a partition finishes that step when the next batch comes.  The result after any
+sequence of batches, in any order, equals the snapshot computed over the readings that each batch
+held when last applied.
 """
 
 from __future__ import annotations
@@ -67,6 +68,9 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 
+# Touched keys with their new latest time, null if no reading is left.
+KEYS_SCHEMA = T.StructType([STORED_SCHEMA[c] for c in (ID, "stats_dt", TS, "slice")])
+
 # Without a slice: a day of the snapshot with staged rows.  With one: a partition left without rows.
 PENDING_SCHEMA = T.StructType(
     [
@@ -171,22 +175,22 @@ class SnapshotStore:
         others = of_slice.where(F.col("batch") != batch_key).join(days.distinct(), "ts_dt", "left_semi")
         overwrite_table(usable.unionByName(others), child(self.staging_path, "history"))
         fresh = self.staged("history").where(F.col("batch") == batch_key)
-        # The batch's reading-time range (one small row); ties can only sit at those times.
-        bounds = fresh.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).first()
+        # The batch's reading-time range and report days (one small row); ties can only sit at those times.
+        bounds = fresh.agg(
+            F.min(TS).alias("lo"), F.max(TS).alias("hi"), F.collect_set("reading_dt").alias("days")
+        ).first()
         if bounds.lo is None and not replaces:
             return sorted(finished)
         stored = self.stored()
         readings = self.history().where(F.col("batch") != batch_key).unionByName(fresh).select(*READING)
 
         batch_latest = fresh.groupBy(ID, F.col("reading_dt").alias("stats_dt")).agg(F.max(TS).alias("new_ts"))
-        stored_latest = stored.groupBy(ID, "stats_dt").agg(F.max(TS).alias("old_ts"))
-        # Only the days the batch files readings under can advance; the semi join lets
-        # dynamic partition pruning skip the other stored days.
-        batch_days = batch_latest.select("stats_dt").distinct()
+        # Only the days the batch files readings under can advance.
+        stored_latest = (
+            stored.where(F.col("stats_dt").isin(bounds.days)).groupBy(ID, "stats_dt").agg(F.max(TS).alias("old_ts"))
+        )
         advanced = (
-            batch_latest.join(
-                stored_latest.join(batch_days, "stats_dt", "left_semi"), [ID, "stats_dt"], "left"
-            )
+            batch_latest.join(stored_latest, [ID, "stats_dt"], "left")
             .where(F.col("old_ts").isNull() | (F.col("new_ts") >= F.col("old_ts")))
             .select(ID, "stats_dt", F.col("new_ts").alias(TS))
         )
@@ -201,24 +205,30 @@ class SnapshotStore:
             .join(advanced, [ID, "stats_dt"], "left_anti")
         )
         latest = advanced.unionByName(tied)
-        keys = latest.select(ID, "stats_dt")
         if replaces:
             withdrawn = before.select(*READING).exceptAll(fresh.select(*READING)).select(ID, TS).distinct()
             shaken = stored.join(withdrawn, [ID, TS], "left_semi").select(ID, "stats_dt").distinct()
             left = readings.withColumnRenamed("reading_dt", "stats_dt").join(shaken, [ID, "stats_dt"], "left_semi")
+            left_latest = left.groupBy(ID, "stats_dt").agg(F.max(TS).alias(TS))
             latest = latest.join(shaken, [ID, "stats_dt"], "left_anti").unionByName(
-                left.groupBy(ID, "stats_dt").agg(F.max(TS).alias(TS))
+                shaken.join(left_latest, [ID, "stats_dt"], "left")
             )
-            keys = keys.unionByName(shaken).distinct()
+        else:
+            readings = readings.where(in_range & F.col("ts_dt").between(F.lit(bounds.lo.date()), F.lit(bounds.hi.date())))
         of_post = F.pmod(F.xxhash64(ID), F.lit(self.slices)).cast("int").alias("slice")
-        rebuilt = latest.select("*", report_day(TS).alias("ts_dt"), of_post).join(readings, [ID, TS, "ts_dt"])
-        touched = keys.select("stats_dt", of_post).distinct()
-        kept = stored.join(touched, ["stats_dt", "slice"], "left_semi").join(keys, [ID, "stats_dt"], "left_anti")
+        keys_path = child(self.staging_path, "keys")
+        overwrite_table(latest.select(ID, "stats_dt", TS, of_post), keys_path)
+        keys = self.spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
+        rebuilt = keys.withColumn("ts_dt", report_day(TS)).join(readings, [ID, TS, "ts_dt"])
+        # Partitions: bounded by the number of days in the range.
+        touched = keys.select("stats_dt", "slice").distinct()
+        partitions = [(r.stats_dt, r.slice) for r in touched.collect()]
+        in_touched = F.concat_ws("/", "stats_dt", "slice").isin([f"{day}/{number}" for day, number in partitions])
+        kept = stored.where(in_touched).join(keys, [ID, "stats_dt"], "left_anti")
         rows = kept.unionByName(rebuilt.select(*STORED_SCHEMA.fieldNames()))
         overwrite_table(rows, child(self.staging_path, "snapshot"))
 
-        # Days and partitions: bounded by the number of days in the range.
-        steps = [("snapshot", r.stats_dt, None) for r in self.staged("snapshot").select("stats_dt").distinct().collect()]
+        steps = [("snapshot", day, None) for day in sorted({day for day, _ in partitions})]
         if replaces:
             for name, changed in (("history", before.select("ts_dt", "slice")), ("snapshot", touched)):
                 by = [DAY_COLUMNS[name], "slice"]

@@ -4,6 +4,7 @@ All readings here are made up for the tests; the expected rows are worked out by
 """
 
 import datetime as dt
+import glob
 import posixpath
 import shutil
 
@@ -195,3 +196,20 @@ def test_mark_follows_the_files_of_a_table(spark, scratch):
     spark.range(4).coalesce(1).write.mode("append").parquet(path)
     assert all(m.startswith("3-") for m in marks())
     assert storage.input_mark(spark.createDataFrame([(1,)], "n int")) == ""
+
+
+def test_a_batch_reads_only_its_own_stretch_of_the_history(spark, scratch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end)
+    store.apply(spark.createDataFrame([reading("a", 0, 1)], POST_STATS_SCHEMA), "first")
+    (folder,) = glob.glob(posixpath.join(store.history_path, "ts_dt=2017-12-05", "slice=*"))
+    # Made up for the test: a file that no reader can open.
+    with open(posixpath.join(folder, "damaged.parquet"), "w") as file:
+        file.write("not a table")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large tables are not broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.apply(spark.createDataFrame([reading("a", 3, 2)], POST_STATS_SCHEMA), "second")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert stored(store) == [("a", 5, 1), ("a", 8, 2)]
