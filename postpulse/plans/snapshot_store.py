@@ -184,27 +184,20 @@ class SnapshotStore:
         stored = self.stored()
         readings = self.history().where(F.col("batch") != batch_key).unionByName(fresh).select(*READING)
 
-        batch_latest = fresh.groupBy(ID, F.col("reading_dt").alias("stats_dt")).agg(F.max(TS).alias("new_ts"))
-        # Only the days the batch files readings under can advance.
-        stored_latest = (
-            stored.where(F.col("stats_dt").isin(bounds.days)).groupBy(ID, "stats_dt").agg(F.max(TS).alias("old_ts"))
-        )
-        advanced = (
-            batch_latest.join(stored_latest, [ID, "stats_dt"], "left")
-            .where(F.col("old_ts").isNull() | (F.col("new_ts") >= F.col("old_ts")))
-            .select(ID, "stats_dt", F.col("new_ts").alias(TS))
-        )
         # Every row of a stored key carries the key's latest time, so filtering rows to the
         # batch's time range (pushed to the scan) keeps exactly the keys that can tie.
         in_range = F.lit(False) if bounds.lo is None else F.col(TS).between(ntz_literal(bounds.lo), ntz_literal(bounds.hi))
-        tied = (
-            stored.where(in_range)
+        # Only the days the batch files readings under can advance.
+        may_change = stored.where(F.col("stats_dt").isin(bounds.days) | in_range)
+        # Advanced and tied keys alike have a latest time at which the batch holds a reading of the post.
+        latest = (
+            fresh.withColumnRenamed("reading_dt", "stats_dt")
             .select(ID, "stats_dt", TS)
-            .distinct()
-            .join(fresh.select(ID, TS).distinct(), [ID, TS], "left_semi")
-            .join(advanced, [ID, "stats_dt"], "left_anti")
+            .unionByName(may_change.select(ID, "stats_dt", TS))
+            .groupBy(ID, "stats_dt")
+            .agg(F.max(TS).alias(TS))
+            .join(fresh.select(ID, TS), [ID, TS], "left_semi")
         )
-        latest = advanced.unionByName(tied)
         if replaces:
             withdrawn = before.select(*READING).exceptAll(fresh.select(*READING)).select(ID, TS).distinct()
             shaken = stored.join(withdrawn, [ID, TS], "left_semi").select(ID, "stats_dt").distinct()

@@ -12,7 +12,7 @@ import pytest
 
 from postpulse.operators import stats
 from postpulse.params import ReportParams
-from postpulse.plans import accounts, backfill, daily, ingest, refresh, reports, storage
+from postpulse.plans import accounts, backfill, daily, ingest, refresh, reports, snapshot_store, storage
 from postpulse.plans.snapshot_store import SnapshotStore
 from postpulse.sources.schemas import POST_STATS_SCHEMA
 
@@ -213,3 +213,18 @@ def test_a_batch_reads_only_its_own_stretch_of_the_history(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert stored(store) == [("a", 5, 1), ("a", 8, 2)]
+
+
+def test_changed_keys_are_found_with_one_join(spark, scratch, monkeypatch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end)
+    store.apply(spark.createDataFrame([reading("a", 0, 1), reading("b", 0, 4)], POST_STATS_SCHEMA), "first")
+    write, plans = snapshot_store.overwrite_table, {}
+
+    def noted(df, path, *args):
+        plans[posixpath.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args)
+
+    monkeypatch.setattr(snapshot_store, "overwrite_table", noted)
+    store.apply(spark.createDataFrame([reading("a", 0, 2), reading("b", -1, 5)], POST_STATS_SCHEMA), "second")
+    assert plans["keys"].count("Join ") == 1
+    assert stored(store) == [("a", 5, 1), ("a", 5, 2), ("b", 5, 4)]
