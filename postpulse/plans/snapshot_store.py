@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from postpulse.functions import ntz_literal, report_day
 from postpulse.operators import snapshots
+from postpulse.operators.joins import possibly_among
 from postpulse.plans.storage import child, overwrite_table, read_days_table, read_table_or_empty
 from postpulse.session import shared_dir
 
@@ -212,6 +213,8 @@ class SnapshotStore:
         keys_path = child(self.staging_path, "keys")
         overwrite_table(latest.select(ID, "stats_dt", TS, of_post), keys_path)
         keys = self.spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
+        # The history grows with every batch; only its readings at a changed key's time are shuffled.
+        readings = possibly_among(readings, keys, ID, TS)
         rebuilt = keys.withColumn("ts_dt", report_day(TS)).join(readings, [ID, TS, "ts_dt"])
         # Partitions: bounded by the number of days in the range.
         touched = keys.select("stats_dt", "slice").distinct()

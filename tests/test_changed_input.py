@@ -228,3 +228,24 @@ def test_changed_keys_are_found_with_one_join(spark, scratch, monkeypatch):
     store.apply(spark.createDataFrame([reading("a", 0, 2), reading("b", -1, 5)], POST_STATS_SCHEMA), "second")
     assert plans["keys"].count("Join ") == 1
     assert stored(store) == [("a", 5, 1), ("a", 5, 2), ("b", 5, 4)]
+
+
+def test_only_history_at_changed_times_is_joined(spark, scratch, monkeypatch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end)
+    old = [reading(f"p{i}", 0, i) for i in range(200)]
+    at = old[7][2]
+    store.apply(spark.createDataFrame(old, POST_STATS_SCHEMA), "first")
+    among, counts = snapshot_store.possibly_among, []
+
+    def noted(rows, keys, *columns):
+        left = among(rows, keys, *columns)
+        counts.append((rows.count(), left.count()))
+        return left
+
+    monkeypatch.setattr(snapshot_store, "possibly_among", noted)
+    # Read at the same time as before, but filed under the next day: both days have both readings.
+    next_day = ("p7", DAY + dt.timedelta(days=1), at, 1000, 1000, 1000, 1000, None)
+    store.apply(spark.createDataFrame([next_day], POST_STATS_SCHEMA), "second")
+    ((before, after),) = counts
+    assert before == 201 and after < 10
+    assert [r for r in stored(store) if r[0] == "p7"] == [("p7", 5, 7), ("p7", 5, 1000), ("p7", 6, 7), ("p7", 6, 1000)]
