@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from postpulse.functions import ntz_literal, report_day
 from postpulse.operators import snapshots
-from postpulse.operators.joins import possibly_among
+from postpulse.operators.joins import not_among, possibly_among
 from postpulse.plans.storage import child, overwrite_table, read_days_table, read_table_or_empty
 from postpulse.session import shared_dir
 
@@ -130,11 +130,14 @@ class SnapshotStore:
 
     def put_in_place(self) -> None:
         """Replace the partitions that are staged or noted as empty; doing it twice changes nothing."""
+        # A batch alone in its slice is written as it was read.  Batches that share one are joined in few files.
+        shared = self.staged("history").agg(F.min("batch") != F.max("batch")).first()[0]
         for name, day in DAY_COLUMNS.items():
+            staged = self.staged(name)
+            if name == "snapshot" or shared:
+                staged = staged.hint("rebalance", day, "slice")
             (
-                self.staged(name)
-                .hint("rebalance", day, "slice")
-                .sortWithinPartitions(day, "slice", *["batch"] * (name == "history"), TS)
+                staged.sortWithinPartitions(day, "slice", *["batch"] * (name == "history"), TS)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(day, "slice")
@@ -170,18 +173,23 @@ class SnapshotStore:
             .withColumns({"ts_dt": report_day(TS), "batch": F.lit(batch_key), "slice": F.lit(number)})
             .select(*HISTORY_SCHEMA.fieldNames())
         )
-        days = usable.select("ts_dt")
-        if replaces:
-            days = days.unionByName(before.select("ts_dt"))
-        others = of_slice.where(F.col("batch") != batch_key).join(days.distinct(), "ts_dt", "left_semi")
-        overwrite_table(usable.unionByName(others), child(self.staging_path, "history"))
+        overwrite_table(usable, child(self.staging_path, "history"))
         fresh = self.staged("history").where(F.col("batch") == batch_key)
         # The batch's reading-time range and report days (one small row); ties can only sit at those times.
         bounds = fresh.agg(
-            F.min(TS).alias("lo"), F.max(TS).alias("hi"), F.collect_set("reading_dt").alias("days")
+            F.min(TS).alias("lo"),
+            F.max(TS).alias("hi"),
+            F.collect_set("reading_dt").alias("days"),
+            F.collect_set("ts_dt").alias("read_days"),
         ).first()
         if bounds.lo is None and not replaces:
             return sorted(finished)
+        # What other batches hold in the partitions that this one replaces.
+        replaced = set(bounds.read_days)
+        if replaces:
+            replaced.update(r.ts_dt for r in before.select("ts_dt").distinct().collect())
+        others = of_slice.where((F.col("batch") != batch_key) & F.col("ts_dt").isin(list(replaced)))
+        others.write.mode("append").parquet(child(self.staging_path, "history"))
         stored = self.stored()
         readings = self.history().where(F.col("batch") != batch_key).unionByName(fresh).select(*READING)
 
@@ -220,7 +228,7 @@ class SnapshotStore:
         touched = keys.select("stats_dt", "slice").distinct()
         partitions = [(r.stats_dt, r.slice) for r in touched.collect()]
         in_touched = F.concat_ws("/", "stats_dt", "slice").isin([f"{day}/{number}" for day, number in partitions])
-        kept = stored.where(in_touched).join(keys, [ID, "stats_dt"], "left_anti")
+        kept = not_among(stored.where(in_touched), keys, ID, "stats_dt")
         rows = kept.unionByName(rebuilt.select(*STORED_SCHEMA.fieldNames()))
         overwrite_table(rows, child(self.staging_path, "snapshot"))
 

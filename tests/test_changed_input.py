@@ -10,7 +10,7 @@ import shutil
 
 import pytest
 
-from postpulse.operators import stats
+from postpulse.operators import joins, stats
 from postpulse.params import ReportParams
 from postpulse.plans import accounts, backfill, daily, ingest, refresh, reports, snapshot_store, storage
 from postpulse.plans.snapshot_store import SnapshotStore
@@ -249,3 +249,22 @@ def test_only_history_at_changed_times_is_joined(spark, scratch, monkeypatch):
     ((before, after),) = counts
     assert before == 201 and after < 10
     assert [r for r in stored(store) if r[0] == "p7"] == [("p7", 5, 7), ("p7", 5, 1000), ("p7", 6, 7), ("p7", 6, 1000)]
+
+
+def test_unchanged_rows_of_a_rewritten_day_are_not_shuffled(spark, scratch, monkeypatch):
+    store = SnapshotStore(spark, posixpath.join(scratch, "store"), PARAMS.start, PARAMS.end, slices=1)
+    store.apply(spark.createDataFrame([reading(f"p{i}", 0, i) for i in range(200)], POST_STATS_SCHEMA), "first")
+    mark, counts = joins._marked, []
+
+    def noted(rows, keys, *columns):
+        marked = mark(rows, keys, *columns)
+        if "stats_dt" in columns:
+            counts.append((marked.count(), marked.where("_possible").count()))
+        return marked
+
+    monkeypatch.setattr(joins, "_marked", noted)
+    later = ("p7", DAY, DAY + dt.timedelta(hours=10), 1000, 1000, 1000, 1000, None)
+    store.apply(spark.createDataFrame([later], POST_STATS_SCHEMA), "second")
+    ((stored_rows, shuffled),) = counts
+    assert stored_rows == 200 and 1 <= shuffled < 10
+    assert stored(store) == sorted([(f"p{i}", 5, i) for i in range(200) if i != 7] + [("p7", 5, 1000)])
